@@ -32,7 +32,8 @@ def star_key_join(
     held by several dimension rows yields one output row per match, as a
     relational join does.  Nothing is aggregated.
     """
-    out = rows.select(*measures, *[spec.natural_key for spec, _ in dims])
+    carried = list(dict.fromkeys([*measures, *[spec.natural_key for spec, _ in dims]]))
+    out = rows.select(*carried)
     for spec, dim in dims:
         side = dim.select(
             F.col(spec.natural_key).alias(f"_nk_{spec.table}"), F.col(spec.surrogate_key)

@@ -45,9 +45,14 @@ def check_unambiguous(target: DataFrame, source: DataFrame, keys: list[str]) ->
         raise AmbiguousMergeError(f"several source rows match one target row on {keys}: {bad[0]}")
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: list[str], check: bool = True) -> DataFrame:
+def upsert(
+    target: DataFrame, source: DataFrame, keys: list[str], check: bool = True, null_safe: bool = False
+) -> DataFrame:
     """Merge ``source`` into ``target`` on ``keys``: update all columns when matched, else insert.
 
+    With ``null_safe`` a null key matches a null key (result tables whose
+    groups include a null group); otherwise keys compare with ``=``.
+
     Implemented as a full outer join against the source rows carrying a
     marker, taking the source's row wherever the marker is set.  This keeps
     duplicate target rows (each is updated) and updates to null, which a
@@ -58,7 +63,10 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str], check: bool =
         check_unambiguous(target, source, keys)
     t = target.alias("t")
     s = source.select(*columns).withColumn(_MARK, F.lit(True)).alias("s")
-    cond = [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys]
+    if null_safe:
+        cond = [F.col(f"t.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
+    else:
+        cond = [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys]
     joined = t.join(s, cond, "full")
     take_source = F.col(f"s.{_MARK}").isNotNull()
     return joined.select(

@@ -92,6 +92,13 @@ def merge_fact(lake: Lake, run: int, rows: DataFrame, state: LakeState) -> str:
     return lake.write_snapshot(FACT_TABLE, run, merged.select(*FACT_COLUMNS))
 
 
+def publish_fact(lake: Lake, rows: DataFrame) -> LakeState:
+    """Create or merge the fact from already resolved rows in a run of its own."""
+    state = lake.state()
+    run = state.run + 1
+    return lake.commit(run, {f"gold/{FACT_TABLE}": merge_fact(lake, run, rows, state)})
+
+
 # ---------------------------------------------------------------------------
 # Lakes for the jobs below
 

@@ -360,3 +360,165 @@ def dimension_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = sales.where((F.col(CURSOR) > F.lit(lo)) & (F.col(CURSOR) <= F.lit(hi)))
     return dimension_changes(batch, _prior_dims(spark, data_dir))
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+# Each states what the audit of the same name returns; tests compare the two.
+
+SOURCE_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS total_rows, count(*) - count({c}) AS null_count, "
+    f"count(DISTINCT {c}) AS distinct_count FROM car_sales"
+    for c in SOURCE_TABLE_COLUMNS
+)
+
+DUPLICATE_SOURCE_ROWS_SQL = f"""
+SELECT {', '.join(SOURCE_TABLE_COLUMNS)}, count(*) AS copies
+FROM car_sales GROUP BY ALL HAVING count(*) > 1
+"""
+
+RELOADED_SOURCE_ROWS_SQL = f"""
+SELECT {', '.join(SOURCE_COLUMNS)}, count(*) AS copies, count(DISTINCT inserted_at) AS loads,
+       min(inserted_at) AS first_inserted, max(inserted_at) AS last_inserted
+FROM car_sales GROUP BY ALL HAVING count(DISTINCT inserted_at) > 1
+"""
+
+CALENDAR_CONSISTENCY_SQL = """
+WITH c AS (
+  SELECT date_id, day, month, year,
+         CASE WHEN regexp_full_match(date_id, 'DT[0-9]{8}')
+              THEN CAST(try_strptime(substr(date_id, 3, 8), '%Y%m%d') AS DATE) END AS d
+  FROM car_sales),
+i AS (
+  SELECT CASE WHEN date_id IS NULL THEN 'missing_date_id'
+              WHEN d IS NULL THEN 'bad_date_id'
+              WHEN day IS NULL OR month IS NULL OR year IS NULL THEN 'missing_parts'
+              WHEN day <> day(d) OR month <> month(d) OR year <> year(d) THEN 'mismatch' END AS issue,
+         date_id, day, month, year
+  FROM c)
+SELECT issue, date_id, day, month, year, count(*) AS rows
+FROM i WHERE issue IS NOT NULL GROUP BY ALL
+"""
+
+AMOUNT_ANOMALIES_SQL = """
+SELECT branch_id, count(*) AS lines,
+       count(*) FILTER (WHERE units_sold = 0) AS zero_unit_rows,
+       count(*) FILTER (WHERE revenue IS NULL OR units_sold IS NULL) AS null_amount_rows,
+       count(*) FILTER (WHERE revenue < 0) AS negative_revenue_rows
+FROM car_sales GROUP BY branch_id
+"""
+
+PRIOR_DIM_INTEGRITY_SQL = """
+SELECT 'branch' AS dimension, branch_id AS natural_key, count(*) AS rows,
+       list_sort(list(dim_branch_key)) AS surrogate_keys,
+       list_sort(list(DISTINCT branch_name) FILTER (WHERE branch_name IS NOT NULL)) AS attributes
+FROM dim_branch GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'dealer', dealer_id, count(*), list_sort(list(dim_dealer_key)),
+       list_sort(list(DISTINCT dealer_name) FILTER (WHERE dealer_name IS NOT NULL))
+FROM dim_dealer GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'model', model_id, count(*), list_sort(list(dim_model_key)),
+       list_sort(list(DISTINCT model_category) FILTER (WHERE model_category IS NOT NULL))
+FROM dim_model GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'date', date_id, count(*), list_sort(list(dim_date_key)), CAST([] AS VARCHAR[])
+FROM dim_date GROUP BY 2 HAVING count(*) > 1
+"""
+
+CONFLICTING_MEMBER_NAMES_SQL = """
+SELECT 'branch' AS dimension, branch_id AS natural_key, count(DISTINCT branch_name) AS name_count,
+       list_sort(list(DISTINCT branch_name) FILTER (WHERE branch_name IS NOT NULL)) AS names,
+       count(DISTINCT lower(regexp_replace(branch_name, '^\\s+|\\s+$', '', 'g'))) AS folded_count,
+       min(date_id) AS first_date, max(date_id) AS last_date
+FROM car_sales WHERE branch_id IS NOT NULL GROUP BY 2 HAVING count(DISTINCT branch_name) > 1
+UNION ALL
+SELECT 'dealer', dealer_id, count(DISTINCT dealer_name),
+       list_sort(list(DISTINCT dealer_name) FILTER (WHERE dealer_name IS NOT NULL)),
+       count(DISTINCT lower(regexp_replace(dealer_name, '^\\s+|\\s+$', '', 'g'))),
+       min(date_id), max(date_id)
+FROM car_sales WHERE dealer_id IS NOT NULL GROUP BY 2 HAVING count(DISTINCT dealer_name) > 1
+"""
+
+LATE_ARRIVALS_AUDIT_SQL = """
+WITH w AS (SELECT last_load AS lo,
+                  CAST(strptime(substr(last_load, 3, 8), '%Y%m%d') AS DATE) + 1 AS cut
+           FROM load_watermark)
+SELECT substr(s.date_id, 3, 6) AS sale_month, count(*) AS stranded_rows,
+       CAST(sum(s.revenue) AS BIGINT) AS stranded_revenue,
+       CAST(max(CAST(s.inserted_at AS DATE) - CAST(try_strptime(
+           CASE WHEN regexp_full_match(s.date_id, 'DT[0-9]{8}') THEN substr(s.date_id, 3, 8) END,
+           '%Y%m%d') AS DATE)) AS BIGINT) AS max_delay_days
+FROM car_sales s, w
+WHERE s.inserted_at >= CAST(w.cut AS TIMESTAMP) AND (s.date_id IS NULL OR s.date_id <= w.lo)
+GROUP BY 1
+"""
+
+LOAD_RECONCILIATION_SQL = """
+WITH w AS (SELECT last_load AS lo FROM load_watermark)
+SELECT w.lo AS lo, max(s.date_id) AS hi,
+       count(*) FILTER (WHERE s.date_id > w.lo) AS batch_rows,
+       CAST(sum(s.units_sold) FILTER (WHERE s.date_id > w.lo) AS BIGINT) AS batch_units,
+       CAST(sum(s.revenue) FILTER (WHERE s.date_id > w.lo) AS BIGINT) AS batch_revenue,
+       count(*) FILTER (WHERE s.date_id <= w.lo) AS skipped_rows,
+       count(*) FILTER (WHERE s.date_id IS NULL) AS null_cursor_rows
+FROM car_sales s, w GROUP BY w.lo
+"""
+
+UNRESOLVED_FACT_KEYS_SQL = """
+SELECT 'dealer' AS dimension, dealer_id AS natural_key, count(*) AS rows,
+       CAST(sum(revenue) AS BIGINT) AS revenue
+FROM car_sales WHERE dealer_id IS NULL OR dealer_id NOT IN (
+  SELECT dealer_id FROM dim_dealer WHERE dealer_id IS NOT NULL) GROUP BY 2
+UNION ALL
+SELECT 'model', model_id, count(*), CAST(sum(revenue) AS BIGINT)
+FROM car_sales WHERE model_id IS NULL OR model_id NOT IN (
+  SELECT model_id FROM dim_model WHERE model_id IS NOT NULL) GROUP BY 2
+UNION ALL
+SELECT 'branch', branch_id, count(*), CAST(sum(revenue) AS BIGINT)
+FROM car_sales WHERE branch_id IS NULL OR branch_id NOT IN (
+  SELECT branch_id FROM dim_branch WHERE branch_id IS NOT NULL) GROUP BY 2
+UNION ALL
+SELECT 'date', date_id, count(*), CAST(sum(revenue) AS BIGINT)
+FROM car_sales WHERE date_id IS NULL OR date_id NOT IN (
+  SELECT date_id FROM dim_date WHERE date_id IS NOT NULL) GROUP BY 2
+"""
+
+# Source rows resolved to surrogate keys through the exported dimensions.
+RESOLVED_ROWS_SQL = """
+SELECT s.revenue, s.units_sold, CAST(s.revenue AS DOUBLE) / nullif(s.units_sold, 0) AS revenue_per_unit,
+       dd.dim_dealer_key, dm.dim_model_key, db.dim_branch_key, dt.dim_date_key
+FROM car_sales s
+LEFT JOIN dim_dealer dd ON dd.dealer_id = s.dealer_id
+LEFT JOIN dim_model dm ON dm.model_id = s.model_id
+LEFT JOIN dim_branch db ON db.branch_id = s.branch_id
+LEFT JOIN dim_date dt ON dt.date_id = s.date_id
+"""
+
+FACT_GRAIN_DUPLICATES_SQL = f"""
+WITH r AS ({RESOLVED_ROWS_SQL})
+SELECT dim_dealer_key, dim_model_key, dim_branch_key, dim_date_key, count(*) AS rows,
+       CAST(sum(revenue) AS BIGINT) AS total_revenue,
+       count(*) - count(DISTINCT (revenue, units_sold, revenue_per_unit)) AS exact_repeats
+FROM r
+WHERE dim_dealer_key IS NOT NULL AND dim_model_key IS NOT NULL AND dim_branch_key IS NOT NULL
+  AND dim_date_key IS NOT NULL
+GROUP BY 1, 2, 3, 4 HAVING count(*) > 1
+"""
+
+DIMENSION_CHANGES_SQL = """
+WITH w AS (SELECT (SELECT last_load FROM load_watermark) AS lo, (SELECT max(date_id) FROM car_sales) AS hi),
+b AS (SELECT s.* FROM car_sales s, w WHERE s.date_id > w.lo AND s.date_id <= w.hi),
+mb AS (SELECT branch_id, max(branch_name) FILTER (WHERE date_id = md) AS name FROM (
+         SELECT *, max(date_id) OVER (PARTITION BY branch_id) AS md FROM b) x GROUP BY 1),
+md AS (SELECT dealer_id, max(dealer_name) FILTER (WHERE date_id = mdd) AS name FROM (
+         SELECT *, max(date_id) OVER (PARTITION BY dealer_id) AS mdd FROM b) x GROUP BY 1)
+SELECT 'branch' AS dimension, d.branch_id AS natural_key, d.dim_branch_key AS surrogate_key,
+       d.branch_name AS old_value, mb.name AS new_value
+FROM dim_branch d JOIN mb ON d.branch_id IS NOT DISTINCT FROM mb.branch_id
+WHERE d.branch_name IS DISTINCT FROM mb.name
+UNION ALL
+SELECT 'dealer', d.dealer_id, d.dim_dealer_key, d.dealer_name, md.name
+FROM dim_dealer d JOIN md ON d.dealer_id IS NOT DISTINCT FROM md.dealer_id
+WHERE d.dealer_name IS DISTINCT FROM md.name
+"""

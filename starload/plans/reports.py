@@ -434,3 +434,163 @@ def year_branch_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def units_sold_as_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return units_sold_as_text(sales_table(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+# Each states what the report of the same name returns; tests compare the two.
+
+MONTHLY_BRANCH_REVENUE_SQL = """
+SELECT year, month, branch_id, count(*) AS lines,
+       CAST(sum(units_sold) AS BIGINT) AS units, CAST(sum(revenue) AS BIGINT) AS revenue
+FROM car_sales
+WHERE year IS NOT NULL AND month IS NOT NULL AND branch_id IS NOT NULL
+GROUP BY year, month, branch_id
+"""
+
+TOP_DEALERS_PER_YEAR_SQL = """
+SELECT year, CAST(rank AS INTEGER) AS rank, dealer_id, total_revenue FROM (
+  SELECT year, dealer_id, total_revenue,
+         row_number() OVER (PARTITION BY year ORDER BY total_revenue DESC, dealer_id ASC) AS rank
+  FROM (SELECT year, dealer_id, CAST(sum(revenue) AS BIGINT) AS total_revenue
+        FROM car_sales WHERE year IS NOT NULL AND dealer_id IS NOT NULL
+        GROUP BY year, dealer_id) t
+  WHERE total_revenue IS NOT NULL) r
+WHERE rank <= 10
+"""
+
+TOP_MODELS_PER_BRANCH_SQL = """
+SELECT branch_id, CAST(rank AS INTEGER) AS rank, model_id, total_units FROM (
+  SELECT branch_id, model_id, total_units,
+         row_number() OVER (PARTITION BY branch_id ORDER BY total_units DESC, model_id ASC) AS rank
+  FROM (SELECT branch_id, model_id, CAST(sum(units_sold) AS BIGINT) AS total_units
+        FROM car_sales WHERE branch_id IS NOT NULL AND model_id IS NOT NULL
+        GROUP BY branch_id, model_id) t
+  WHERE total_units IS NOT NULL) r
+WHERE rank <= 5
+"""
+
+DEALER_RANK_IN_BRANCH_SQL = """
+SELECT branch_id, dealer_id, total_revenue,
+       CAST(rank() OVER (PARTITION BY branch_id ORDER BY total_revenue DESC) AS INTEGER) AS revenue_rank,
+       total_revenue / nullif(CAST(sum(total_revenue) OVER (PARTITION BY branch_id) AS DOUBLE), 0)
+         AS branch_share
+FROM (SELECT branch_id, dealer_id, CAST(sum(revenue) AS BIGINT) AS total_revenue
+      FROM car_sales WHERE branch_id IS NOT NULL AND dealer_id IS NOT NULL
+      GROUP BY branch_id, dealer_id) t
+WHERE total_revenue IS NOT NULL
+"""
+
+CATEGORY_YEAR_SHARE_SQL = """
+SELECT model_category, year, units,
+       units / nullif(CAST(sum(units) OVER (PARTITION BY year) AS DOUBLE), 0) AS share_of_year
+FROM (SELECT split_part(model_id, '-', 1) AS model_category, year,
+             CAST(sum(units_sold) AS BIGINT) AS units
+      FROM car_sales WHERE model_id IS NOT NULL AND year IS NOT NULL
+      GROUP BY 1, 2) t
+"""
+
+BRANCH_YOY_GROWTH_SQL = """
+WITH t AS (
+  SELECT branch_id, year, CAST(sum(revenue) AS BIGINT) AS revenue
+  FROM car_sales WHERE branch_id IS NOT NULL AND year IS NOT NULL GROUP BY 1, 2)
+SELECT t.branch_id, t.year, t.revenue, p.revenue AS prev_revenue,
+       t.revenue / nullif(CAST(p.revenue AS DOUBLE), 0) - 1 AS growth
+FROM t LEFT JOIN t AS p ON p.branch_id = t.branch_id AND p.year = t.year - 1
+"""
+
+DEALER_RUNNING_REVENUE_SQL = """
+SELECT dealer_id, date_id, day_revenue,
+       CAST(sum(day_revenue) OVER (PARTITION BY dealer_id ORDER BY date_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_revenue
+FROM (SELECT dealer_id, date_id, CAST(sum(revenue) AS BIGINT) AS day_revenue
+      FROM car_sales WHERE dealer_id IS NOT NULL AND date_id IS NOT NULL GROUP BY 1, 2) t
+"""
+
+DEALER_ACTIVITY_SPAN_SQL = """
+WITH d AS (
+  SELECT DISTINCT dealer_id,
+         CAST(try_strptime(substr(date_id, 3, 8), '%Y%m%d') AS DATE) AS sale_date
+  FROM car_sales
+  WHERE dealer_id IS NOT NULL AND regexp_full_match(date_id, 'DT[0-9]{8}')),
+g AS (
+  SELECT dealer_id, max(gap) AS longest_gap_days FROM (
+    SELECT dealer_id, sale_date - lag(sale_date) OVER (PARTITION BY dealer_id ORDER BY sale_date) AS gap
+    FROM d WHERE sale_date IS NOT NULL) x GROUP BY 1)
+SELECT s.dealer_id, s.lines, s.first_date, s.last_date, s.active_days,
+       CAST(g.longest_gap_days AS INTEGER) AS longest_gap_days
+FROM (SELECT dealer_id, count(*) AS lines, min(date_id) AS first_date, max(date_id) AS last_date,
+             count(DISTINCT date_id) AS active_days
+      FROM car_sales WHERE dealer_id IS NOT NULL GROUP BY 1) s
+LEFT JOIN g ON g.dealer_id = s.dealer_id
+"""
+
+BRANCH_YEAR_ROLLUP_SQL = """
+SELECT CASE grouping(year, branch_id) WHEN 0 THEN 'branch' WHEN 1 THEN 'year' ELSE 'all' END AS level,
+       year, branch_id, CAST(sum(units_sold) AS BIGINT) AS units, CAST(sum(revenue) AS BIGINT) AS revenue
+FROM car_sales WHERE year IS NOT NULL AND branch_id IS NOT NULL
+GROUP BY ROLLUP (year, branch_id)
+"""
+
+CATEGORY_MONTH_PIVOT_SQL = """
+SELECT split_part(model_id, '-', 1) AS model_category, year,
+""" + ",\n".join(
+    f"       CAST(sum(units_sold) FILTER (WHERE month = {m}) AS BIGINT) AS m{m:02d}" for m in MONTHS
+) + """
+FROM car_sales WHERE model_id IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DEALERS_PER_BRANCH_YEAR_SQL = """
+SELECT branch_id, year, count(DISTINCT dealer_id) AS dealers, count(*) AS lines
+FROM car_sales WHERE branch_id IS NOT NULL AND year IS NOT NULL GROUP BY 1, 2
+"""
+
+DEALER_NAME_HISTORY_SQL = """
+SELECT dealer_id, dealer_name, min(date_id) AS first_date, max(date_id) AS last_date, count(*) AS lines
+FROM car_sales WHERE dealer_id IS NOT NULL AND dealer_name IS NOT NULL GROUP BY 1, 2
+"""
+
+DEALER_BRANCH_SPREAD_SQL = """
+WITH p AS (
+  SELECT dealer_id, branch_id, count(*) AS n FROM car_sales WHERE dealer_id IS NOT NULL GROUP BY 1, 2),
+m AS (
+  SELECT dealer_id, branch_id AS main_branch, n AS main_n FROM (
+    SELECT *, row_number() OVER (PARTITION BY dealer_id ORDER BY n DESC, branch_id ASC) AS r
+    FROM p WHERE branch_id IS NOT NULL) x WHERE r = 1)
+SELECT a.dealer_id, a.lines, a.branches, m.main_branch,
+       m.main_n / nullif(CAST(a.branch_lines AS DOUBLE), 0) AS main_share
+FROM (SELECT dealer_id, CAST(sum(n) AS BIGINT) AS lines, count(branch_id) AS branches,
+             sum(n) FILTER (WHERE branch_id IS NOT NULL) AS branch_lines
+      FROM p GROUP BY 1) a
+LEFT JOIN m ON m.dealer_id = a.dealer_id
+"""
+
+YEAR_BRANCH_REPORT_SQL = """
+SELECT year, branch_name, total_units_sold, total_revenue,
+       row_number() OVER (ORDER BY year ASC NULLS FIRST, total_units_sold DESC NULLS LAST,
+                          branch_name ASC NULLS FIRST) AS position
+FROM (SELECT year, branch_name, CAST(sum(units_sold) AS BIGINT) AS total_units_sold,
+             CAST(sum(revenue) AS BIGINT) AS total_revenue
+      FROM car_sales WHERE date_id IS NOT NULL GROUP BY 1, 2) t
+"""
+
+UNITS_SOLD_AS_TEXT_SQL = """
+SELECT branch_id, dealer_id, model_id, revenue, CAST(units_sold AS VARCHAR) AS units_sold, date_id,
+       day, month, year, branch_name, dealer_name, product_name, inserted_at
+FROM car_sales
+"""
+
+REVENUE_PER_UNIT_OUTLIERS_SQL = """
+WITH l AS (
+  SELECT model_id, dealer_id, date_id, revenue, units_sold,
+         CAST(revenue AS DOUBLE) / nullif(units_sold, 0) AS revenue_per_unit
+  FROM car_sales),
+s AS (
+  SELECT model_id, avg(revenue_per_unit) AS mean, stddev_pop(revenue_per_unit) AS sd
+  FROM l WHERE model_id IS NOT NULL AND revenue_per_unit IS NOT NULL GROUP BY 1)
+SELECT l.model_id, l.dealer_id, l.date_id, l.revenue, l.units_sold, l.revenue_per_unit,
+       (l.revenue_per_unit - s.mean) / s.sd AS z
+FROM l JOIN s ON s.model_id = l.model_id
+WHERE l.revenue_per_unit IS NOT NULL AND s.sd > 0 AND abs(l.revenue_per_unit - s.mean) > 3 * s.sd
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # CSV dialect of the landing files: header line, comma separator, double-quote
@@ -49,6 +49,25 @@ def csv_scan(
     return df
 
 
+def with_line_numbers(
+    df: DataFrame, file_column: str, block_column: str, first_line: int = 2, name: str = "line_no"
+) -> DataFrame:
+    """Number the rows of each file by their position in it (the header is line 1).
+
+    ``df`` must come straight from a scan of single-line CSV records and
+    carry the scan's ``_metadata.file_path`` and ``_metadata.file_block_start``
+    as ``file_column`` and ``block_column``.  Within one block the scan keeps
+    file order, which ``monotonically_increasing_id`` records before any
+    shuffle; blocks are ordered by their start offset.  One file's rows are
+    numbered in one window partition.
+    """
+    read_order = df.withColumn("_read_order", F.monotonically_increasing_id())
+    position = Window.partitionBy(file_column).orderBy(block_column, "_read_order")
+    return read_order.withColumn(
+        name, (F.row_number().over(position) + F.lit(first_line - 1)).cast("long")
+    ).drop("_read_order")
+
+
 def csv_write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write CSV files in the landing dialect, quoting what needs it."""
     writer = df.write.mode("errorifexists").options(
