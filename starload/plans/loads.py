@@ -246,3 +246,42 @@ def star_year_branch_report_job(spark: SparkSession, data_dir: str) -> DataFrame
     return star_year_branch_report(
         lake.table(FACT_TABLE, state), lake.table("dim_branch", state), lake.table("dim_date", state)
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+# The batch above the stored watermark, up to the source's high watermark.
+EXTRACT_BRONZE_BATCH_SQL = """
+SELECT s.* FROM car_sales s
+WHERE s.date_id > (SELECT last_load FROM load_watermark)
+  AND s.date_id <= (SELECT max(date_id) FROM car_sales)
+"""
+
+BUILD_SILVER_SQL = f"""
+SELECT b.*, split_part(b.model_id, '-', 1) AS model_category,
+       CAST(b.revenue AS DOUBLE) / nullif(b.units_sold, 0) AS revenue_per_unit
+FROM ({EXTRACT_BRONZE_BATCH_SQL}) b
+"""
+
+STAR_KEY_RESOLUTION_SQL = """
+SELECT s.revenue, s.units_sold, CAST(s.revenue AS DOUBLE) / nullif(s.units_sold, 0) AS revenue_per_unit,
+       dd.dim_dealer_key, dm.dim_model_key, db.dim_branch_key, dt.dim_date_key
+FROM car_sales s
+LEFT JOIN dim_dealer dd ON dd.dealer_id = s.dealer_id
+LEFT JOIN dim_model dm ON dm.model_id = s.model_id
+LEFT JOIN dim_branch db ON db.branch_id = s.branch_id
+LEFT JOIN dim_date dt ON dt.date_id = s.date_id
+"""
+
+STAR_YEAR_BRANCH_REPORT_SQL = """
+WITH r AS (SELECT * FROM car_sales WHERE date_id IS NOT NULL),
+names AS (
+  SELECT branch_id, max(branch_name) FILTER (WHERE date_id = last_date) AS branch_name
+  FROM (SELECT *, max(date_id) OVER (PARTITION BY branch_id) AS last_date FROM r) x
+  WHERE branch_id IS NOT NULL GROUP BY 1)
+SELECT TRY_CAST(substr(r.date_id, 3, 4) AS INTEGER) AS year, r.branch_id, names.branch_name,
+       CAST(sum(r.units_sold) AS BIGINT) AS total_units_sold, CAST(sum(r.revenue) AS BIGINT) AS total_revenue
+FROM r LEFT JOIN names ON names.branch_id = r.branch_id
+GROUP BY 1, 2, 3
+"""
