@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.dimension import Dimension
+from starload.session import run_concurrently
 
 # Largest dimension broadcast to every task.  A dimension is counted before
 # it is broadcast; a larger one is joined by shuffle instead, where adaptive
@@ -34,11 +35,14 @@ def star_key_join(
     """
     carried = list(dict.fromkeys([*measures, *[spec.natural_key for spec, _ in dims]]))
     out = rows.select(*carried)
-    for spec, dim in dims:
-        side = dim.select(
-            F.col(spec.natural_key).alias(f"_nk_{spec.table}"), F.col(spec.surrogate_key)
-        ).where(F.col(f"_nk_{spec.table}").isNotNull())
-        side = bounded_broadcast(side, max_broadcast_rows)
+    sides = [
+        dim.select(F.col(spec.natural_key).alias(f"_nk_{spec.table}"), F.col(spec.surrogate_key)).where(
+            F.col(f"_nk_{spec.table}").isNotNull()
+        )
+        for spec, dim in dims
+    ]
+    sides = run_concurrently([lambda s=s: bounded_broadcast(s, max_broadcast_rows) for s in sides])
+    for (spec, _), side in zip(dims, sides):
         out = out.join(side, out[spec.natural_key] == side[f"_nk_{spec.table}"], "left").drop(
             f"_nk_{spec.table}"
         )

@@ -27,7 +27,7 @@ from starload.plans.sales import (
     build_silver,
     with_measures,
 )
-from starload.session import scratch_dir
+from starload.session import run_concurrently, scratch_dir
 from starload.sources.files import parquet_batch_write, parquet_overwrite, parquet_scan, read_table
 from starload.sources.store import WATERMARK, Lake, LakeState
 
@@ -74,6 +74,14 @@ def update_dimension(lake: Lake, run: int, spec: Dimension, silver: DataFrame, s
     return lake.write_snapshot(spec.table, run, scd1(silver, current, spec, CURSOR))
 
 
+def update_dimensions(
+    lake: Lake, run: int, specs: list[Dimension], silver: DataFrame, state: LakeState
+) -> dict[str, str]:
+    """Update several dimensions side by side (they never read each other); returns snapshot paths."""
+    paths = run_concurrently([lambda s=s: update_dimension(lake, run, s, silver, state) for s in specs])
+    return {spec.table: path for spec, path in zip(specs, paths)}
+
+
 def resolve_fact_rows(lake: Lake, silver: DataFrame, dim_paths: dict[str, str]) -> DataFrame:
     """Measures of every silver row with the surrogate keys of the given dimension snapshots."""
     dims = [(spec, parquet_scan(lake.spark, dim_paths[spec.table])) for spec in DIMENSIONS]
@@ -122,7 +130,7 @@ def publish_dimensions(lake: Lake, silver: DataFrame, names: list[str] | None =
     state = lake.state()
     run = state.run + 1
     specs = [DIMENSIONS_BY_NAME[n] for n in names] if names else DIMENSIONS
-    paths = {spec.table: update_dimension(lake, run, spec, silver, state) for spec in specs}
+    paths = update_dimensions(lake, run, specs, silver, state)
     return lake.commit(run, {f"gold/{t}": p for t, p in paths.items()})
 
 

@@ -10,9 +10,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 # Settings that suit the jobs in this package: adaptive execution re-plans
 # joins and coalesces shuffle partitions at run time, and splits skewed join
 # partitions (one dealer may hold a large share of all rows).
@@ -79,3 +84,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/starload/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(tasks: list[Callable[[], T]], max_workers: int = 4) -> list[T]:
+    """Run independent driver-side steps in threads, so their Spark jobs share the cluster.
+
+    Each task submits its own jobs; Spark schedules jobs from several threads
+    side by side, which keeps executors busy when each job alone is small.
+    Results come back in task order; the first failure is raised.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]

@@ -50,6 +50,7 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.catalog_schema = catalog_schema
+        self._known: LakeState | None = None
 
     # ---- paths -----------------------------------------------------------
     def bronze_path(self, run: int) -> str:
@@ -67,17 +68,26 @@ class Lake:
         return f"{self.root}/_runs"
 
     # ---- manifest ----------------------------------------------------------
-    def state(self) -> LakeState:
-        """Read the manifest of the last committed run."""
+    def state(self, refresh: bool = False) -> LakeState:
+        """The manifest of the last committed run.
+
+        This object remembers what it last read or committed (one writer per
+        lake); ``refresh`` reads the manifest from storage again.
+        """
+        if self._known is not None and not refresh:
+            return self._known
         try:
             runs = self.spark.read.parquet(self.runs_path)
         except AnalysisException:
-            return LakeState()
-        last = runs.agg(F.max("run")).first()[0]
-        if last is None:
-            return LakeState()
-        rows = runs.where(F.col("run") == last).select("entry", "value").collect()
-        return LakeState(int(last), {r["entry"]: r["value"] for r in rows})
+            self._known = LakeState()
+            return self._known
+        rows = runs.select("run", "entry", "value").collect()
+        if not rows:
+            self._known = LakeState()
+            return self._known
+        last = max(r["run"] for r in rows)
+        self._known = LakeState(int(last), {r["entry"]: r["value"] for r in rows if r["run"] == last})
+        return self._known
 
     def commit(self, run: int, entries: dict[str, str | None]) -> LakeState:
         """Commit run ``run``'s manifest; it must follow the last committed run."""
@@ -97,10 +107,11 @@ class Lake:
             .write.mode("overwrite")
             .parquet(f"{self.runs_path}/run={run:06d}")
         )
+        self._known = LakeState(run, merged)
         for key, value in rows:
             if key.startswith("gold/"):
                 self.publish_table(key.split("/", 1)[1], value)
-        return LakeState(run, merged)
+        return self._known
 
     def adopt(self, tables: dict[str, str], watermark: str | None) -> LakeState:
         """Start a lake from tables that already exist elsewhere (no copy is made)."""
