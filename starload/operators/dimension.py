@@ -64,10 +64,6 @@ def latest_members(rows: DataFrame, dim: Dimension, order_by: str) -> DataFrame:
     return rows.groupBy(dim.natural_key).agg(latest.getField("a").alias(dim.attribute))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, key: str) -> Column:
-    return left[key].eqNullSafe(right[key])
-
-
 def dim_key_lookup(members: DataFrame, dim: DataFrame, spec: Dimension) -> DataFrame:
     """Attach the existing surrogate key of each member, or null (null ids match null)."""
     m, d = members.alias("m"), dim.alias("d")
@@ -99,38 +95,77 @@ def next_surrogate_key(dim: DataFrame, key: str) -> int:
     return 1 if largest is None else int(largest) + 1
 
 
-def assign_surrogate_keys(
-    df: DataFrame, order_by: list[str], start: int, key: str, partitions: int | None = None
-) -> DataFrame:
-    """Give each row a unique long: ``start``, ``start + 1``, ... in ``order_by`` order (nulls first).
-
-    Distributed and deterministic: rows are range-partitioned and sorted on
-    the order columns, stored with a reliable checkpoint so the ranges cannot
-    shift on recomputation, and numbered by the running count of rows in
-    earlier partitions plus the position within their own partition.  No
-    task ever sees more than its own range; only per-partition counts (one
-    row per partition) are broadcast.
+# New members numbered in one ordered task when at most this many (counted
+# first); more are numbered by the distributed range-partitioned path.
+SINGLE_TASK_KEY_LIMIT = 200_000
+
+
+@dataclass(frozen=True)
+class KeyedMembers:
+    """Rows with their new surrogate keys, and the next free key after them."""
+
+    rows: DataFrame
+    next_key: int
+
+
+def assign_surrogate_keys_counted(
+    df: DataFrame,
+    order_by: list[str],
+    start: int,
+    key: str,
+    partitions: int | None = None,
+    single_task_limit: int = SINGLE_TASK_KEY_LIMIT,
+) -> KeyedMembers:
+    """Give each row a unique long ``start, start + 1, ...`` in ``order_by`` order (nulls first).
+
+    The rows are first stored with a reliable checkpoint, so they cannot
+    change on recomputation, and counted.  A count within
+    ``single_task_limit`` (a proven bound) is numbered by one ordered window.
+    Beyond it the rows are range-partitioned and sorted on the order columns,
+    checkpointed again so the ranges cannot shift, and numbered by the
+    running count of rows in earlier partitions plus the position within
+    their own partition; only per-partition counts (one row per partition)
+    are broadcast, and no task holds more than its range.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or max(1, spark.sparkContext.defaultParallelism)
     order = _asc_nulls_first(order_by)
-    staged = (
-        df.repartitionByRange(n, *order)
+    staged = df.checkpoint(eager=True)
+    total = staged.count()
+    if total <= single_task_limit:
+        position = F.row_number().over(Window.orderBy(*order))
+        rows = staged.withColumn(key, (F.lit(start - 1) + position).cast("long"))
+        return KeyedMembers(rows, start + total)
+    n = partitions or max(1, spark.sparkContext.defaultParallelism)
+    ranged = (
+        staged.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    counts = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     position = F.col("_row") - F.shiftleft(F.col("_part").cast("long"), 33)
-    return (
-        staged.join(F.broadcast(offsets), "_part")
+    rows = (
+        ranged.join(F.broadcast(offsets), "_part")
         .withColumn(key, (F.lit(start) + F.col("_offset") + position).cast("long"))
         .drop("_part", "_row", "_offset")
     )
+    return KeyedMembers(rows, start + total)
+
+
+def assign_surrogate_keys(
+    df: DataFrame,
+    order_by: list[str],
+    start: int,
+    key: str,
+    partitions: int | None = None,
+    single_task_limit: int = SINGLE_TASK_KEY_LIMIT,
+) -> DataFrame:
+    """Rows with unique keys from ``start`` in ``order_by`` order; see :func:`assign_surrogate_keys_counted`."""
+    return assign_surrogate_keys_counted(df, order_by, start, key, partitions, single_task_limit).rows
 
 
 def union_members(new: DataFrame, existing: DataFrame) -> DataFrame:
@@ -138,21 +173,63 @@ def union_members(new: DataFrame, existing: DataFrame) -> DataFrame:
     return new.unionByName(existing)
 
 
-def scd1(rows: DataFrame, dim: DataFrame, spec: Dimension, order_by: str = "date_id") -> DataFrame:
-    """Type-1 update of ``dim`` from a batch of ``rows``; returns the whole new dimension.
+@dataclass(frozen=True)
+class Scd1Result:
+    """A type-1 update: the whole new dimension and the next free surrogate key."""
+
+    table: DataFrame
+    next_key: int
+
+
+def scd1_update(
+    rows: DataFrame,
+    dim: DataFrame,
+    spec: Dimension,
+    order_by: str = "date_id",
+    next_key: int | None = None,
+    single_task_limit: int = SINGLE_TASK_KEY_LIMIT,
+) -> Scd1Result:
+    """Type-1 update of ``dim`` from a batch of ``rows``.
 
     Every existing row is kept.  An existing row whose natural key matches a
     batch member takes the member's attribute, even a null; when a natural
     key sits on several existing rows, each of them does.  Members with no
-    existing row are added with keys above the largest existing key, in
-    natural-key order.  Keys never change.
+    existing row are added with keys from ``next_key`` (by default the
+    largest existing key plus 1), in natural-key order.  Keys never change.
+
+    One full outer join of the dimension with the batch members (null keys
+    match null keys) yields both the updated existing rows and the new
+    members; it is the merge on the surrogate key in one pass.
     """
     dim = dim.select(*spec.columns)
-    members = latest_members(rows, spec, order_by)
-    old = existing_members(members, dim, spec)
-    new = new_members(members, dim, spec)
-    keyed = assign_surrogate_keys(
-        new, [spec.natural_key], next_surrogate_key(dim, spec.surrogate_key), spec.surrogate_key
+    if next_key is None:
+        next_key = next_surrogate_key(dim, spec.surrogate_key)
+    members = latest_members(rows, spec, order_by).withColumn("_member", F.lit(True))
+    d, m = dim.alias("d"), members.alias("m")
+    cond = F.col(f"d.{spec.natural_key}").eqNullSafe(F.col(f"m.{spec.natural_key}"))
+    joined = d.join(m, cond, "full")
+    existing = F.col(f"d.{spec.surrogate_key}").isNotNull()
+    attrs = []
+    if spec.attribute:
+        attrs = [
+            F.when(F.col("m._member").isNotNull(), F.col(f"m.{spec.attribute}"))
+            .otherwise(F.col(f"d.{spec.attribute}"))
+            .alias(spec.attribute)
+        ]
+    kept = joined.where(existing).select(
+        F.col(f"d.{spec.natural_key}").alias(spec.natural_key), *attrs, F.col(f"d.{spec.surrogate_key}")
+    )
+    new_cols = [F.col(f"m.{spec.natural_key}").alias(spec.natural_key)]
+    if spec.attribute:
+        new_cols.append(F.col(f"m.{spec.attribute}").alias(spec.attribute))
+    new = joined.where(~existing).select(*new_cols)
+    keyed = assign_surrogate_keys_counted(
+        new, [spec.natural_key], next_key, spec.surrogate_key, single_task_limit=single_task_limit
     )
-    changes = union_members(keyed.select(*spec.columns), old.select(*spec.columns))
-    return upsert(dim, changes, [spec.surrogate_key], check=False)
+    table = kept.unionByName(keyed.rows.select(*spec.columns))
+    return Scd1Result(table, keyed.next_key)
+
+
+def scd1(rows: DataFrame, dim: DataFrame, spec: Dimension, order_by: str = "date_id") -> DataFrame:
+    """Type-1 update of ``dim`` from a batch of ``rows``; returns the whole new dimension."""
+    return scd1_update(rows, dim, spec, order_by).table

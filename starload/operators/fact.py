@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from starload.operators.dimension import Dimension
 from starload.session import run_concurrently
 
-# Largest dimension broadcast to every task.  A dimension is counted before
-# it is broadcast; a larger one is joined by shuffle instead, where adaptive
-# execution splits skewed keys.
+# Largest side that ``bounded_broadcast`` sends to every task after counting it.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
@@ -25,13 +23,19 @@ def star_key_join(
     rows: DataFrame,
     dims: list[tuple[Dimension, DataFrame]],
     measures: list[str],
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Left-join ``rows`` to each dimension on its natural key (``=``) and keep measures and keys.
 
     Unmatched or null natural keys give a null surrogate key.  A natural key
     held by several dimension rows yields one output row per match, as a
     relational join does.  Nothing is aggregated.
+
+    Dimensions are read from Parquet, so Spark's planner knows their size
+    and broadcasts one only below ``spark.sql.autoBroadcastJoinThreshold``,
+    joining a larger one by shuffle (where adaptive execution splits skewed
+    keys).  With ``max_broadcast_rows`` each dimension is instead counted
+    and broadcast when it has at most that many rows.
     """
     carried = list(dict.fromkeys([*measures, *[spec.natural_key for spec, _ in dims]]))
     out = rows.select(*carried)
@@ -41,7 +45,8 @@ def star_key_join(
         )
         for spec, dim in dims
     ]
-    sides = run_concurrently([lambda s=s: bounded_broadcast(s, max_broadcast_rows) for s in sides])
+    if max_broadcast_rows is not None:
+        sides = run_concurrently([lambda s=s: bounded_broadcast(s, max_broadcast_rows) for s in sides])
     for (spec, _), side in zip(dims, sides):
         out = out.join(side, out[spec.natural_key] == side[f"_nk_{spec.table}"], "left").drop(
             f"_nk_{spec.table}"

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.operators.dimension import Dimension, scd1
+from dataclasses import dataclass
+
+from starload.operators.dimension import Dimension, scd1_update
 from starload.operators.fact import star_key_join
 from starload.operators.incremental import high_watermark, is_new, range_filter, watermark_advance
 from starload.operators.upsert import upsert
@@ -68,18 +70,45 @@ def refine_to_silver(lake: Lake, bronze: DataFrame) -> DataFrame:
     return parquet_scan(lake.spark, lake.silver_path)
 
 
-def update_dimension(lake: Lake, run: int, spec: Dimension, silver: DataFrame, state: LakeState) -> str:
-    """Type-1 update of one dimension from the silver rows; writes (not yet publishes) its snapshot."""
+@dataclass(frozen=True)
+class DimensionUpdate:
+    """A written (not yet published) dimension snapshot and the next free key after it."""
+
+    table: str
+    path: str
+    next_key: int
+
+    def entries(self) -> dict[str, str | None]:
+        return {f"gold/{self.table}": self.path, f"next_key/{self.table}": str(self.next_key)}
+
+
+def update_dimension(
+    lake: Lake, run: int, spec: Dimension, silver: DataFrame, state: LakeState
+) -> DimensionUpdate:
+    """Type-1 update of one dimension from the silver rows; writes (not yet publishes) its snapshot.
+
+    The next free key is carried in the manifest, so only a dimension the
+    lake did not build itself is scanned for its largest key.
+    """
     current = lake.table_or_empty(spec.table, spec.schema, state)
-    return lake.write_snapshot(spec.table, run, scd1(silver, current, spec, CURSOR))
+    known = state.entries.get(f"next_key/{spec.table}")
+    result = scd1_update(silver, current, spec, CURSOR, next_key=int(known) if known else None)
+    return DimensionUpdate(spec.table, lake.write_snapshot(spec.table, run, result.table), result.next_key)
 
 
 def update_dimensions(
     lake: Lake, run: int, specs: list[Dimension], silver: DataFrame, state: LakeState
-) -> dict[str, str]:
-    """Update several dimensions side by side (they never read each other); returns snapshot paths."""
-    paths = run_concurrently([lambda s=s: update_dimension(lake, run, s, silver, state) for s in specs])
-    return {spec.table: path for spec, path in zip(specs, paths)}
+) -> dict[str, DimensionUpdate]:
+    """Update several dimensions side by side (they never read each other)."""
+    updates = run_concurrently([lambda s=s: update_dimension(lake, run, s, silver, state) for s in specs])
+    return {u.table: u for u in updates}
+
+
+def dimension_entries(updates: dict[str, DimensionUpdate]) -> dict[str, str | None]:
+    entries: dict[str, str | None] = {}
+    for u in updates.values():
+        entries.update(u.entries())
+    return entries
 
 
 def resolve_fact_rows(lake: Lake, silver: DataFrame, dim_paths: dict[str, str]) -> DataFrame:
@@ -88,6 +117,13 @@ def resolve_fact_rows(lake: Lake, silver: DataFrame, dim_paths: dict[str, str])
     return star_key_join(with_measures(silver), dims, MEASURES)
 
 
+def stage_fact_rows(lake: Lake, run: int, silver: DataFrame, dim_paths: dict[str, str]) -> DataFrame:
+    """Resolve the batch's fact rows once and store them, so the merge and its checks read them back."""
+    path = f"{lake.root}/staging/fact_rows/batch={run:06d}"
+    resolve_fact_rows(lake, silver, dim_paths).write.mode("overwrite").parquet(path)
+    return parquet_scan(lake.spark, path)
+
+
 def merge_fact(lake: Lake, run: int, rows: DataFrame, state: LakeState) -> str:
     """Insert resolved rows into the fact, merging on the four keys; writes the new snapshot.
 
@@ -130,8 +166,7 @@ def publish_dimensions(lake: Lake, silver: DataFrame, names: list[str] | None =
     state = lake.state()
     run = state.run + 1
     specs = [DIMENSIONS_BY_NAME[n] for n in names] if names else DIMENSIONS
-    paths = update_dimensions(lake, run, specs, silver, state)
-    return lake.commit(run, {f"gold/{t}": p for t, p in paths.items()})
+    return lake.commit(run, dimension_entries(update_dimensions(lake, run, specs, silver, state)))
 
 
 def initial_star(lake: Lake, silver: DataFrame) -> LakeState:
@@ -139,7 +174,7 @@ def initial_star(lake: Lake, silver: DataFrame) -> LakeState:
     state = publish_dimensions(lake, silver)
     run = state.run + 1
     dim_paths = {d.table: state.entries[f"gold/{d.table}"] for d in DIMENSIONS}
-    fact_path = merge_fact(lake, run, resolve_fact_rows(lake, silver, dim_paths), state)
+    fact_path = merge_fact(lake, run, stage_fact_rows(lake, run, silver, dim_paths), state)
     return lake.commit(run, {f"gold/{FACT_TABLE}": fact_path})
 
 

@@ -23,7 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from starload.functions.columns import date_of_date_id
 from starload.operators.incremental import is_new, watermark_advance
 from starload.plans.landing import convert_landing, NUMERIC_FIELDS
-from starload.plans.loads import merge_fact, resolve_fact_rows, update_dimension
+from starload.plans.loads import dimension_entries, merge_fact, stage_fact_rows, update_dimensions
 from starload.plans.sales import (
     CURSOR,
     DIMENSIONS,
@@ -301,10 +301,11 @@ def star_upsert(stream: DataFrame, lake: Lake, checkpoint: str) -> None:
         silver.write.mode("overwrite").parquet(silver_path)
         silver = parquet_scan(lake.spark, silver_path)
         run = state.run + 1
-        dim_paths = {spec.table: update_dimension(lake, run, spec, silver, state) for spec in DIMENSIONS}
-        rows = resolve_fact_rows(lake, latest_per_natural_keys(silver), dim_paths)
+        updates = update_dimensions(lake, run, DIMENSIONS, silver, state)
+        dim_paths = {t: u.path for t, u in updates.items()}
+        rows = stage_fact_rows(lake, run, latest_per_natural_keys(silver), dim_paths)
         fact_path = merge_fact(lake, run, rows, state)
-        entries: dict[str, str | None] = {f"gold/{t}": p for t, p in dim_paths.items()}
+        entries = dimension_entries(updates)
         entries[f"gold/{FACT_TABLE}"] = fact_path
         commit_batch(lake, state, "star", batch_id, entries)
 

@@ -138,9 +138,13 @@ def test_scd1_updates_every_row_of_a_repeated_natural_key(spark):
 @given(st.lists(st.text(alphabet="AB-é東 ", min_size=0, max_size=4), min_size=1, max_size=40, unique=True))
 def test_surrogate_keys_do_not_depend_on_partitioning(spark, ids):
     df = spark.createDataFrame([(i,) for i in ids], "id string")
-    one = {r[0]: r[1] for r in assign_surrogate_keys(df, ["id"], 5, "k", partitions=1).collect()}
-    seven = {r[0]: r[1] for r in assign_surrogate_keys(df.repartition(3), ["id"], 5, "k", partitions=7).collect()}
-    assert one == seven
+    one = {r[0]: r[1] for r in assign_surrogate_keys(df, ["id"], 5, "k", partitions=1, single_task_limit=0).collect()}
+    seven = {
+        r[0]: r[1]
+        for r in assign_surrogate_keys(df.repartition(3), ["id"], 5, "k", partitions=7, single_task_limit=0).collect()
+    }
+    single = {r[0]: r[1] for r in assign_surrogate_keys(df.repartition(2), ["id"], 5, "k").collect()}
+    assert one == seven == single
     assert sorted(one.values()) == list(range(5, 5 + len(ids)))
     assert [one[i] for i in sorted(ids, key=lambda s: s.encode())] == sorted(one.values())
 
