@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starload.operators.upsert import upsert
-from starload.session import checkpoint_root
+from starload.sources.files import materialize
 
 
 @dataclass(frozen=True)
@@ -115,23 +115,29 @@ def assign_surrogate_keys_counted(
     key: str,
     partitions: int | None = None,
     single_task_limit: int = SINGLE_TASK_KEY_LIMIT,
+    total: int | None = None,
 ) -> KeyedMembers:
     """Give each row a unique long ``start, start + 1, ...`` in ``order_by`` order (nulls first).
 
-    The rows are first stored with a reliable checkpoint, so they cannot
-    change on recomputation, and counted.  A count within
+    The rows are first stored (a written table in the shared checkpoint
+    folder), so they cannot change on recomputation, and counted.  A count within
     ``single_task_limit`` (a proven bound) is numbered by one ordered window.
     Beyond it the rows are range-partitioned and sorted on the order columns,
-    checkpointed again so the ranges cannot shift, and numbered by the
+    stored again so the ranges cannot shift, and numbered by the
     running count of rows in earlier partitions plus the position within
     their own partition; only per-partition counts (one row per partition)
     are broadcast, and no task holds more than its range.
+
+    When the caller passes ``total``, ``df`` must already be stored with
+    that many rows; it is then used as it is.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     order = _asc_nulls_first(order_by)
-    staged = df.checkpoint(eager=True)
-    total = staged.count()
+    if total is None:
+        staged = materialize(df, "new-members")
+        total = staged.count()
+    else:
+        staged = df
     if total <= single_task_limit:
         position = F.row_number().over(Window.orderBy(*order))
         rows = staged.withColumn(key, (F.lit(start - 1) + position).cast("long"))
@@ -142,8 +148,8 @@ def assign_surrogate_keys_counted(
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    ranged = materialize(ranged, "ranged-members")
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
@@ -199,34 +205,44 @@ def scd1_update(
 
     One full outer join of the dimension with the batch members (null keys
     match null keys) yields both the updated existing rows and the new
-    members; it is the merge on the surrogate key in one pass.
+    members; it is the merge on the surrogate key in one pass.  Its result,
+    the size of the dimension, is stored once (a written table in the shared
+    checkpoint folder), so the batch is aggregated once, and one pass over
+    the stored rows counts the new members (and finds the largest key when
+    ``next_key`` is unknown).
     """
     dim = dim.select(*spec.columns)
-    if next_key is None:
-        next_key = next_surrogate_key(dim, spec.surrogate_key)
     members = latest_members(rows, spec, order_by).withColumn("_member", F.lit(True))
     d, m = dim.alias("d"), members.alias("m")
     cond = F.col(f"d.{spec.natural_key}").eqNullSafe(F.col(f"m.{spec.natural_key}"))
-    joined = d.join(m, cond, "full")
     existing = F.col(f"d.{spec.surrogate_key}").isNotNull()
-    attrs = []
+    cols = [
+        F.when(existing, F.col(f"d.{spec.natural_key}")).otherwise(F.col(f"m.{spec.natural_key}")).alias(
+            spec.natural_key
+        )
+    ]
     if spec.attribute:
-        attrs = [
+        cols.append(
             F.when(F.col("m._member").isNotNull(), F.col(f"m.{spec.attribute}"))
             .otherwise(F.col(f"d.{spec.attribute}"))
             .alias(spec.attribute)
-        ]
-    kept = joined.where(existing).select(
-        F.col(f"d.{spec.natural_key}").alias(spec.natural_key), *attrs, F.col(f"d.{spec.surrogate_key}")
-    )
-    new_cols = [F.col(f"m.{spec.natural_key}").alias(spec.natural_key)]
-    if spec.attribute:
-        new_cols.append(F.col(f"m.{spec.attribute}").alias(spec.attribute))
-    new = joined.where(~existing).select(*new_cols)
+        )
+    cols.append(F.col(f"d.{spec.surrogate_key}").alias(spec.surrogate_key))
+    merged = materialize(d.join(m, cond, "full").select(*cols), f"merge-{spec.table}")
+    is_new = F.col(spec.surrogate_key).isNull()
+    largest, new_count = merged.agg(F.max(spec.surrogate_key), F.count_if(is_new)).first()
+    if next_key is None:
+        next_key = 1 if largest is None else int(largest) + 1
+    new = merged.where(is_new).drop(spec.surrogate_key)
     keyed = assign_surrogate_keys_counted(
-        new, [spec.natural_key], next_key, spec.surrogate_key, single_task_limit=single_task_limit
+        new,
+        [spec.natural_key],
+        next_key,
+        spec.surrogate_key,
+        single_task_limit=single_task_limit,
+        total=int(new_count),
     )
-    table = kept.unionByName(keyed.rows.select(*spec.columns))
+    table = merged.where(~is_new).unionByName(keyed.rows.select(*spec.columns))
     return Scd1Result(table, keyed.next_key)
 
 

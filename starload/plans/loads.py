@@ -124,23 +124,49 @@ def stage_fact_rows(lake: Lake, run: int, silver: DataFrame, dim_paths: dict[str
     return parquet_scan(lake.spark, path)
 
 
-def merge_fact(lake: Lake, run: int, rows: DataFrame, state: LakeState) -> str:
-    """Insert resolved rows into the fact, merging on the four keys; writes the new snapshot.
+# The fact is stored in ranges of this many consecutive date keys.
+FACT_PARTITION = "date_bucket"
+FACT_PARTITION_WIDTH = 32
+# Spark's folder name for a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def fact_partition() -> F.Column:
+    """The fact partition of a row: its date key's range (null for a null date key)."""
+    return F.floor(F.col("dim_date_key") / F.lit(FACT_PARTITION_WIDTH)).cast("long")
+
+
+def merge_fact(lake: Lake, run: int, rows: DataFrame, state: LakeState) -> dict[str, str | None]:
+    """Insert resolved rows into the fact, merging on the four keys; returns manifest entries.
 
     The first load creates the fact.  Later loads upsert: a matched row
     takes the new measures, and two source rows matching one fact row is an
-    error.  The result goes to a new folder, never over the fact it reads.
+    error.  Because the date key is one of the merge keys, a row can only
+    match rows of its own date-key range, so only the partitions the batch
+    touches are read, merged and rewritten (to new folders, never over the
+    fact being read); every other partition stays where it is.
     """
-    current = lake.table(FACT_TABLE, state)
-    merged = rows if current is None else upsert(current.select(*FACT_COLUMNS), rows, FACT_KEYS)
-    return lake.write_snapshot(FACT_TABLE, run, merged.select(*FACT_COLUMNS))
+    rows = rows.select(*FACT_COLUMNS)
+    touched = [
+        NULL_PARTITION if r[0] is None else str(r[0])
+        for r in rows.select(fact_partition()).distinct().collect()
+    ]
+    current = lake.partitions(FACT_TABLE, state)
+    target_paths = [current[p] for p in touched if p in current]
+    merged = rows
+    if target_paths:
+        target = lake.spark.read.parquet(*target_paths).select(*FACT_COLUMNS)
+        merged = upsert(target, rows, FACT_KEYS)
+    return lake.write_partitions(
+        FACT_TABLE, run, merged.withColumn(FACT_PARTITION, fact_partition()), FACT_PARTITION, touched
+    )
 
 
 def publish_fact(lake: Lake, rows: DataFrame) -> LakeState:
     """Create or merge the fact from already resolved rows in a run of its own."""
     state = lake.state()
     run = state.run + 1
-    return lake.commit(run, {f"gold/{FACT_TABLE}": merge_fact(lake, run, rows, state)})
+    return lake.commit(run, merge_fact(lake, run, rows, state))
 
 
 # ---------------------------------------------------------------------------
@@ -174,8 +200,7 @@ def initial_star(lake: Lake, silver: DataFrame) -> LakeState:
     state = publish_dimensions(lake, silver)
     run = state.run + 1
     dim_paths = {d.table: state.entries[f"gold/{d.table}"] for d in DIMENSIONS}
-    fact_path = merge_fact(lake, run, stage_fact_rows(lake, run, silver, dim_paths), state)
-    return lake.commit(run, {f"gold/{FACT_TABLE}": fact_path})
+    return lake.commit(run, merge_fact(lake, run, stage_fact_rows(lake, run, silver, dim_paths), state))
 
 
 # ---------------------------------------------------------------------------

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from starload.functions.columns import date_of_date_id, model_category, revenue_per_unit
 from starload.plans.sales import build_silver, units_sold_as_text
-from starload.sources.files import read_table
+from starload.operators.fact import bounded_broadcast
+from starload.sources.files import materialize, read_table
 
 
 def _not_null(*names: str):
@@ -291,12 +292,36 @@ def sales_by_year_branch(silver: DataFrame) -> DataFrame:
 # Approximate reports (cheap at scale, bounded error)
 
 
-def approx_dealers_per_branch_year(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct dealers per (branch, year) with HyperLogLog++ (relative error ``rsd``)."""
-    return (
-        sales.where(_not_null("branch_id", "year"))
+def approx_dealers_per_branch_year(sales: DataFrame, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
+    """Estimated distinct dealers per (branch, year), within 5 % of the exact count.
+
+    Each group gets a HyperLogLog++ sketch (relative error ``rsd``), merged
+    across tasks.  For a small group one hash collision already exceeds 5 %,
+    so groups estimated below ``exact_below`` are counted exactly from their
+    distinct (branch, year, dealer) triples; those groups are small by
+    construction, and their keys (counted) are broadcast to pick their rows.
+    """
+    keyed = sales.where(_not_null("branch_id", "year"))
+    estimates = materialize(
+        keyed.groupBy("branch_id", "year").agg(F.approx_count_distinct("dealer_id", rsd).alias("estimate")),
+        "dealer-estimates",
+    )
+    small = bounded_broadcast(estimates.where(F.col("estimate") < exact_below).select("branch_id", "year"))
+    exact = (
+        keyed.where(F.col("dealer_id").isNotNull())
+        .join(small, ["branch_id", "year"], "left_semi")
+        .select("branch_id", "year", "dealer_id")
+        .distinct()
         .groupBy("branch_id", "year")
-        .agg(F.approx_count_distinct("dealer_id", rsd).cast("double").alias("approx_dealers"))
+        .agg(F.count(F.lit(1)).alias("exact"))
+    )
+    return estimates.join(exact, ["branch_id", "year"], "left").select(
+        "branch_id",
+        "year",
+        F.when(F.col("estimate") < exact_below, F.coalesce("exact", F.lit(0)))
+        .otherwise(F.col("estimate"))
+        .cast("double")
+        .alias("approx_dealers"),
     )
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starload.session import scratch_dir
+
 # CSV dialect of the landing files: header line, comma separator, double-quote
 # quoting and backslash escape.  Values are kept byte for byte: no trimming,
 # and only an empty field reads as null.
@@ -21,6 +23,19 @@ LANDING_CSV_OPTIONS = {
 }
 
 
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once to a new Parquet folder in the shared checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint: the rows are computed
+    once, survive the loss of any executor, and cannot change if a later
+    step is recomputed.  It costs one write (an eager ``checkpoint`` computes
+    an uncached plan twice).
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, the layout of an exported source table."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -68,6 +83,41 @@ def with_line_numbers(
     ).drop("_read_order")
 
 
+def parse_csv_lines(
+    lines: DataFrame,
+    columns: list[str],
+    file_column: str,
+    block_column: str,
+    line_column: str = "line_no",
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Parse the raw lines of delivered CSV files into records bound by header name.
+
+    ``lines`` comes straight from a text scan (``value`` per line) with the
+    scan's file path and block start.  Every line is numbered by its
+    position in its file, so blank lines keep their place; line 1 of each
+    file is its header, and blank lines are not records.  Fields are bound to
+    ``columns`` by the header names (case-insensitive), not by position.
+    """
+    opts = {k: v for k, v in (options or LANDING_CSV_OPTIONS).items() if k in ("sep", "quote", "escape")}
+    raw = [f"c{i}" for i in range(len(columns))]
+    schema = ", ".join(f"{c} string" for c in raw)
+    numbered = with_line_numbers(lines, file_column, block_column, first_line=1, name=line_column)
+    headers = numbered.where(F.col(line_column) == 1).select(
+        F.col(file_column).alias("_header_file"), F.from_csv("value", schema, opts).alias("_h")
+    )
+    records = numbered.where((F.col(line_column) > 1) & (F.col("value") != "")).withColumn(
+        "_f", F.from_csv("value", schema, opts)
+    )
+    joined = records.join(headers, records[file_column] == headers["_header_file"], "left")
+    bound = [
+        F.coalesce(*[F.when(F.lower(F.col(f"_h.{r}")) == F.lit(c.lower()), F.col(f"_f.{r}")) for r in raw]).alias(c)
+        for c in columns
+    ]
+    keep = [c for c in lines.columns if c not in ("value", block_column)]
+    return joined.select(*keep, line_column, *bound)
+
+
 def csv_write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write CSV files in the landing dialect, quoting what needs it."""
     writer = df.write.mode("errorifexists").options(

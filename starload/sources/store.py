@@ -12,8 +12,14 @@ Layout under the lake root::
 
     bronze/batch=<run>/        raw extracted rows of one run
     silver/                    refined rows of the latest run (overwritten)
-    gold/<table>/v=<run>/      snapshot of a dimension or the fact
+    gold/<table>/v=<run>/      snapshot of a dimension
+    gold/<table>/v=<run>/<column>=<value>/
+                               partitions of a partitioned table rewritten by that run
     _runs/run=<run>/           manifest rows (entry, value) of a committed run
+
+A partitioned table (the fact) is published partition by partition: the
+manifest names the current folder of each partition, so a run that touches
+a few partitions rewrites only those and keeps pointing at the rest.
 """
 
 from __future__ import annotations
@@ -136,7 +142,25 @@ class Lake:
         """The published snapshot of ``name``, or None before its first load."""
         state = state or self.state()
         path = state.entries.get(f"gold/{name}")
-        return self.spark.read.parquet(path) if path else None
+        if path:
+            return self.spark.read.parquet(path)
+        parts = self.partitions(name, state)
+        return self.spark.read.parquet(*parts.values()) if parts else None
+
+    def partitions(self, name: str, state: LakeState | None = None) -> dict[str, str]:
+        """Partition value (as a folder name) -> current folder, for a partitioned table."""
+        state = state or self.state()
+        prefix = f"parts/{name}/"
+        return {k[len(prefix):]: v for k, v in state.entries.items() if k.startswith(prefix)}
+
+    def write_partitions(self, name: str, run: int, df: DataFrame, column: str, values: list[str]) -> dict[str, str]:
+        """Write ``df`` partitioned by ``column`` as run ``run``'s folders of the given partition values.
+
+        Returns the manifest entries that publish them.
+        """
+        base = self.snapshot_path(name, run)
+        df.write.mode("overwrite").option("compression", "snappy").partitionBy(column).parquet(base)
+        return {f"parts/{name}/{v}": f"{base}/{column}={v}" for v in values}
 
     def table_or_empty(self, name: str, schema: StructType, state: LakeState | None = None) -> DataFrame:
         """The published table, or a typed empty relation before its first load."""

@@ -22,19 +22,18 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from starload.functions.columns import date_of_date_id
 from starload.operators.incremental import is_new, watermark_advance
-from starload.plans.landing import convert_landing, NUMERIC_FIELDS
+from starload.plans.landing import LANDING_TEXT_COLUMNS, NUMERIC_FIELDS, convert_landing
 from starload.plans.loads import dimension_entries, merge_fact, stage_fact_rows, update_dimensions
 from starload.plans.sales import (
     CURSOR,
     DIMENSIONS,
-    FACT_TABLE,
     INSERTED_AT,
     LANDING_MAPPING,
     SOURCE_COLUMNS,
     build_silver,
 )
 from starload.functions.columns import is_bad_number
-from starload.sources.files import LANDING_CSV_OPTIONS, parquet_scan, with_line_numbers
+from starload.sources.files import parquet_scan, parse_csv_lines
 from starload.sources.store import WATERMARK, Lake
 from starload.streaming.sinks import PartSink, UpsertSink, already_committed, commit_batch
 
@@ -65,31 +64,25 @@ def source_stream(
     return reader.parquet(path)
 
 
-LANDING_FILE_SCHEMA = StructType([StructField(h, StringType()) for h in [m.source for m in LANDING_MAPPING]])
-
-
 def landing_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Delivered landing CSV files as they arrive, every field a string, with ``source_file``.
+    """Delivered landing CSV files as they arrive: one row per physical line, with its file.
 
-    Files are read by header; a file in a ``source_file=<name>`` folder takes
-    its name from the folder, any other file from its own name.
+    Lines are parsed per micro-batch (:func:`landing_to_source`), which
+    numbers them by position so a record keeps its line number even after
+    blank lines.  A file in a ``source_file=<name>`` folder takes its name
+    from the folder, any other file from its own name.
     """
-    reader = (
-        spark.readStream.schema(LANDING_FILE_SCHEMA)
-        .options(**{k: v for k, v in LANDING_CSV_OPTIONS.items() if k != "mode"})
-        .option("enforceSchema", "false")
-        .option("recursiveFileLookup", "true")
-    )
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.csv(path)
+    df = reader.load(path)
     folder_name = F.regexp_extract(F.col("_metadata.file_path"), r"source_file=([^/]+)/[^/]*$", 1)
     name = F.when(folder_name != "", F.url_decode(folder_name)).otherwise(F.col("_metadata.file_name"))
     return df.select(
         name.alias("source_file"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
-        "*",
+        "value",
     )
 
 
@@ -250,7 +243,7 @@ def landing_to_source(stream: DataFrame, lake: Lake, checkpoint: str) -> PartSin
     """Convert arriving landing files; good rows go to the source, bad rows to quarantine."""
 
     def split(batch: DataFrame) -> dict[str, DataFrame]:
-        batch = with_line_numbers(batch, "_file", "_block").drop("_file", "_block")
+        batch = parse_csv_lines(batch, LANDING_TEXT_COLUMNS, "_file", "_block").drop("_file")
         converted = convert_landing(batch)
         failing = F.array_compact(
             F.array(*[F.when(is_bad_number(m.source, m.data_type), F.lit(m.target)) for m in NUMERIC_FIELDS])
@@ -304,9 +297,8 @@ def star_upsert(stream: DataFrame, lake: Lake, checkpoint: str) -> None:
         updates = update_dimensions(lake, run, DIMENSIONS, silver, state)
         dim_paths = {t: u.path for t, u in updates.items()}
         rows = stage_fact_rows(lake, run, latest_per_natural_keys(silver), dim_paths)
-        fact_path = merge_fact(lake, run, rows, state)
         entries = dimension_entries(updates)
-        entries[f"gold/{FACT_TABLE}"] = fact_path
+        entries.update(merge_fact(lake, run, rows, state))
         commit_batch(lake, state, "star", batch_id, entries)
 
     run_to_end(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle))
