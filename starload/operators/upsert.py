@@ -58,9 +58,10 @@ def check_unambiguous(target: DataFrame, source: DataFrame, keys: list[str]) ->
         .agg(F.count(F.lit(1)).alias("source_rows"))
         .where(F.col("source_rows") > 1)
     )
-    if repeated.isEmpty():
+    n = repeated.count()
+    if n == 0:
         return
-    if repeated.count() <= REPEATED_KEYS_BROADCAST_LIMIT:
+    if n <= REPEATED_KEYS_BROADCAST_LIMIT:
         repeated = F.broadcast(repeated)
     bad = repeated.join(target.select(*keys), keys, "left_semi").limit(1).collect()
     if bad:

@@ -67,20 +67,30 @@ def csv_scan(
 def with_line_numbers(
     df: DataFrame, file_column: str, block_column: str, first_line: int = 2, name: str = "line_no"
 ) -> DataFrame:
-    """Number the rows of each file by their position in it (the header is line 1).
+    """Number the rows of each file by their position in it (``first_line`` for the first row).
 
-    ``df`` must come straight from a scan of single-line CSV records and
-    carry the scan's ``_metadata.file_path`` and ``_metadata.file_block_start``
-    as ``file_column`` and ``block_column``.  Within one block the scan keeps
+    ``df`` must come straight from a scan of single-line records and carry
+    the scan's ``_metadata.file_path`` and ``_metadata.file_block_start`` as
+    ``file_column`` and ``block_column``.  Within one block the scan keeps
     file order, which ``monotonically_increasing_id`` records before any
-    shuffle; blocks are ordered by their start offset.  One file's rows are
-    numbered in one window partition.
+    shuffle.  Rows are numbered within their block (a block is read by one
+    task, so no group exceeds one block), and each block is offset by the row
+    counts of the earlier blocks of its file, from a table with one row per
+    block.
     """
     read_order = df.withColumn("_read_order", F.monotonically_increasing_id())
-    position = Window.partitionBy(file_column).orderBy(block_column, "_read_order")
-    return read_order.withColumn(
-        name, (F.row_number().over(position) + F.lit(first_line - 1)).cast("long")
-    ).drop("_read_order")
+    in_block = Window.partitionBy(file_column, block_column).orderBy("_read_order")
+    numbered = read_order.withColumn("_in_block", F.row_number().over(in_block))
+    blocks = numbered.groupBy(file_column, block_column).agg(F.count(F.lit(1)).alias("_block_rows"))
+    earlier = Window.partitionBy(file_column).orderBy(block_column).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        file_column, block_column, F.coalesce(F.sum("_block_rows").over(earlier), F.lit(0)).alias("_offset")
+    )
+    return (
+        numbered.join(offsets, [file_column, block_column])
+        .withColumn(name, (F.col("_offset") + F.col("_in_block") + F.lit(first_line - 1)).cast("long"))
+        .drop("_read_order", "_in_block", "_offset")
+    )
 
 
 def parse_csv_lines(

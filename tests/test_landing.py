@@ -99,3 +99,21 @@ def test_jdbc_roundtrip_bounds_in_the_database(spark):
     hi = sales.agg(F.max("date_id")).first()[0]
     want = sales.where((F.col("date_id") > "DT20240630") & (F.col("date_id") <= hi))
     assert out.exceptAll(want).isEmpty() and want.exceptAll(out).isEmpty()
+
+
+def test_line_numbers_span_blocks_of_a_split_file(spark, tmp_path):
+    from starload.sources.files import with_line_numbers
+
+    path = tmp_path / "lines.txt"
+    path.write_text("".join(f"line {i:05d}\n" for i in range(1, 3001)), encoding="utf-8")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        lines = spark.read.text(str(path)).select(
+            F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_block_start").alias("b"), "value"
+        )
+        assert lines.rdd.getNumPartitions() > 10
+        got = {r["value"]: r["line_no"] for r in with_line_numbers(lines, "f", "b", first_line=1).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == {f"line {i:05d}": i for i in range(1, 3001)}
