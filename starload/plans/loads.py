@@ -173,9 +173,15 @@ def publish_fact(lake: Lake, rows: DataFrame) -> LakeState:
 # Lakes for the jobs below
 
 
-def prior_lake(spark: SparkSession, data_dir: str, name: str, with_dims: bool = True) -> Lake:
+# Catalog schema in which the dimension jobs register the tables they publish.
+GOLD_SCHEMA = "gold"
+
+
+def prior_lake(
+    spark: SparkSession, data_dir: str, name: str, with_dims: bool = True, catalog_schema: str | None = None
+) -> Lake:
     """A new lake started from the exported watermark and (optionally) the exported dimensions."""
-    lake = Lake(spark, scratch_dir(spark, name))
+    lake = Lake(spark, scratch_dir(spark, name), catalog_schema)
     lo = stored_watermark(read_table(spark, data_dir, "load_watermark"))
     tables = {d.table: f"{data_dir.rstrip('/')}/{d.table}.parquet" for d in DIMENSIONS} if with_dims else {}
     lake.adopt(tables, lo)
@@ -227,14 +233,14 @@ def build_silver_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def initial_dimension_job(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """First load of one dimension from every source row with a non-null cursor."""
-    lake = Lake(spark, scratch_dir(spark, f"initial-{table}"))
+    lake = Lake(spark, scratch_dir(spark, f"initial-{table}"), GOLD_SCHEMA)
     state = publish_dimensions(lake, first_load_rows(spark, data_dir), [table])
     return lake.table(table, state)
 
 
 def incremental_dimension_job(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Type-1 update of the exported dimension from the batch above the stored watermark."""
-    lake = prior_lake(spark, data_dir, f"incremental-{table}")
+    lake = prior_lake(spark, data_dir, f"incremental-{table}", catalog_schema=GOLD_SCHEMA)
     source = read_table(spark, data_dir, "car_sales")
     state, bronze = load_bronze(lake, source)
     if bronze is not None:
