@@ -18,9 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from starload.functions.columns import date_of_date_id
+from starload.functions.columns import date_of_date_id, is_bad_number
 from starload.operators.incremental import is_new, watermark_advance
 from starload.plans.landing import LANDING_TEXT_COLUMNS, NUMERIC_FIELDS, convert_landing
 from starload.plans.loads import dimension_entries, merge_fact, stage_fact_rows, update_dimensions
@@ -28,11 +28,9 @@ from starload.plans.sales import (
     CURSOR,
     DIMENSIONS,
     INSERTED_AT,
-    LANDING_MAPPING,
     SOURCE_COLUMNS,
     build_silver,
 )
-from starload.functions.columns import is_bad_number
 from starload.sources.files import parquet_scan, parse_csv_lines
 from starload.sources.store import WATERMARK, Lake
 from starload.streaming.sinks import PartSink, UpsertSink, already_committed, commit_batch
