@@ -30,7 +30,7 @@ from starload.plans.sales import (
     with_measures,
 )
 from starload.session import run_concurrently, scratch_dir
-from starload.sources.files import parquet_batch_write, parquet_overwrite, parquet_scan, read_table
+from starload.sources.files import parquet_batch_write, parquet_overwrite, parquet_scan, read_table, spread
 from starload.sources.store import WATERMARK, Lake, LakeState
 
 
@@ -39,9 +39,14 @@ from starload.sources.store import WATERMARK, Lake, LakeState
 
 
 def extract_to_bronze(lake: Lake, source: DataFrame, run: int, lo: str | None, hi: str) -> DataFrame:
-    """Land the rows with ``lo < cursor <= hi`` unchanged as bronze batch ``run``; read it back."""
+    """Land the rows with ``lo < cursor <= hi`` unchanged as bronze batch ``run``; read it back.
+
+    A batch that arrives in fewer partitions than the cluster's parallelism
+    is spread before it is written, so silver, the dimensions and the fact
+    read it in parallel.
+    """
     path = lake.bronze_path(run)
-    parquet_batch_write(range_filter(source, CURSOR, lo, hi), path)
+    parquet_batch_write(spread(range_filter(source, CURSOR, lo, hi)), path)
     return parquet_scan(lake.spark, path)
 
 

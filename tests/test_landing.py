@@ -76,6 +76,12 @@ def test_idempotent_load_adds_each_line_once(spark, tmp_path):
     # A fresh object over the same folder sees the same committed state.
     again = landing.ingest_landing_idempotent(Lake(spark, str(tmp_path / "lake")), more)
     assert again.count() == 3
+    # A file delivered again with one more line adds only that line.
+    grown = more.unionByName(_landing_rows(spark, [_line("a.csv", 4)]))
+    out = landing.ingest_landing_idempotent(Lake(spark, str(tmp_path / "lake")), grown)
+    assert sorted((r["source_file"], r["line_no"]) for r in out.collect()) == [
+        ("a.csv", 2), ("a.csv", 3), ("a.csv", 4), ("b.csv", 2)
+    ]
 
 
 def test_delivered_csv_is_read_by_header_byte_for_byte(spark, tmp_path):
