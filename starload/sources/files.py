@@ -23,21 +23,6 @@ LANDING_CSV_OPTIONS = {
 }
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's default parallelism when it arrives in fewer partitions.
-
-    A source stored as one large row group is scanned by a single task, and
-    everything written from that scan is one file that later stages read in
-    a single task again.  Spreading such a batch once, before it is written,
-    lets every later stage run in parallel.  A source already split into at
-    least that many partitions is left as it is.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once to a new Parquet folder in the shared checkpoint folder and read it back.
 
