@@ -149,7 +149,8 @@ def dealer_activity_span(sales: DataFrame) -> DataFrame:
     """Per dealer: first and last sale, active days, lines and the longest pause between sales.
 
     Rows are first reduced to one row per (dealer, date id) with its line
-    count, so the per-dealer window sees at most one row per sale date.
+    count, so the per-dealer window sees at most one row per sale date; the
+    final grouping reuses the window's partitioning by dealer.
     """
     per_day = (
         sales.where(F.col("dealer_id").isNotNull())
@@ -157,26 +158,16 @@ def dealer_activity_span(sales: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
         .withColumn("sale_date", date_of_date_id("date_id"))
     )
-    dated = per_day.where(F.col("sale_date").isNotNull()).select("dealer_id", "sale_date").distinct()
-    by_date = Window.partitionBy("dealer_id").orderBy("sale_date")
-    gaps = (
-        dated.withColumn("gap", F.datediff("sale_date", F.lag("sale_date").over(by_date)))
-        .groupBy("dealer_id")
-        .agg(F.max("gap").alias("longest_gap_days"))
-    )
-    spans = per_day.groupBy("dealer_id").agg(
+    # Valid date ids map one to one to dates; invalid ones have no date and
+    # sort first, so they never stand between two real sale dates.
+    by_date = Window.partitionBy("dealer_id").orderBy(F.col("sale_date").asc_nulls_first())
+    gaps = per_day.withColumn("gap", F.datediff("sale_date", F.lag("sale_date").over(by_date)))
+    return gaps.groupBy("dealer_id").agg(
         F.sum("n").alias("lines"),
         F.min("date_id").alias("first_date"),
         F.max("date_id").alias("last_date"),
         F.count("date_id").alias("active_days"),
-    )
-    return spans.join(gaps, "dealer_id", "left").select(
-        "dealer_id",
-        "lines",
-        "first_date",
-        "last_date",
-        "active_days",
-        F.col("longest_gap_days").cast("int").alias("longest_gap_days"),
+        F.max("gap").cast("int").alias("longest_gap_days"),
     )
 
 
@@ -362,7 +353,8 @@ def revenue_per_unit_outliers(sales: DataFrame, threshold: float = 3.0) -> DataF
     """Lines whose revenue per unit lies more than ``threshold`` deviations from their model's mean.
 
     Per-model mean and population deviation are aggregated (map-side
-    combined, so a hot model is no hot partition) and joined back.
+    combined, so a hot model is no hot partition) and broadcast back to the
+    lines.
     """
     lines = (
         sales.withColumn("revenue_per_unit", revenue_per_unit("revenue", "units_sold"))
@@ -372,8 +364,10 @@ def revenue_per_unit_outliers(sales: DataFrame, threshold: float = 3.0) -> DataF
         F.avg("revenue_per_unit").alias("_mean"), F.stddev_pop("revenue_per_unit").alias("_sd")
     )
     z = (F.col("revenue_per_unit") - F.col("_mean")) / F.col("_sd")
+    # One row per model: counted, then broadcast, so a model holding a large
+    # share of the lines never meets its statistics in one shuffle partition.
     return (
-        lines.join(stats, "model_id")
+        lines.join(bounded_broadcast(stats), "model_id")
         .where((F.col("_sd") > 0) & (F.abs(F.col("revenue_per_unit") - F.col("_mean")) > threshold * F.col("_sd")))
         .select("model_id", "dealer_id", "date_id", "revenue", "units_sold", "revenue_per_unit", z.alias("z"))
     )
