@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.columns import date_of_date_id
 from starload.operators.dimension import Dimension, latest_members
-from starload.operators.fact import star_key_join
+from starload.operators.fact import bounded_broadcast, star_key_join
 from starload.operators.incremental import high_watermark
 from starload.plans.sales import (
     CURSOR,
@@ -149,36 +149,36 @@ def conflicting_member_names(sales: DataFrame) -> DataFrame:
     """Branch and dealer ids with several distinct names, and how many remain after folding.
 
     ``folded_count`` counts names after trimming white space and lower-casing:
-    1 means spelling noise, more means a true rename.
+    1 means spelling noise, more means a true rename.  Each row is unpivoted
+    into its branch and dealer (id, name) pair, so one scan feeds both.
     """
-    parts = []
-    for label, key, name in (("branch", "branch_id", "branch_name"), ("dealer", "dealer_id", "dealer_name")):
-        pairs = (
-            sales.where(F.col(key).isNotNull())
-            .groupBy(key, name)
-            .agg(F.min(CURSOR).alias("_first"), F.max(CURSOR).alias("_last"))
-        )
-        parts.append(
-            pairs.groupBy(F.col(key).alias("natural_key"))
-            .agg(
-                F.count(name).alias("name_count"),
-                F.array_sort(F.collect_list(name)).alias("names"),
-                F.count_distinct(_fold(F.col(name))).alias("folded_count"),
-                F.min("_first").alias("first_date"),
-                F.max("_last").alias("last_date"),
-            )
-            .where(F.col("name_count") > 1)
-            .select(
-                F.lit(label).alias("dimension"),
-                "natural_key",
-                "name_count",
-                "names",
-                "folded_count",
-                "first_date",
-                "last_date",
+    pairs = sales.select(
+        CURSOR,
+        F.explode(
+            F.array(
+                F.struct(F.lit("branch").alias("dimension"), F.col("branch_id").alias("natural_key"),
+                         F.col("branch_name").alias("name")),
+                F.struct(F.lit("dealer").alias("dimension"), F.col("dealer_id").alias("natural_key"),
+                         F.col("dealer_name").alias("name")),
             )
+        ).alias("p"),
+    ).select(CURSOR, "p.*")
+    per_name = (
+        pairs.where(F.col("natural_key").isNotNull())
+        .groupBy("dimension", "natural_key", "name")
+        .agg(F.min(CURSOR).alias("_first"), F.max(CURSOR).alias("_last"))
+    )
+    return (
+        per_name.groupBy("dimension", "natural_key")
+        .agg(
+            F.count("name").alias("name_count"),
+            F.array_sort(F.collect_list("name")).alias("names"),
+            F.count_distinct(_fold(F.col("name"))).alias("folded_count"),
+            F.min("_first").alias("first_date"),
+            F.max("_last").alias("last_date"),
         )
-    return parts[0].unionByName(parts[1])
+        .where(F.col("name_count") > 1)
+    )
 
 
 def late_arrivals_audit(sales: DataFrame, lo: str) -> DataFrame:
@@ -216,22 +216,31 @@ def load_reconciliation(sales: DataFrame, lo: str | None) -> DataFrame:
 
 
 def unresolved_fact_keys(sales: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Source natural keys (null included) that find no dimension member, with rows and revenue."""
-    parts = []
+    """Source natural keys (null included) that find no dimension member, with rows and revenue.
+
+    Each row is unpivoted into its four (dimension, natural key) pairs and
+    anti-joined, in one pass, with the known (dimension, natural key) pairs
+    of all four dimensions, which are counted and broadcast.  A null key
+    never matches, so it is always reported.
+    """
+    labels = [(spec.table.removeprefix("dim_"), spec.natural_key) for spec in DIMENSIONS]
+    known = None
     for spec in DIMENSIONS:
-        label = spec.table.removeprefix("dim_")
-        known = dims[spec.table].select(F.col(spec.natural_key).alias("_nk")).distinct()
-        src = sales.select(F.col(spec.natural_key).alias("natural_key"), "revenue")
-        missing = src.join(known, src["natural_key"] == known["_nk"], "left_anti")
-        parts.append(
-            missing.groupBy("natural_key")
-            .agg(F.count(F.lit(1)).alias("rows"), F.sum("revenue").alias("revenue"))
-            .select(F.lit(label).alias("dimension"), "natural_key", "rows", "revenue")
+        part = dims[spec.table].select(
+            F.lit(spec.table.removeprefix("dim_")).alias("dimension"), F.col(spec.natural_key).alias("natural_key")
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        known = part if known is None else known.unionByName(part)
+    known = bounded_broadcast(known.where(F.col("natural_key").isNotNull()).distinct())
+    keys = sales.select(
+        "revenue",
+        F.explode(
+            F.array(*[F.struct(F.lit(label).alias("dimension"), F.col(col).alias("natural_key")) for label, col in labels])
+        ).alias("k"),
+    ).select("revenue", "k.*")
+    missing = keys.join(known, ["dimension", "natural_key"], "left_anti")
+    return missing.groupBy("dimension", "natural_key").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("revenue").alias("revenue")
+    )
 
 
 def fact_grain_duplicates(resolved: DataFrame) -> DataFrame:
