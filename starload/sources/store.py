@@ -87,12 +87,15 @@ class Lake:
         except AnalysisException:
             self._known = LakeState()
             return self._known
-        rows = runs.select("run", "entry", "value").collect()
-        if not rows:
+        # Only the partition column is read to find the last run, and only
+        # that run's folder is read for its entries, so the driver receives
+        # one manifest however many runs the lake has seen.
+        last = runs.agg(F.max("run")).first()[0]
+        if last is None:
             self._known = LakeState()
             return self._known
-        last = max(r["run"] for r in rows)
-        self._known = LakeState(int(last), {r["entry"]: r["value"] for r in rows if r["run"] == last})
+        rows = runs.where(F.col("run") == F.lit(last)).select("entry", "value").collect()
+        self._known = LakeState(int(last), {r["entry"]: r["value"] for r in rows})
         return self._known
 
     def commit(self, run: int, entries: dict[str, str | None]) -> LakeState:
