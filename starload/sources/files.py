@@ -93,6 +93,26 @@ def with_line_numbers(
     )
 
 
+def delivered_file_name() -> F.Column:
+    """Name of the delivered file a scanned row came from.
+
+    A file kept in a ``source_file=<name>`` folder takes the name from the
+    folder; any other file is known by its own name.
+    """
+    folder = F.regexp_extract(F.col("_metadata.file_path"), r"source_file=([^/]+)/[^/]*$", 1)
+    return F.when(folder != "", F.url_decode(folder)).otherwise(F.col("_metadata.file_name"))
+
+
+def scan_lines(df: DataFrame) -> DataFrame:
+    """Raw lines of a text scan with their file name, file path and block start."""
+    return df.select(
+        delivered_file_name().alias("source_file"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        "value",
+    )
+
+
 def parse_csv_lines(
     lines: DataFrame,
     columns: list[str],

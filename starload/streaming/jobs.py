@@ -31,7 +31,7 @@ from starload.plans.sales import (
     SOURCE_COLUMNS,
     build_silver,
 )
-from starload.sources.files import parquet_scan, parse_csv_lines
+from starload.sources.files import parquet_scan, parse_csv_lines, scan_lines
 from starload.sources.store import WATERMARK, Lake
 from starload.streaming.sinks import PartSink, UpsertSink, already_committed, commit_batch
 
@@ -73,15 +73,7 @@ def landing_file_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.load(path)
-    folder_name = F.regexp_extract(F.col("_metadata.file_path"), r"source_file=([^/]+)/[^/]*$", 1)
-    name = F.when(folder_name != "", F.url_decode(folder_name)).otherwise(F.col("_metadata.file_name"))
-    return df.select(
-        name.alias("source_file"),
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        "value",
-    )
+    return scan_lines(reader.load(path))
 
 
 def run_to_end(writer: DataStreamWriter) -> StreamingQuery:

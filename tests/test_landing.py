@@ -123,3 +123,19 @@ def test_line_numbers_span_blocks_of_a_split_file(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == {f"line {i:05d}": i for i in range(1, 3001)}
+
+
+def test_raw_delivered_lines_keep_their_line_numbers(spark, tmp_path):
+    # Made-up delivery: a blank line stands where a line was left out.
+    header = "Branch_ID,Dealer_ID,Model_ID,Revenue,Units_Sold,Date_ID,Day,Month,Year,BranchName,DealerName,Product_Name"
+    folder = tmp_path / "source_file=car_sales_20240101_p00_0000.csv"
+    folder.mkdir()
+    (folder / "part-0.csv").write_text(
+        header + "\n" + 'B1,D1,M-1,10,1,DT20240101,1,1,2024,"N, 1",Ames,P\n' + "\n" + "B2,D2,M-2,20,2,DT20240102,2,1,2024,S,Bell,Q\n",
+        encoding="utf-8",
+    )
+    rows = landing.read_landing_lines(spark, str(tmp_path)).orderBy("line_no").collect()
+    assert [(r["source_file"], r["line_no"], r["branch_id"], r["branchname"]) for r in rows] == [
+        ("car_sales_20240101_p00_0000.csv", 2, "B1", "N, 1"),
+        ("car_sales_20240101_p00_0000.csv", 4, "B2", "S"),
+    ]

@@ -158,3 +158,35 @@ def test_star_key_join_keeps_rows_and_totals(spark):
     got = sorted((tuple(r) for r in out.collect()), key=repr)
     assert got == sorted([(10, 2, 1), (5, 1, None), (7, 1, None), (3, 0, 1)], key=repr)
     assert out.agg(F.sum("revenue")).first()[0] == 25
+
+
+def test_member_lookup_split_and_union(spark):
+    from starload.operators.dimension import (
+        dim_key_lookup,
+        distinct_members,
+        existing_members,
+        new_members,
+        union_members,
+    )
+
+    rows = spark.createDataFrame(
+        [("D1", "A"), ("D1", "A"), ("D1", "B"), (None, "N"), ("D3", "C")], "dealer_id string, dealer_name string"
+    )
+    members = distinct_members(rows, ["dealer_id", "dealer_name"])
+    assert members.count() == 4
+    dim = spark.createDataFrame([("D1", "A", 7), (None, "N", 9)], DIM.schema)
+    looked = sorted((tuple(r) for r in dim_key_lookup(members, dim, DIM).collect()), key=repr)
+    assert looked == sorted([("D1", "A", 7), ("D1", "B", 7), (None, "N", 9), ("D3", "C", None)], key=repr)
+    old = existing_members(members, dim, DIM)
+    new = new_members(members, dim, DIM)
+    assert sorted((r[0] for r in new.collect()), key=repr) == ["D3"]
+    both = union_members(new.withColumn("dim_dealer_key", F.lit(10).cast("long")), old)
+    assert both.count() == 4
+
+
+def test_sql_on_an_unregistered_parquet_folder(spark, tmp_path):
+    from starload.sources.files import parquet_path_sql
+
+    spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string").write.parquet(str(tmp_path / "t"))
+    out = parquet_path_sql(spark, "sum(k) AS s", str(tmp_path / "t"))
+    assert out.first()["s"] == 3
