@@ -158,7 +158,12 @@ def merge_fact(lake: Lake, run: int, rows: DataFrame, state: LakeState) -> dict[
         target = lake.spark.read.parquet(*target_paths).select(*FACT_COLUMNS)
         merged = upsert(target, rows, FACT_KEYS)
     return lake.write_partitions(
-        FACT_TABLE, run, merged.withColumn(FACT_PARTITION, fact_partition()), FACT_PARTITION, touched
+        FACT_TABLE,
+        run,
+        merged.withColumn(FACT_PARTITION, fact_partition()),
+        FACT_PARTITION,
+        touched,
+        cluster_by=["dim_date_key"],
     )
 
 
