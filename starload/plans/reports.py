@@ -270,12 +270,17 @@ def year_branch_report(silver: DataFrame) -> DataFrame:
     return totals.withColumn("position", F.row_number().over(order).cast("long")).orderBy("position")
 
 
+def sort_report(report: DataFrame) -> DataFrame:
+    """Report order: year ascending, units sold descending, then branch name (ties are ordered)."""
+    return report.orderBy(F.asc("year"), F.desc("total_units_sold"), F.asc("branch_name"))
+
+
 def sales_by_year_branch(silver: DataFrame) -> DataFrame:
     """The silver step's report without positions, sorted (ties broken by branch name)."""
-    return (
-        silver.groupBy("year", "branch_name")
-        .agg(F.sum("units_sold").alias("total_units_sold"), F.sum("revenue").alias("total_revenue"))
-        .orderBy(F.asc("year"), F.desc("total_units_sold"), F.asc("branch_name"))
+    return sort_report(
+        silver.groupBy("year", "branch_name").agg(
+            F.sum("units_sold").alias("total_units_sold"), F.sum("revenue").alias("total_revenue")
+        )
     )
 
 
