@@ -126,8 +126,9 @@ FROM m JOIN r ON r.dealer_id IS NOT DISTINCT FROM m.dealer_id GROUP BY m.dealer_
 """
 
 
-def test_yearly_dimension_replay(spark):
-    folder = tables("sf0.001")
+@pytest.mark.parametrize("scale", SCALES)
+def test_yearly_dimension_replay(spark, scale):
+    folder = tables(scale)
     out = runs.yearly_dimension_replay_job(spark, folder)
     problem = oracle.diff(out.select("dealer_id", "dealer_name", "first_year"), folder, YEARLY_SQL)
     assert problem is None, problem
