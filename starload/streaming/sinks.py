@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from starload.operators.upsert import upsert
@@ -77,10 +78,15 @@ class PartSink:
             return
         run = state.run + 1
         entries: dict[str, str | None] = {}
-        for table, df in self.split(batch).items():
-            path = f"{self.lake.root}/{table}/part={run:06d}"
-            df.write.mode("overwrite").parquet(path)
-            entries[f"parts/{table}/{run:06d}"] = path
+        # Several outputs come from one micro-batch: read its files once.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for table, df in self.split(batch).items():
+                path = f"{self.lake.root}/{table}/part={run:06d}"
+                df.write.mode("overwrite").parquet(path)
+                entries[f"parts/{table}/{run:06d}"] = path
+        finally:
+            batch.unpersist()
         commit_batch(self.lake, state, self.name, batch_id, entries)
 
     def parts(self, table: str) -> list[str]:
