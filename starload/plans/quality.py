@@ -189,7 +189,7 @@ def late_arrivals_audit(sales: DataFrame, lo: str) -> DataFrame:
     """
     cut = watermark_cutoff(lo)
     stranded = sales.where(
-        (F.col("inserted_at") >= F.lit(cut).cast("timestamp_ntz"))
+        (F.col("inserted_at") >= F.lit(cut.isoformat(sep=" ")).cast("timestamp_ntz"))
         & (F.col(CURSOR).isNull() | (F.col(CURSOR) <= F.lit(lo)))
     )
     delay = F.datediff(F.to_date("inserted_at"), date_of_date_id(CURSOR))

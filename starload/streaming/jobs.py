@@ -15,7 +15,7 @@ processing-time trigger instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -42,14 +42,26 @@ from starload.streaming.sinks import PartSink, UpsertSink, already_committed, co
 EVENT_TIME = "_event_time"
 
 
-def with_event_time(stream: DataFrame, column: str = INSERTED_AT) -> DataFrame:
-    """Add the event time that watermarks need (a session-zone timestamp) from a local timestamp.
+def utc_instant(local: Column) -> Column:
+    """The instant at which UTC clocks show the local timestamp ``local`` (independent of the session zone).
 
-    Run streams with ``spark.sql.session.timeZone=UTC`` so that whole hours
-    and days of the local timestamps map to whole hours and days of the
-    event time.
+    Watermarks and windows need instants; built this way, whole hours and
+    days of the local values are whole hours and days of the instants.
     """
-    return stream.withColumn(EVENT_TIME, F.col(column).cast("timestamp"))
+    return F.make_timestamp_ltz(
+        F.year(local),
+        F.month(local),
+        F.dayofmonth(local),
+        F.hour(local),
+        F.minute(local),
+        F.date_part(F.lit("SECOND"), local),
+        F.lit("UTC"),
+    )
+
+
+def with_event_time(stream: DataFrame, column: str = INSERTED_AT) -> DataFrame:
+    """Add the event time that watermarks need, from a local (time-zone free) timestamp."""
+    return stream.withColumn(EVENT_TIME, utc_instant(F.col(column)))
 
 
 def source_stream(
@@ -152,14 +164,17 @@ def year_branch_totals(stream: DataFrame) -> DataFrame:
 
 def hourly_inserts(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
     """Rows and revenue per whole hour of insertion."""
+    # The local hour is carried as a grouping key: it names the same hour as
+    # the window, and keeps the output free of any time-zone conversion.
+    hour = F.date_trunc("hour", F.col(INSERTED_AT)).cast("timestamp_ntz")
     return (
         with_event_time(stream)
         .withWatermark(EVENT_TIME, delay)
-        .groupBy(F.window(EVENT_TIME, "1 hour"))
+        .groupBy(F.window(EVENT_TIME, "1 hour"), hour.alias("window_start"))
         .agg(F.count(F.lit(1)).alias("rows"), F.sum("revenue").alias("revenue"))
         .select(
-            F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("window.end").cast("timestamp_ntz").alias("window_end"),
+            "window_start",
+            (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
             "rows",
             "revenue",
         )
@@ -172,14 +187,15 @@ def daily_revenue_late_cutoff(stream: DataFrame, lateness: str = "30 days") -> D
     The sale date is the event time; rows later than the watermark are
     dropped by the aggregation and their days stop changing.
     """
-    sale_time = date_of_date_id(CURSOR).cast("timestamp")
+    sale_date = date_of_date_id(CURSOR)
     return (
-        stream.withColumn("_sale_time", sale_time)
-        .where(F.col("_sale_time").isNotNull())
+        stream.withColumn("_sale_date", sale_date)
+        .where(F.col("_sale_date").isNotNull())
+        .withColumn("_sale_time", utc_instant(F.col("_sale_date").cast("timestamp_ntz")))
         .withWatermark("_sale_time", lateness)
-        .groupBy(F.window("_sale_time", "1 day"))
+        .groupBy(F.window("_sale_time", "1 day"), F.col("_sale_date").alias("sale_date"))
         .agg(F.count(F.lit(1)).alias("rows"), F.sum("revenue").alias("revenue"))
-        .select(F.to_date(F.col("window.start")).alias("sale_date"), "rows", "revenue")
+        .select("sale_date", "rows", "revenue")
     )
 
 
