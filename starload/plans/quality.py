@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.columns import date_of_date_id
-from starload.operators.dimension import Dimension, latest_members
+from starload.operators.dimension import Dimension
 from starload.operators.fact import bounded_broadcast, star_key_join
-from starload.operators.incremental import high_watermark
 from starload.plans.sales import (
     CURSOR,
     DIM_BRANCH,
@@ -268,24 +267,49 @@ def fact_grain_duplicates(resolved: DataFrame) -> DataFrame:
 
 
 def dimension_changes(batch: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Existing branch and dealer rows whose name the next type-1 load will overwrite."""
-    parts = []
-    for spec in (DIM_BRANCH, DIM_DEALER):
-        members = latest_members(batch, spec, CURSOR).alias("m")
-        dim = dims[spec.table].alias("d")
-        cond = F.col(f"d.{spec.natural_key}").eqNullSafe(F.col(f"m.{spec.natural_key}"))
-        parts.append(
-            dim.join(members, cond, "inner")
-            .where(~F.col(f"d.{spec.attribute}").eqNullSafe(F.col(f"m.{spec.attribute}")))
-            .select(
-                F.lit(spec.table.removeprefix("dim_")).alias("dimension"),
-                F.col(f"d.{spec.natural_key}").alias("natural_key"),
-                F.col(f"d.{spec.surrogate_key}").alias("surrogate_key"),
-                F.col(f"d.{spec.attribute}").alias("old_value"),
-                F.col(f"m.{spec.attribute}").alias("new_value"),
+    """Existing branch and dealer rows whose name the next type-1 load will overwrite.
+
+    The batch is unpivoted into its branch and dealer (id, name) pairs, so
+    one scan and one aggregation give the incoming name of every member of
+    both dimensions (the greatest name among its rows with the greatest
+    date id); null ids match null ids.
+    """
+    specs = (DIM_BRANCH, DIM_DEALER)
+    pairs = batch.select(
+        CURSOR,
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(spec.table.removeprefix("dim_")).alias("dimension"),
+                        F.col(spec.natural_key).alias("natural_key"),
+                        F.col(spec.attribute).alias("name"),
+                    )
+                    for spec in specs
+                ]
             )
+        ).alias("p"),
+    ).select(CURSOR, "p.*")
+    latest = F.max(F.struct(F.col(CURSOR).alias("o"), F.col("name").alias("a")))
+    members = pairs.groupBy("dimension", "natural_key").agg(latest.getField("a").alias("new_value"))
+    existing = None
+    for spec in specs:
+        part = dims[spec.table].select(
+            F.lit(spec.table.removeprefix("dim_")).alias("dimension"),
+            F.col(spec.natural_key).alias("natural_key"),
+            F.col(spec.surrogate_key).alias("surrogate_key"),
+            F.col(spec.attribute).alias("old_value"),
         )
-    return parts[0].unionByName(parts[1])
+        existing = part if existing is None else existing.unionByName(part)
+    d, m = existing.alias("d"), members.alias("m")
+    cond = (F.col("d.dimension") == F.col("m.dimension")) & F.col("d.natural_key").eqNullSafe(
+        F.col("m.natural_key")
+    )
+    return (
+        d.join(m, cond, "inner")
+        .where(~F.col("d.old_value").eqNullSafe(F.col("m.new_value")))
+        .select("d.dimension", "d.natural_key", "d.surrogate_key", "d.old_value", "m.new_value")
+    )
 
 
 # ---------------------------------------------------------------------------
@@ -363,10 +387,9 @@ def fact_grain_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    sales = _sales(spark, data_dir)
-    lo = _lo(spark, data_dir)
-    hi = high_watermark(sales, CURSOR)
-    batch = sales.where((F.col(CURSOR) > F.lit(lo)) & (F.col(CURSOR) <= F.lit(hi)))
+    # Every non-null cursor is at most the high watermark, so the batch is
+    # the rows above the stored watermark.
+    batch = _sales(spark, data_dir).where(F.col(CURSOR) > F.lit(_lo(spark, data_dir)))
     return dimension_changes(batch, _prior_dims(spark, data_dir))
 
 
