@@ -139,3 +139,15 @@ def test_raw_delivered_lines_keep_their_line_numbers(spark, tmp_path):
         ("car_sales_20240101_p00_0000.csv", 2, "B1", "N, 1"),
         ("car_sales_20240101_p00_0000.csv", 4, "B2", "S"),
     ]
+
+
+def test_range_predicates_cover_the_range_once():
+    from starload.sources.jdbc import range_predicates
+
+    got = range_predicates("c", "DT20240630", "DT20240902", ["DT202407", "DT202408", "DT202409", "DT202406"])
+    assert got == [
+        "c > 'DT20240630' AND c < 'DT202407'",
+        "c >= 'DT202407' AND c < 'DT202408'",
+        "c >= 'DT202408' AND c < 'DT202409'",
+        "c >= 'DT202409' AND c <= 'DT20240902'",
+    ]
