@@ -33,6 +33,9 @@ def test_a_bad_value_fails_the_file_and_appends_nothing(spark, tmp_path):
     assert not (tmp_path / "source").exists() or not any((tmp_path / "source").rglob("*.parquet"))
     loaded = landing.ingest_landing_file(rows, "b.csv", target)
     assert loaded.count() == 1
+    # Loading the same file again appends its rows again: this load does not deduplicate.
+    landing.ingest_landing_file(rows, "b.csv", target)
+    assert spark.read.parquet(target).count() == 2
 
 
 def test_quarantine_keeps_every_row_once(spark, tmp_path):
