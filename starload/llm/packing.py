@@ -12,6 +12,7 @@ padding.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 
@@ -81,6 +82,10 @@ class WordTokenizer:
         return np.concatenate(found) if found else known[""]
 
 
+def default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 _tokenizers: dict[str, WordTokenizer] = {}
 
 
@@ -187,9 +192,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: i
     return docs.select("doc_id", "text").mapInPandas(pack, PIECES)
 
 
-def pack_documents_job(spark: SparkSession, folder: str, tokenizer: str) -> DataFrame:
-    """Every piece of the whole ``documents`` table, its ids given by their CRC-32."""
-    pieces = pack_documents(read_table(spark, folder, "documents"), tokenizer)
+def pack_documents_job(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Every piece of the whole ``documents`` table, its ids given by their CRC-32.
+
+    ``tokenizer`` defaults to the word tokenizer in the folder that TOKENIZER_DIR names.
+    """
+    pieces = pack_documents(read_table(spark, folder, "documents"), tokenizer or default_tokenizer())
     return pieces.select(
         "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

@@ -8,6 +8,7 @@ of the original bytes.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -166,8 +167,12 @@ def decode_pieces(model: str, ids: str = "ids") -> Column:
     return decode(ids)
 
 
-def pieces_job(spark: SparkSession, folder: str, model: str) -> DataFrame:
-    """Encode and decode every document of the ``documents`` table; ids and texts are given by their digests."""
+def pieces_job(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Encode and decode every document of the ``documents`` table; ids and texts are given by their digests.
+
+    ``model`` defaults to the SentencePiece model in the folder that TOKENIZER_DIR names.
+    """
+    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoded = encode_pieces(read_table(spark, folder, "documents"), model)
     return encoded.select(
         "doc_id",

@@ -14,14 +14,15 @@ _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _SLICE = 1 << 20
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base`` modulo 2**64."""
     steps = np.full(n, base & (2**64 - 1), dtype=np.uint64)
     steps[0] = 1
     return np.cumprod(steps, dtype=np.uint64)
 
 
-_POWERS = _powers(_BASE, _SLICE + 1)
-_INVERSE = _powers(pow(_BASE, -1, 2**64), _SLICE + 1)
+_POWERS = powers(_BASE, _SLICE + 1)
+_INVERSE = powers(pow(_BASE, -1, 2**64), _SLICE + 1)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -34,7 +35,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 def _hash_slice(data: np.ndarray) -> np.ndarray:
     n = len(data)
     if n > _SLICE:  # one word longer than a slice
-        powers, inverse = _powers(_BASE, n), _powers(pow(_BASE, -1, 2**64), n)
+        powers, inverse = powers(_BASE, n), powers(pow(_BASE, -1, 2**64), n)
     else:
         powers, inverse = _POWERS[:n], _INVERSE[:n]
     edges = np.diff(np.concatenate(([1], _SPACE[data].view(np.int8), [1])))
