@@ -26,7 +26,7 @@ from starload.sources.files import read_table
 
 CAPACITY = 4096
 SHORTEST_CUT = 64
-_CACHED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 500_000
 # A word of Latin letters whose lower case is one letter each, then ASCII marks.
 _LATIN_WORD = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([!-/:-@\[-`{-~]*)")
 
@@ -34,7 +34,8 @@ _LATIN_WORD = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([!
 class WordTokenizer:
     """Token ids of whole texts from a ``tokenizers`` file whose tokens never span a blank.
 
-    Each distinct word is encoded once and remembered; a text's ids are those of its words.
+    A text's ids are those of its words, as little-endian 32-bit numbers.  Words met lately
+    are remembered: when the newer half of the memory is full, the older half is dropped.
     """
 
     def __init__(self, path: str):
@@ -42,44 +43,39 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self._words: dict[str, np.ndarray] = {"": np.zeros(0, dtype="<u4")}
-
-    def _encode(self, word: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4")
-
-    def _word(self, word: str) -> np.ndarray:
+        self._newer: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+
+    def _ids(self, word: str) -> bytes:
+        """The ids of a word not in the newer half."""
+        ids = self._older.get(word)
+        if ids is None:
+            ids = self._encode(word)
+        if len(self._newer) >= _REMEMBERED_WORDS // 2:
+            self._newer, self._older = {}, self._newer
+        self._newer[word] = ids
+        return ids
+
+    def _encode(self, word: str) -> bytes:
         parts = _LATIN_WORD.fullmatch(word)
-        if parts is None:
-            return self._encode(word)
+        # The tokenizer may keep an apostrophe with the letters behind it.
+        if parts is None or parts[2].startswith("'"):
+            return np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
         letters, marks = parts[1].lower(), parts[2]
-        if marks and marks[0] == "'":  # the tokenizer may keep an apostrophe with the letters behind it
-            return self._encode(word)
-        known = self._words.get(letters)
-        if known is None:
-            tokens = self._tokenizer.model.tokenize(letters if letters.isascii() else self._as_bytes(letters)[0][0])
-            known = self._words[letters] = np.array([t.id for t in tokens], dtype="<u4")
-        if not marks:
-            return known
-        tail = self._words.get(marks)
-        if tail is None:
-            tail = self._words[marks] = self._encode(marks)
-        return np.concatenate((known, tail))
+        if letters != word:
+            return (self._newer.get(letters) or self._ids(letters)) + (self._mark_ids(marks) if marks else b"")
+        tokens = self._tokenizer.model.tokenize(letters if letters.isascii() else self._as_bytes(letters)[0][0])
+        return np.array([t.id for t in tokens], dtype="<u4").tobytes()
+
+    def _mark_ids(self, marks: str) -> bytes:
+        return self._newer.get(marks) or self._ids(marks)
 
     def encode(self, text: str) -> np.ndarray:
-        words, known = text.replace("\n", " ").split(" "), self._words
-        if len(known) > _CACHED_WORDS:
-            known.clear()
-            known[""] = np.zeros(0, dtype="<u4")
-        try:
-            found = [known[w] for w in words]
-        except KeyError:
-            found = []
-            for w in words:
-                ids = known.get(w)
-                if ids is None:
-                    ids = known[w] = self._word(w)
-                found.append(ids)
-        return np.concatenate(found) if found else known[""]
+        words, known = text.replace("\n", " ").split(" "), self._newer.get
+        parts = [known(w) for w in words]
+        if None in parts:
+            parts = [self._newer.get(w) or self._ids(w) if p is None else p for w, p in zip(words, parts, strict=True)]
+        return np.frombuffer(b"".join(parts), dtype="<u4")
 
 
 def default_tokenizer() -> str:
