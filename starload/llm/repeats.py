@@ -27,7 +27,7 @@ _ANCHOR = 48
 _STEP = 1 << 19
 _PLACE = np.uint64((1 << 20) - 1)
 _SORTED_AT_ONCE = 1 << 18  # bytes in one suffix array
-_MOST_STRETCHES = 200  # different stretches of one anchor that go through a suffix array
+_MOST_STRETCHES = _SORTED_AT_ONCE // 280  # of one anchor: what one suffix array holds of average stretches
 _BASE = 0x9E3779B97F4A7C15
 _POWERS, _INVERSE = powers(_BASE, _STEP + LENGTH), powers(pow(_BASE, -1, 2**64), _STEP + LENGTH)
 
