@@ -158,8 +158,8 @@ def exact_duplicates(docs: DataFrame, history: DigestIndex | None = None) -> Dat
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents without repeated texts, all columns kept; of equal texts the largest doc_id stays, once.
 
-    What has to go is worked out on digests alone and stored; texts move only if that list
-    is too long for Spark to broadcast.
+    What has to go is worked out on digests alone and stored.  The list grows with the corpus,
+    so the texts meet it in a sort-merge join at every size.
     """
     keyed = docs.withColumn("__digest", text_digest(F.col("text")))
     rows = keyed.select("doc_id", F.col("__digest").alias("digest"))
@@ -170,7 +170,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
         "copies",
     )
     same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__digest") == F.col("__of"))
-    kept = keyed.join(listed.where("__goes or __rows > 1"), same, "left_anti")
+    kept = keyed.join(listed.where("__goes or __rows > 1").hint("merge"), same, "left_anti")
     twins = listed.where("not __goes and __rows > 1")  # one document delivered twice: one row of it stays
     if not twins.isEmpty():
         kept = kept.unionByName(keyed.join(twins, same, "left_semi").dropDuplicates(["doc_id", "__digest"]))

@@ -162,7 +162,7 @@ def _verified_links(docs: DataFrame, families: DataFrame, percent: int, words: i
             found = similar_links(rows["node"].to_numpy(), [np.frombuffer(b, dtype=np.uint64) for b in rows["items"]], percent)
             yield pd.DataFrame(list(found), columns=["high", "low"], dtype="int64")
 
-    members = docs.select("doc_id", "text").join(families, F.col("doc_id") == F.col("node"))
+    members = docs.select("doc_id", "text").join(families.hint("merge"), F.col("doc_id") == F.col("node"))
     sets = members.select("node", "family", "set_key", "blocks", "text").mapInPandas(
         resolve, "node long, family long, blocks int, items binary"
     )
@@ -213,7 +213,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         near_duplicates(docs, threshold).where("not kept and doc_id is not null").select(F.col("doc_id").alias("__gone")).distinct(),
         "near-copies",
     )
-    return docs.join(gone, F.col("doc_id") == F.col("__gone"), "left_anti")
+    return docs.join(gone.hint("merge"), F.col("doc_id") == F.col("__gone"), "left_anti")
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
