@@ -15,10 +15,10 @@ processing-time trigger instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starload.functions.columns import date_of_date_id, is_bad_number
 from starload.operators.incremental import is_new, watermark_advance
@@ -39,31 +39,6 @@ from starload.streaming.sinks import PartSink, UpsertSink, already_committed, co
 # ---------------------------------------------------------------------------
 # Sources
 
-EVENT_TIME = "_event_time"
-
-
-def utc_instant(local: Column) -> Column:
-    """The instant at which UTC clocks show the local timestamp ``local`` (independent of the session zone).
-
-    Watermarks and windows need instants; built this way, whole hours and
-    days of the local values are whole hours and days of the instants.
-    """
-    return F.make_timestamp_ltz(
-        F.year(local),
-        F.month(local),
-        F.dayofmonth(local),
-        F.hour(local),
-        F.minute(local),
-        F.date_part(F.lit("SECOND"), local),
-        F.lit("UTC"),
-    )
-
-
-def with_event_time(stream: DataFrame, column: str = INSERTED_AT) -> DataFrame:
-    """Add the event time that watermarks need, from a local (time-zone free) timestamp."""
-    return stream.withColumn(EVENT_TIME, utc_instant(F.col(column)))
-
-
 def source_stream(
     spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -124,29 +99,31 @@ def stream_to_silver(stream: DataFrame, silver_path: str, checkpoint: str) -> St
     return run_to_end(writer)
 
 
-def dedup_to_bronze(
-    stream: DataFrame, bronze_path: str, checkpoint: str, delay: str = "1 day"
-) -> StreamingQuery:
-    """Drop exact repeated rows before they reach bronze.
+def dedup_to_bronze(stream: DataFrame, bronze_path: str, checkpoint: str) -> DataFrame:
+    """Drop exact repeated rows before they reach bronze; returns the bronze rows.
 
-    Repeats of one insert share its ``inserted_at``, which is part of the
-    deduplication key; the event-time watermark on it lets the state of
-    seen rows expire ``delay`` after their insert time instead of growing
-    forever.  The state is kept in the checkpoint across restarts.
+    Repeats of one insert share its ``inserted_at``, so bronze is stored by insert day and a
+    micro-batch is compared only with the stored rows of its own days.  Every batch writes its own
+    folder, over itself if it is repeated, and ignores what later batches left.  However late a
+    row arrives and however the files fall into batches, each distinct row lands once.
     """
-    deduped = (
-        with_event_time(stream)
-        .withWatermark(EVENT_TIME, delay)
-        .dropDuplicates([*stream.columns, EVENT_TIME])
-        .drop(EVENT_TIME)
-    )
-    writer = (
-        deduped.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .option("path", bronze_path)
-    )
-    return run_to_end(writer)
+    day = F.coalesce(F.col(INSERTED_AT).cast("date").cast("string"), F.lit("none"))
+    stored_as = StructType([*stream.schema, StructField("batch", LongType()), StructField("insert_day", StringType())])
+
+    def stored(spark: SparkSession) -> DataFrame:
+        return spark.read.schema(stored_as).parquet(bronze_path)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.distinct()
+        if batch_id > 0:
+            days = [r[0] for r in batch.select(day).distinct().collect()]
+            landed = stored(batch.sparkSession).where((F.col("batch") < batch_id) & F.col("insert_day").isin(days))
+            fresh = batch.subtract(landed.select(*batch.columns))
+        by_day = fresh.withColumn("insert_day", day).repartition("insert_day")
+        by_day.write.mode("overwrite").partitionBy("insert_day").parquet(f"{bronze_path}/batch={batch_id}")
+
+    run_to_end(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle))
+    return stored(stream.sparkSession).select(*stream.columns)
 
 
 # ---------------------------------------------------------------------------
@@ -162,16 +139,15 @@ def year_branch_totals(stream: DataFrame) -> DataFrame:
     )
 
 
-def hourly_inserts(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Rows and revenue per whole hour of insertion."""
-    # The local hour is carried as a grouping key: it names the same hour as
-    # the window, and keeps the output free of any time-zone conversion.
-    hour = F.date_trunc("hour", F.col(INSERTED_AT)).cast("timestamp_ntz")
+def hourly_inserts(stream: DataFrame) -> DataFrame:
+    """Rows and revenue per whole hour of insertion.
+
+    No row is too late: the state is one row per hour, under nine thousand a year.
+    """
     return (
-        with_event_time(stream)
-        .withWatermark(EVENT_TIME, delay)
-        .groupBy(F.window(EVENT_TIME, "1 hour"), hour.alias("window_start"))
+        stream.groupBy(F.date_trunc("hour", F.col(INSERTED_AT)).cast("timestamp_ntz").alias("window_start"))
         .agg(F.count(F.lit(1)).alias("rows"), F.sum("revenue").alias("revenue"))
+        .where(F.col("window_start").isNotNull())
         .select(
             "window_start",
             (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
@@ -181,21 +157,17 @@ def hourly_inserts(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
     )
 
 
-def daily_revenue_late_cutoff(stream: DataFrame, lateness: str = "30 days") -> DataFrame:
-    """Revenue per sale date, accepting rows up to ``lateness`` behind the latest sale date seen.
+def daily_revenue_late_cutoff(stream: DataFrame, days: int = 30) -> DataFrame:
+    """Revenue per sale date, without rows inserted more than ``days`` days after their sale.
 
-    The sale date is the event time; rows later than the watermark are
-    dropped by the aggregation and their days stop changing.
+    Each row is judged by its own two dates, so arrival order does not matter.
     """
-    sale_date = date_of_date_id(CURSOR)
+    late = F.date_diff(F.col(INSERTED_AT).cast("date"), F.col("sale_date")) > days
     return (
-        stream.withColumn("_sale_date", sale_date)
-        .where(F.col("_sale_date").isNotNull())
-        .withColumn("_sale_time", utc_instant(F.col("_sale_date").cast("timestamp_ntz")))
-        .withWatermark("_sale_time", lateness)
-        .groupBy(F.window("_sale_time", "1 day"), F.col("_sale_date").alias("sale_date"))
+        stream.withColumn("sale_date", date_of_date_id(CURSOR))
+        .where(F.col("sale_date").isNotNull() & ~F.coalesce(late, F.lit(False)))
+        .groupBy("sale_date")
         .agg(F.count(F.lit(1)).alias("rows"), F.sum("revenue").alias("revenue"))
-        .select("sale_date", "rows", "revenue")
     )
 
 
@@ -265,44 +237,46 @@ def landing_to_source(stream: DataFrame, lake: Lake, checkpoint: str) -> PartSin
     return sink
 
 
-def latest_per_natural_keys(rows: DataFrame) -> DataFrame:
-    """Within one batch, keep the latest row per (dealer, model, branch, date) when all four are set.
+def totals_of_changed_keys(landed: DataFrame, batch: DataFrame) -> DataFrame:
+    """Measures summed over all ``landed`` rows for each (dealer, model, branch, date) of ``batch``.
 
-    Rows with a missing natural key never match a fact row and all pass.
+    Rows with a missing natural key never match a fact row: those of the batch pass as they are.
     """
     keys = [d.natural_key for d in DIMENSIONS]
-    complete = F.lit(True)
-    for k in keys:
-        complete = complete & F.col(k).isNotNull()
-    order = Window.partitionBy(*keys).orderBy(
-        F.col(INSERTED_AT).desc(), *[F.col(c).desc_nulls_last() for c in ("revenue", "units_sold")]
+    complete = F.forall(F.array(*keys), lambda k: k.isNotNull())
+    units, revenue = F.sum("units_sold"), F.sum("revenue")
+    summed = (
+        landed.where(complete).join(batch.where(complete).select(*keys).distinct(), keys, "left_semi")
+        .groupBy(*keys).agg(revenue.alias("revenue"), units.alias("units_sold"))
     )
-    ranked = rows.withColumn("_n", F.when(complete, F.row_number().over(order)).otherwise(F.lit(1)))
-    return ranked.where(F.col("_n") == 1).drop("_n")
+    return summed.unionByName(batch.where(~complete).select(*keys, "revenue", "units_sold"))
 
 
 def star_upsert(stream: DataFrame, lake: Lake, checkpoint: str) -> None:
     """Run the dimension and fact upserts on every micro-batch of the source stream.
 
-    Each batch becomes silver rows; the four type-1 dimensions are updated
-    and the fact merged on its four keys, all committed with the batch id.
-    Within a batch the latest row per natural-key combination wins, so a
-    repeated sale line replaces its fact row instead of making the merge
-    ambiguous.
+    Each batch becomes silver rows.  The members and key combinations that it holds are worked out
+    again from all silver rows landed so far, then the four type-1 dimensions and the fact are
+    merged and committed with the batch id.  No sale is lost, and neither the order of arrival nor
+    the size of the batches changes the star.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         state = lake.state()
         if already_committed(state, "star", batch_id):
             return
-        silver = build_silver(batch.where(F.col(CURSOR).isNotNull()))
-        silver_path = f"{lake.root}/silver/batch={batch_id:09d}"
-        silver.write.mode("overwrite").parquet(silver_path)
-        silver = parquet_scan(lake.spark, silver_path)
+        root = f"{lake.root}/silver"
+        build_silver(batch.where(F.col(CURSOR).isNotNull())).write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+        silver = parquet_scan(lake.spark, f"{root}/batch={batch_id}")
+        landed = lake.spark.read.parquet(root).where(F.col("batch") <= batch_id).drop("batch")
         run = state.run + 1
-        updates = update_dimensions(lake, run, DIMENSIONS, silver, state)
+        updates = {}
+        for spec in DIMENSIONS:
+            here = silver.select(F.col(spec.natural_key).alias("_id")).distinct()
+            rows = landed.join(here, F.col(spec.natural_key).eqNullSafe(F.col("_id")), "left_semi")
+            updates.update(update_dimensions(lake, run, [spec], rows, state))
         dim_paths = {t: u.path for t, u in updates.items()}
-        rows = stage_fact_rows(lake, run, latest_per_natural_keys(silver), dim_paths)
+        rows = stage_fact_rows(lake, run, totals_of_changed_keys(landed, silver), dim_paths)
         entries = dimension_entries(updates)
         entries.update(merge_fact(lake, run, rows, state))
         commit_batch(lake, state, "star", batch_id, entries)

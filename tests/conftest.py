@@ -1,24 +1,11 @@
-"""Shared Spark session and test-data folders.
-
-TEST_DATA_DIR names the folder that holds the exported tables at each scale
-(``sf0.001``, ``sf0.01``, ``sf0.1``) and the small ``odd`` copy with nulls,
-repeated rows and repeated keys.
-"""
+"""Shared Spark session."""
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from starload.session import build_session
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def tables(scale: str) -> str:
-    return os.path.join(DATA_ROOT, scale)
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

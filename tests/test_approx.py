@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import oracle
-from conftest import tables
+from folders import tables
 from starload.plans import reports
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from conftest import tables
+from folders import tables
 from starload.__main__ import main
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from conftest import tables
+from folders import tables
 from starload.plans import loads, runs
 from starload.plans.sales import DIMENSIONS_BY_NAME
 

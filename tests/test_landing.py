@@ -7,7 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
+from folders import tables
 from starload.plans import landing
 from starload.plans.landing import BadLandingFile, LANDING_TEXT_COLUMNS
 from starload.sources.files import read_table

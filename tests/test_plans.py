@@ -7,7 +7,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from conftest import tables
+from folders import tables
 from starload.operators.fact import star_key_join
 from starload.operators.incremental import range_filter
 from starload.plans import quality, reports

@@ -62,8 +62,7 @@ def test_dedup_drops_exact_repeats_only(spark, tmp_path):
     src = str(tmp_path / "in")
     _arrive(spark, src, 1, FIRST)
     _arrive(spark, src, 2, SECOND)
-    streams.dedup_to_bronze(_stream(spark, src), str(tmp_path / "b"), str(tmp_path / "c"))
-    got = spark.read.parquet(str(tmp_path / "b"))
+    got = streams.dedup_to_bronze(_stream(spark, src), str(tmp_path / "b"), str(tmp_path / "c"))
     assert got.count() == 5
     assert _bag(got) == _bag(spark.createDataFrame(FIRST + SECOND, SCHEMA).distinct())
 
@@ -107,16 +106,29 @@ def test_cursor_per_micro_batch_skips_rows_at_or_below_it(spark, tmp_path):
     assert lake.state(refresh=True).watermark == "DT20240702"
 
 
-def test_star_upsert_per_micro_batch(spark, tmp_path):
+def test_late_files_lose_no_rows(spark, tmp_path):
     src = str(tmp_path / "in")
-    _arrive(spark, src, 1, FIRST)
-    _arrive(spark, src, 2, SECOND)
+    rows = SECOND + FIRST
+    _arrive(spark, src, 1, SECOND)
+    _arrive(spark, src, 2, FIRST)
+    deduped = streams.dedup_to_bronze(_stream(spark, src), str(tmp_path / "b"), str(tmp_path / "c0"))
+    assert _bag(deduped) == _bag(spark.createDataFrame(rows, SCHEMA).distinct())
+    hourly = streams.run_into_table(
+        streams.hourly_inserts(_stream(spark, src)), Lake(spark, str(tmp_path / "l1")), "hourly", ["window_start"], str(tmp_path / "c1")
+    )
+    assert sum(r["rows"] for r in hourly.collect()) == len(rows)
+    daily = streams.run_into_table(
+        streams.daily_revenue_late_cutoff(_stream(spark, src)), Lake(spark, str(tmp_path / "l2")), "daily", ["sale_date"], str(tmp_path / "c2")
+    )
+    # The sale of 1 June came 33 days later and is left out.
+    assert sorted((str(r["sale_date"]), r["revenue"]) for r in daily.collect()) == [
+        ("2024-06-30", 300), ("2024-07-01", 50), ("2024-07-02", 70),
+    ]
     lake = Lake(spark, str(tmp_path / "lake"))
-    streams.star_upsert(_stream(spark, src), lake, str(tmp_path / "c"))
+    streams.star_upsert(_stream(spark, src), lake, str(tmp_path / "c3"))
     got = sorted(((r["branch_id"], r["dealer_id"], r["date_id"], r["revenue"]) for r in star_rows(lake).collect()), key=repr)
-    # The repeated line of batch 1 collapses to one fact row, which batch 2's copy replaces.
     assert got == sorted(
-        [("B1", "D1", "DT20240630", 100), ("B2", "D2", "DT20240701", 50), ("B2", "D3", "DT20240702", 70),
+        [("B1", "D1", "DT20240630", 300), ("B2", "D2", "DT20240701", 50), ("B2", "D3", "DT20240702", 70),
          (None, "D3", "DT20240601", 20)],
         key=repr,
     )
