@@ -161,20 +161,20 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     What has to go is worked out on digests alone and stored.  The list grows with the corpus,
     so the texts meet it in a sort-merge join at every size.
     """
-    keyed = docs.withColumn("__digest", text_digest(F.col("text")))
-    rows = keyed.select("doc_id", F.col("__digest").alias("digest"))
+    keyed = docs.select(F.struct("*").alias("whole"), "doc_id", text_digest(F.col("text")).alias("digest"))
+    rows = keyed.select("doc_id", "digest")
     copies = look_up(rows, build_digest_index(rows)).where("group_size > 1")
     listed = materialize(
-        copies.groupBy(F.col("doc_id").alias("__id"), F.col("digest").alias("__of"))
-        .agg(F.max(~F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("__goes"), F.count(F.lit(1)).alias("__rows")),
+        copies.groupBy(F.col("doc_id").alias("id"), F.col("digest").alias("of"))
+        .agg(F.max(~F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("goes"), F.count(F.lit(1)).alias("rows")),
         "copies",
     )
-    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__digest") == F.col("__of"))
-    kept = keyed.join(listed.where("__goes or __rows > 1").hint("merge"), same, "left_anti")
-    twins = listed.where("not __goes and __rows > 1")  # one document delivered twice: one row of it stays
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("of"))
+    kept = keyed.join(listed.where("goes or rows > 1").hint("merge"), same, "left_anti")
+    twins = listed.where("not goes and rows > 1")  # one document delivered twice: one row of it stays
     if not twins.isEmpty():
-        kept = kept.unionByName(keyed.join(twins, same, "left_semi").dropDuplicates(["doc_id", "__digest"]))
-    return kept.drop("__digest")
+        kept = kept.unionByName(keyed.join(twins, same, "left_semi").dropDuplicates(["doc_id", "digest"]))
+    return kept.select("whole.*")
 
 
 def exact_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

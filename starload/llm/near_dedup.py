@@ -210,10 +210,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = WORDS)
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One document of each near-duplicate group, all columns kept; documents without words all stay."""
     gone = materialize(
-        near_duplicates(docs, threshold).where("not kept and doc_id is not null").select(F.col("doc_id").alias("__gone")).distinct(),
+        near_duplicates(docs, threshold).where("not kept and doc_id is not null").select(F.col("doc_id").alias("gone")).distinct(),
         "near-copies",
     )
-    return docs.join(gone.hint("merge"), F.col("doc_id") == F.col("__gone"), "left_anti")
+    carried = docs.select(F.struct("*").alias("whole"), "doc_id")
+    return carried.join(gone.hint("merge"), F.col("doc_id") == F.col("gone"), "left_anti").select("whole.*")
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

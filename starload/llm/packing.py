@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from starload.sources.files import read_table
 
 CAPACITY = 4096
-SHORTEST_CUT = 64
 _REMEMBERED_WORDS = 500_000
 # A word of Latin letters whose lower case is one letter each, then ASCII marks.
 _LATIN_WORD = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([!-/:-@\[-`{-~]*)")
@@ -92,8 +91,9 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return _tokenizers[path]
 
 
-def cut_lengths(tokens: int, capacity: int = CAPACITY, shortest: int = SHORTEST_CUT) -> list[int]:
-    """Whole sequences, then falling power-of-two fractions while at least ``shortest`` tokens remain behind."""
+def cut_lengths(tokens: int, capacity: int = CAPACITY) -> list[int]:
+    """Whole sequences, then falling power-of-two fractions; no cut leaves less than 1/64 of a sequence behind."""
+    shortest = max(1, capacity // 64)
     lengths, size = [capacity] * (tokens // capacity), capacity // 2
     tokens %= capacity
     while tokens >= 2 * shortest:
@@ -159,7 +159,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: i
     the document's ids before it and ``offset`` those before it in its sequence.  Each document
     ends with ``end_id``, so an empty or null text is one piece of one token.  A sequence is
     shorter than ``capacity`` by at most 1/32, or its length is a power of two.  ``capacity``
-    is a power of two of at least 128.  Rows are packed where they are read: no shuffle.
+    is a power of two.  Rows are packed where they are read: no shuffle.
     """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

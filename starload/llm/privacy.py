@@ -207,16 +207,20 @@ def remove_personal_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         ]
         return pd.Series(out, index=texts.index, dtype=object)
 
-    none = F.lit(None).cast("array<array<int>>")
+    carried = docs.select(F.struct("*").alias("whole"), "doc_id", "text")
     if terms is None:
-        changed = docs.withColumn("text", redact("text", none))
+        carried = carried.withColumn("terms", F.lit(None).cast("array<array<int>>"))
     else:
         listed = found.join(terms, "row").select(
-            F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), F.transform("terms", lambda s: F.array(s["start"], s["end"])).alias("__terms")
-        ).dropDuplicates(["__id", "__key"])
-        same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__key"))
-        changed = docs.join(materialize(listed, "term-spans"), same, "left").withColumn("text", redact("text", "__terms")).select(*docs.columns)
-    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else changed
+            F.col("doc_id").alias("id"), F.col("text_key").alias("key"), F.transform("terms", lambda s: F.array(s["start"], s["end"])).alias("terms")
+        ).dropDuplicates(["id", "key"])
+        same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("key"))
+        carried = carried.join(materialize(listed, "term-spans"), same, "left")
+    changed = carried.select("whole", redact("text", "terms").alias("redacted"))
+    new = {"text": F.col("redacted")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.length("redacted").cast(docs.schema["n_chars"].dataType)
+    return changed.select(*[new.get(c, F.col("whole")[c]).alias(c) for c in docs.columns])
 
 
 def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
