@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starload.session import scratch_dir
 
@@ -54,14 +57,31 @@ def csv_scan(
     do not already carry it as a partition column, it holds the name of the
     file each row came from.
     """
-    df = spark.read.options(**LANDING_CSV_OPTIONS).csv(path)
-    if lower_case_headers:
-        df = df.toDF(*[c.lower() for c in df.columns])
-    if file_name_column and file_name_column not in df.columns:
-        df = df.withColumn(file_name_column, F.col("_metadata.file_name"))
-    elif file_name_column:
-        df = df.withColumn(file_name_column, F.col(file_name_column).cast("string"))
-    return df
+    # The first line of each file; Spark itself would bind every file by the header of one of them.
+    lines = spark.read.text(path).select("value", F.monotonically_increasing_id().alias("at"), "_metadata")
+    first = (
+        lines.where("_metadata.file_block_start = 0").groupBy(F.col("_metadata.file_path").alias("file"))
+        .agg(F.min_by("value", "at").alias("header"))
+    )
+    groups = first.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
+
+    def read(files: list[str] | None) -> DataFrame:
+        reader = spark.read.options(**LANDING_CSV_OPTIONS)
+        if files is not None:
+            names = reader.csv(files[0]).columns
+            reader = reader.schema(StructType([StructField(n, StringType()) for n in names]))
+        df = reader.csv(path)
+        if file_name_column and file_name_column not in df.columns:
+            df = df.withColumn(file_name_column, F.col("_metadata.file_name"))
+        elif file_name_column:
+            df = df.withColumn(file_name_column, F.col(file_name_column).cast("string"))
+        if files is not None:
+            df = df.where(F.col("_metadata.file_path").isin(files))
+        return df.toDF(*[c.lower() for c in df.columns]) if lower_case_headers else df
+
+    if len(groups) < 2:
+        return read(None)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [read(g["files"]) for g in groups])
 
 
 def with_line_numbers(

@@ -102,3 +102,10 @@ def test_two_runs_match_the_worked_example(spark, tmp_path):
 
     # A third run finds nothing new and changes nothing.
     assert run_incremental(lake, source) == state
+
+
+def test_files_are_read_by_their_own_headers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Branch_ID,Dealer_ID\nB1,D1\n")
+    (tmp_path / "b.csv").write_text("Dealer_ID,Extra,Branch_ID\nD2,x,B2\n")
+    got = csv_scan(spark, str(tmp_path)).select("source_file", "branch_id", "dealer_id", "extra")
+    assert _rows(got, ["source_file"]) == [("a.csv", "B1", "D1", None), ("b.csv", "B2", "D2", "x")]
