@@ -35,13 +35,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 def _hash_slice(data: np.ndarray) -> np.ndarray:
     n = len(data)
     if n > _SLICE:  # one word longer than a slice
-        powers, inverse = powers(_BASE, n), powers(pow(_BASE, -1, 2**64), n)
+        forward, inverse = powers(_BASE, n), powers(pow(_BASE, -1, 2**64), n)
     else:
-        powers, inverse = _POWERS[:n], _INVERSE[:n]
+        forward, inverse = _POWERS[:n], _INVERSE[:n]
     edges = np.diff(np.concatenate(([1], _SPACE[data].view(np.int8), [1])))
     starts, ends = np.flatnonzero(edges < 0), np.flatnonzero(edges > 0)
     sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * powers, out=sums[1:])
+    np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * forward, out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 

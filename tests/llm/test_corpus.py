@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starload.llm import exact_dedup, langid, near_dedup, packing, pieces, privacy, quality, repeats, vector_search, warc
+from starload.llm import exact_dedup, langid, near_dedup, packing, pieces, privacy, quality, repeats, text, vector_search, warc
 
 PASSAGE = " ".join(f"shared{i}" for i in range(40))  # over 200 bytes
 LONG = " ".join(f"word{i}" for i in range(400))
@@ -174,3 +174,9 @@ def test_models_learn_what_they_did_not_see(spark):
 def test_empty_tables_give_empty_results(spark, operator):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert operator(empty).where(F.lit(True)).count() == 0
+
+
+def test_words_longer_than_a_slice_have_hashes():
+    data = b"ab " + b"x" * (3 << 20) + b" AB " + b"X" * (3 << 20)
+    first, second = np.split(text.word_hashes(data), 2)
+    assert (first == second).all()
