@@ -3,7 +3,9 @@
 A byte goes if a window of LENGTH bytes that covers it also starts elsewhere.  Every window
 is named after one short anchor inside it, chosen by content alone, so equal windows have
 equal anchors.  Neighbouring windows with one anchor form a stretch.  Equal stretches are
-counted first; different stretches with one anchor meet in a suffix array.
+counted first; different stretches with one anchor meet in a suffix array.  Where too many
+share an anchor for that, as around a passage that half the corpus quotes, they are split
+into shorter stretches named after a longer anchor, and the same steps follow.
 
 The suffix array is built in two stages: suffixes smaller than their successors are sorted
 directly, and scans over the buckets of first bytes put all others in place.  A window is
@@ -28,6 +30,7 @@ _STEP = 1 << 19
 _PLACE = np.uint64((1 << 20) - 1)
 _SORTED_AT_ONCE = 1 << 18  # bytes in one suffix array
 _MOST_STRETCHES = _SORTED_AT_ONCE // 280  # of one anchor: what one suffix array holds of average stretches
+_SPLITS = (16, 4, 1)  # windows in a stretch after each split; the last leaves only equal ones together
 _BASE = 0x9E3779B97F4A7C15
 _POWERS, _INVERSE = powers(_BASE, _STEP + LENGTH), powers(pow(_BASE, -1, 2**64), _STEP + LENGTH)
 
@@ -48,9 +51,9 @@ def _least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:count], ahead[width - 1 : width - 1 + count])
 
 
-def stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor and content hashes, first and last window of each stretch of a whole text."""
-    out = [(np.zeros(0, np.int64),) * 4]
+def stretches(data: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Anchor and content hashes, first and last window and place of the anchor of each stretch of a whole text."""
+    out = [(np.zeros(0, np.int64),) * 5]
     for start in range(0, len(data) - LENGTH + 1, _STEP):
         part = data[start : start + _STEP + LENGTH - 1]
         sums = _prefix_sums(part)
@@ -60,7 +63,7 @@ def stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
         first = np.flatnonzero(np.concatenate(([True], chosen[1:] != chosen[:-1])))
         last = np.concatenate((first[1:], [len(chosen)])) - 1
         content = mix((sums[last + LENGTH] - sums[first]) * _INVERSE[first] + (last - first).astype(np.uint64))
-        out.append((grams[chosen[first]].view(np.int64), content.view(np.int64), first + start, last + start))
+        out.append((grams[chosen[first]].view(np.int64), content.view(np.int64), first + start, last + start, chosen[first] + start))
     return tuple(np.concatenate(c) for c in zip(*out, strict=True))
 
 
@@ -142,6 +145,20 @@ def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "replace"), dtype=np.uint8)
 
 
+def split_stretch(part: np.ndarray, first: int, pin: int, width: int) -> Iterator[tuple[int, int, int, int]]:
+    """New anchor, content, first and last window of a stretch cut where the distance to its old anchor passes ``width``.
+
+    ``part`` holds the stretch's bytes from window ``first`` on, ``pin`` is the old anchor's place.
+    The new anchor is all that the windows of one distance class have in common.
+    """
+    sums = _prefix_sums(part)
+    last = first + len(part) - LENGTH
+    for group in range((pin - last) // width, (pin - first) // width + 1):
+        near, far = pin - group * width - first, pin - (group + 1) * width + 1 - first
+        low, high = max(far, 0), min(near, last - first)
+        hashes = (sums[[far + LENGTH, high + LENGTH]] - sums[[near, low]]) * _INVERSE[[near, low]]
+        anchor, content = mix(hashes + np.array([group, high - low], dtype=np.uint64)).view(np.int64).tolist()
+        yield anchor, content, low + first, high + first
 
 
 def _find_stretches(docs: DataFrame) -> DataFrame:
@@ -149,34 +166,45 @@ def _find_stretches(docs: DataFrame) -> DataFrame:
         for batch in batches:
             found = [stretches(_bytes(t)) for t in batch["text"]]
             sizes = np.array([len(f[0]) for f in found])
-            columns = {n: np.concatenate([f[i] for f in found]) for i, n in enumerate(("anchor", "content", "first", "last"))}
+            columns = {n: np.concatenate([f[i] for f in found]) for i, n in enumerate(("anchor", "content", "first", "last", "pin"))}
             yield pd.DataFrame({"row": np.repeat(batch["row"].to_numpy(), sizes), **columns})
 
     return docs.where(F.octet_length("text") >= LENGTH).select(F.xxhash64("doc_id", "text").alias("row"), "text").mapInPandas(
-        run, "row long, anchor long, content long, first int, last int"
+        run, "row long, anchor long, content long, first int, last int, pin int"
     )
 
 
 def _cut_out(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The wanted stretches with their bytes, or with a hash per window where an anchor has too many."""
+    """The wanted stretches with their bytes."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for text, row, asked in zip(batch["text"], batch["row"], batch["asked"], strict=True):
                 data = _bytes(text)
-                for anchor, first, last, crowded in asked:
-                    part, windows = data[first : last + LENGTH], None
-                    if crowded:
-                        sums = _prefix_sums(part)
-                        windows = mix((sums[LENGTH:] - sums[:-LENGTH]) * _INVERSE[: last - first + 1]).view(np.int64)
-                    out.append((anchor, row, first, None if crowded else part.tobytes(), windows))
-            yield pd.DataFrame(out, columns=["anchor", "row", "first", "part", "windows"])
-
-    asked = wanted.groupBy("row").agg(F.collect_list(F.array(
-        "anchor", F.col("first").cast("long"), F.col("last").cast("long"), F.col("crowded").cast("long"))).alias("asked"))
+                for anchor, first, last, pin, crowded in asked:
+                    out.append((anchor, row, first, pin, bool(crowded), data[first : last + LENGTH].tobytes()))
+            yield pd.DataFrame(out, columns=["anchor", "row", "first", "pin", "crowded", "part"])
+
+    asked = wanted.groupBy("row").agg(
+        F.collect_list(F.array("anchor", *[F.col(c).cast("long") for c in ("first", "last", "pin", "crowded")])).alias("asked")
+    )
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text").join(asked, "row")
-    return texts.mapInPandas(run, "anchor long, row long, first int, part binary, windows array<long>")
+    return texts.mapInPandas(run, "anchor long, row long, first int, pin int, crowded boolean, part binary")
+
+
+def _split(parts: DataFrame, width: int) -> DataFrame:
+    """Stretches of ``width`` windows at most, with their bytes."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for row, start, pin, part in zip(batch["row"], batch["first"], batch["pin"], batch["part"], strict=True):
+                for anchor, content, first, last in split_stretch(np.frombuffer(part, dtype=np.uint8), start, pin, width):
+                    out.append((row, anchor, content, first, last, pin, part[first - start : last - start + LENGTH]))
+            yield pd.DataFrame(out, columns=["row", "anchor", "content", "first", "last", "pin", "part"])
+
+    return parts.mapInPandas(run, "row long, anchor long, content long, first int, last int, pin int, part binary")
 
 
 def _sorted_together(parts: DataFrame) -> DataFrame:
@@ -209,9 +237,11 @@ def _sorted_together(parts: DataFrame) -> DataFrame:
     return parts.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(run, "row long, first int, last int")
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """row (a hash of doc_id and text), first, last: ranges of windows that also start elsewhere."""
-    found = materialize(_find_stretches(docs), "stretches")
+def _count_equal(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ranges of stretches that occur twice, and one of each content where contents share an anchor.
+
+    The latter are marked ``crowded`` where one anchor has more than a suffix array takes.
+    """
     anchors = (
         found.groupBy("anchor").agg(F.count(F.lit(1)).alias("uses"), F.min("content").alias("low"), F.max("content").alias("high"))
         .where("uses > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed"))
@@ -219,17 +249,24 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     shared = materialize(found.join(anchors, "anchor"), "shared-stretches")
     equal = shared.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"))
     known = shared.join(equal.where("copies > 1"), ["anchor", "content"]).select("row", "first", "last")
-    one_each = (
-        shared.where("mixed").groupBy("anchor", "content").agg(F.min(F.struct("row", "first", "last")).alias("one"))
-        .select("anchor", "one.*")
-    )
+    place = [c for c in ("row", "first", "last", "pin", "part") if c in found.columns]
+    one_each = shared.where("mixed").groupBy("anchor", "content").agg(F.min(F.struct(*place)).alias("one")).select("anchor", "one.*")
     crowds = one_each.groupBy("anchor").agg((F.count(F.lit(1)) > _MOST_STRETCHES).alias("crowded"))
-    parts = materialize(_cut_out(docs, one_each.join(crowds, "anchor")), "stretch-texts")
-    windows = parts.where("windows is not null").select("anchor", "row", "first", F.posexplode("windows").alias("at", "window"))
-    again = windows.groupBy("anchor", "window").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    place = (F.col("first") + F.col("at")).alias("first")
-    crowded = windows.join(again, ["anchor", "window"]).select("row", place).select("row", "first", F.col("first").alias("last"))
-    return known.union(_sorted_together(parts.where("part is not null").select("anchor", "row", "first", "part"))).union(crowded)
+    return known, one_each.join(crowds, "anchor")
+
+
+def repeated_ranges(docs: DataFrame) -> DataFrame:
+    """row (a hash of doc_id and text), first, last: ranges of windows that also start elsewhere."""
+    ranges, different = _count_equal(materialize(_find_stretches(docs), "stretches"))
+    parts = materialize(_cut_out(docs, different), "stretch-texts")
+    for width in _SPLITS:
+        ranges = ranges.union(_sorted_together(parts.where("not crowded").select("anchor", "row", "first", "part")))
+        crowded = parts.where("crowded")
+        if crowded.isEmpty():
+            return ranges
+        known, different = _count_equal(materialize(_split(crowded, width), "split-stretches"))
+        ranges, parts = ranges.union(known), materialize(different, "stretch-texts")
+    return ranges
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

@@ -61,7 +61,9 @@ def test_near_duplicates_form_one_component(docs):
     assert got[7][1] == 7
 
 
-def test_repeated_passages_equal_brute_force(docs):
+@pytest.mark.parametrize("most", [repeats._MOST_STRETCHES, 1])
+def test_repeated_passages_equal_brute_force(docs, monkeypatch, most):
+    monkeypatch.setattr(repeats, "_MOST_STRETCHES", most)
     texts = [(i, (t or "").encode()) for i, t in TEXTS]
     windows = Counter(t[s : s + 200] for _, t in texts for s in range(len(t) - 199))
     want = []
