@@ -148,24 +148,39 @@ def parse_csv_lines(
     position in its file, so blank lines keep their place; line 1 of each
     file is its header, and blank lines are not records.  Fields are bound to
     ``columns`` by the header names (case-insensitive), not by position.
+
+    ``broken_line`` says what is wrong with a line that is no whole record: its
+    number of fields is not the header's, or a quote stays open.  It is null for all others.
     """
     opts = {k: v for k, v in (options or LANDING_CSV_OPTIONS).items() if k in ("sep", "quote", "escape")}
-    raw = [f"c{i}" for i in range(len(columns))]
-    schema = ", ".join(f"{c} string" for c in raw)
-    numbered = with_line_numbers(lines, file_column, block_column, first_line=1, name=line_column)
-    headers = numbered.where(F.col(line_column) == 1).select(
-        F.col(file_column).alias("_header_file"), F.from_csv("value", schema, opts).alias("_h")
-    )
-    records = numbered.where((F.col(line_column) > 1) & (F.col("value") != "")).withColumn(
-        "_f", F.from_csv("value", schema, opts)
+    outside_quotes = F.lit(',(?=(?:[^"]*"[^"]*")*[^"]*$)')
+    headers = (
+        lines.where(F.col(block_column) == 0).select(file_column, "value", F.monotonically_increasing_id().alias("_at"))
+        .groupBy(F.col(file_column).alias("_header_file")).agg(F.min_by("value", "_at").alias("_header"))
+        .withColumn("_width", F.regexp_count("_header", outside_quotes) + 1)
     )
-    joined = records.join(headers, records[file_column] == headers["_header_file"], "left")
-    bound = [
-        F.coalesce(*[F.when(F.lower(F.col(f"_h.{r}")) == F.lit(c.lower()), F.col(f"_f.{r}")) for r in raw]).alias(c)
-        for c in columns
-    ]
+    widths = sorted(r[0] for r in headers.select("_width").distinct().collect())
+
+    def fields(line: str) -> F.Column:
+        """The line's fields, as many as its header has, and the line itself if it has another number of them."""
+        parsed = []
+        for width in widths:
+            names = [f"c{i}" for i in range(width)]
+            schema = ", ".join(f"{c} string" for c in [*names, "_other"])
+            record = F.from_csv(line, schema, {**opts, "columnNameOfCorruptRecord": "_other"})
+            parsed.append(F.when(F.col("_width") == width, F.struct(F.array(*[record[c] for c in names]).alias("is"), record["_other"].alias("other"))))
+        return F.coalesce(*parsed, F.lit(None).cast("struct<is:array<string>,other:string>"))
+
+    numbered = with_line_numbers(lines, file_column, block_column, first_line=1, name=line_column)
+    records = numbered.where((F.col(line_column) > 1) & (F.col("value") != ""))
+    headers = headers.withColumn("_names", F.transform(fields("_header")["is"], F.lower))
+    joined = records.join(headers, records[file_column] == headers["_header_file"], "left").withColumn("_f", fields("value"))
+    bound = [F.get("_f.is", F.array_position("_names", F.lit(c.lower())).cast("int") - 1).alias(c) for c in columns]
+    plain = F.regexp_replace("value", r"\\.", "")  # without escaped characters
+    open_quote = (F.regexp_count(plain, F.lit('"')) % 2 == 1) & plain.rlike('(^|,)"[^"]*$')
+    broken = F.when(open_quote, F.lit("open quote")).when(F.col("_f.other").isNotNull(), F.lit("number of fields"))
     keep = [c for c in lines.columns if c not in ("value", block_column)]
-    return joined.select(*keep, line_column, *bound)
+    return joined.select(*keep, line_column, *bound, broken.alias("broken_line"))
 
 
 def csv_write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

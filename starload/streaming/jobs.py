@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from starload.functions.columns import date_of_date_id, is_bad_number
+from starload.functions.columns import date_of_date_id
 from starload.operators.incremental import is_new, watermark_advance
-from starload.plans.landing import LANDING_TEXT_COLUMNS, NUMERIC_FIELDS, convert_landing
+from starload.plans.landing import LANDING_TEXT_COLUMNS, convert_landing, quarantined
 from starload.plans.loads import dimension_entries, merge_fact, stage_fact_rows, update_dimensions
 from starload.plans.sales import (
     CURSOR,
@@ -223,14 +223,10 @@ def landing_to_source(stream: DataFrame, lake: Lake, checkpoint: str) -> PartSin
     def split(batch: DataFrame) -> dict[str, DataFrame]:
         batch = parse_csv_lines(batch, LANDING_TEXT_COLUMNS, "_file", "_block").drop("_file")
         converted = convert_landing(batch)
-        failing = F.array_compact(
-            F.array(*[F.when(is_bad_number(m.source, m.data_type), F.lit(m.target)) for m in NUMERIC_FIELDS])
-        )
         good = converted.where(F.size("_bad_columns") == 0).select(
             "source_file", "line_no", *SOURCE_COLUMNS
         )
-        bad = batch.withColumn("failing_columns", failing).where(F.size("failing_columns") > 0)
-        return {"source": good, "quarantine": bad}
+        return {"source": good, "quarantine": quarantined(batch)}
 
     sink = PartSink(lake, "landing", split)
     run_to_end(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink))

@@ -144,6 +144,29 @@ def test_raw_delivered_lines_keep_their_line_numbers(spark, tmp_path):
     ]
 
 
+def test_broken_lines_go_to_quarantine_and_their_file_counts_as_loaded(spark, tmp_path):
+    # Made-up deliveries, deliberately corrupted: a record split by a line break, a short line, a file of bad lines only.
+    names = "Branch_ID,Dealer_ID,Model_ID,Revenue,Units_Sold,Date_ID,Day,Month,Year,BranchName,DealerName"
+    row = "B1,D1,M-1,10,1,DT20240101,1,1,2024,North,Ames"
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "a.csv").write_text(f'{names},Product_Name\n{row},P\n{row},"two\nlines"\nB1,D1,M-1\n{row},"P, 2"\n', encoding="utf-8")
+    (folder / "b.csv").write_text(f"Note,{names},Product_Name\nextra,{row},Q\n", encoding="utf-8")
+    (folder / "c.csv").write_text(f"{names},Product_Name\nB1,D1\n", encoding="utf-8")
+    lake = Lake(spark, str(tmp_path / "lake"))
+    for _ in range(2):  # the second load adds nothing
+        table = landing.ingest_landing_idempotent(lake, landing.read_landing_lines(spark, str(folder)))
+        got = sorted((r["source_file"], r["line_no"], r["product_name"]) for r in table.collect())
+        assert got == [("a.csv", 2, "P"), ("a.csv", 6, "P, 2"), ("b.csv", 2, "Q")]
+        state = lake.state()
+        aside = [v for k, v in state.entries.items() if k.startswith("quarantine/")]
+        bad = sorted((r["source_file"], r["line_no"], r["failing_columns"]) for r in spark.read.parquet(*aside).collect())
+        fields = ["number of fields"]
+        assert bad == [("a.csv", 3, ["open quote"]), ("a.csv", 4, fields), ("a.csv", 5, fields), ("c.csv", 2, fields)]
+        loaded = spark.read.parquet(state.entries["landing/loaded_files"])
+        assert {r["source_file"] for r in loaded.collect()} == {"a.csv", "b.csv", "c.csv"}
+
+
 def test_range_predicates_cover_the_range_once():
     from starload.sources.jdbc import range_predicates
 
