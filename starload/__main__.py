@@ -5,8 +5,9 @@
         bronze, silver, dimensions, fact, reconciliation, then one commit.
     python -m starload ingest --landing PATH --lake PATH
         Restart-safe load of delivered CSV files into the lake's source table.
-    python -m starload report --source PATH [--limit N]
-        The yearly units and revenue per branch name, in report order.
+    python -m starload report --source PATH [--output PATH] [--limit N]
+        The yearly units and revenue per branch name, in report order: written as CSV files
+        to --output, or printed (the first N rows with --limit).
 
 Spark settings come from the usual places (``spark-submit --conf``,
 ``spark-defaults.conf``); ``spark.checkpoint.dir`` must name a folder every
@@ -23,6 +24,7 @@ from pyspark.sql import SparkSession
 from starload.plans import landing, reports, runs
 from starload.plans.sales import build_silver
 from starload.session import RECOMMENDED_CONF
+from starload.sources.files import csv_write
 from starload.sources.store import Lake
 
 
@@ -45,7 +47,8 @@ def main(argv: list[str] | None = None) -> int:
     ingest.add_argument("--lake", required=True)
     report = sub.add_parser("report", help="yearly units and revenue per branch name")
     report.add_argument("--source", required=True)
-    report.add_argument("--limit", type=int, default=50, help="rows to print")
+    report.add_argument("--limit", type=int, help="rows to print, all by default")
+    report.add_argument("--output", help="new folder for the whole report as CSV files")
     args = parser.parse_args(argv)
 
     spark = _session()
@@ -57,7 +60,11 @@ def main(argv: list[str] | None = None) -> int:
         print(json.dumps({"source_rows": table.count()}))
     else:
         silver = build_silver(spark.read.parquet(args.source).where("date_id IS NOT NULL"))
-        reports.year_branch_report(silver).show(args.limit, truncate=False)
+        rows = reports.year_branch_report(silver)
+        if args.output:
+            csv_write(rows, args.output)
+        else:
+            rows.show(args.limit or rows.count(), truncate=False)
     return 0
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.columns import date_of_date_id
 from starload.operators.dimension import Dimension
-from starload.operators.fact import bounded_broadcast, star_key_join
+from starload.operators.fact import star_key_join
 from starload.plans.sales import (
     CURSOR,
     DIM_BRANCH,
@@ -217,10 +217,9 @@ def load_reconciliation(sales: DataFrame, lo: str | None) -> DataFrame:
 def unresolved_fact_keys(sales: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Source natural keys (null included) that find no dimension member, with rows and revenue.
 
-    Each row is unpivoted into its four (dimension, natural key) pairs and
-    anti-joined, in one pass, with the known (dimension, natural key) pairs
-    of all four dimensions, which are counted and broadcast.  A null key
-    never matches, so it is always reported.
+    Each row is unpivoted into its four (dimension, natural key) pairs.  Rows are summed per
+    pair first, so only distinct keys meet the known ones.  A null key never matches, so it
+    is always reported.
     """
     labels = [(spec.table.removeprefix("dim_"), spec.natural_key) for spec in DIMENSIONS]
     known = None
@@ -229,17 +228,15 @@ def unresolved_fact_keys(sales: DataFrame, dims: dict[str, DataFrame]) -> DataFr
             F.lit(spec.table.removeprefix("dim_")).alias("dimension"), F.col(spec.natural_key).alias("natural_key")
         )
         known = part if known is None else known.unionByName(part)
-    known = bounded_broadcast(known.where(F.col("natural_key").isNotNull()).distinct())
+    known = known.where(F.col("natural_key").isNotNull())
     keys = sales.select(
         "revenue",
         F.explode(
             F.array(*[F.struct(F.lit(label).alias("dimension"), F.col(col).alias("natural_key")) for label, col in labels])
         ).alias("k"),
     ).select("revenue", "k.*")
-    missing = keys.join(known, ["dimension", "natural_key"], "left_anti")
-    return missing.groupBy("dimension", "natural_key").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("revenue").alias("revenue")
-    )
+    totals = keys.groupBy("dimension", "natural_key").agg(F.count(F.lit(1)).alias("rows"), F.sum("revenue").alias("revenue"))
+    return totals.join(known, ["dimension", "natural_key"], "left_anti")
 
 
 def fact_grain_duplicates(resolved: DataFrame) -> DataFrame:

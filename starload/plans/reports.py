@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from starload.functions.columns import date_of_date_id, model_category, revenue_per_unit
 from starload.plans.sales import build_silver, units_sold_as_text
-from starload.operators.fact import bounded_broadcast
 from starload.sources.files import materialize, read_table
 
 
@@ -80,22 +79,33 @@ def top_models_per_branch(sales: DataFrame, k: int = 5) -> DataFrame:
 
 
 def dealer_rank_in_branch(sales: DataFrame) -> DataFrame:
-    """Each dealer's revenue rank within its branch (ties share a rank) and share of the branch."""
+    """Each dealer's revenue rank within its branch (ties share a rank) and share of the branch.
+
+    Dealers are dealt into ranges of (branch, revenue), so a large branch spreads over many
+    tasks; a rank is the one within its range plus the branch's dealers in earlier ranges.
+    """
     totals = (
         sales.where(_not_null("branch_id", "dealer_id"))
         .groupBy("branch_id", "dealer_id")
         .agg(F.sum("revenue").alias("total_revenue"))
         .where(F.col("total_revenue").isNotNull())
     )
-    branch = Window.partitionBy("branch_id")
-    return totals.select(
+    order = [F.col("branch_id"), F.col("total_revenue").desc()]
+    ranged = materialize(totals.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "dealer-revenue")
+    ahead = Window.partitionBy("branch_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    slices = ranged.groupBy("branch_id", "_part").agg(F.count(F.lit(1)).alias("_n"), F.sum("total_revenue").alias("_revenue")).select(
+        "branch_id",
+        "_part",
+        F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_ahead"),
+        F.sum("_revenue").over(Window.partitionBy("branch_id")).alias("_branch_revenue"),
+    )
+    in_slice = F.rank().over(Window.partitionBy("branch_id", "_part").orderBy(F.col("total_revenue").desc()))
+    return ranged.withColumn("_rank", in_slice).join(slices, ["branch_id", "_part"]).select(
         "branch_id",
         "dealer_id",
         "total_revenue",
-        F.rank().over(branch.orderBy(F.col("total_revenue").desc())).alias("revenue_rank"),
-        F.try_divide(
-            F.col("total_revenue").cast("double"), F.sum("total_revenue").over(branch).cast("double")
-        ).alias("branch_share"),
+        (F.col("_rank") + F.col("_ahead")).cast("int").alias("revenue_rank"),
+        F.try_divide(F.col("total_revenue").cast("double"), F.col("_branch_revenue").cast("double")).alias("branch_share"),
     )
 
 
@@ -288,36 +298,15 @@ def sales_by_year_branch(silver: DataFrame) -> DataFrame:
 # Approximate reports (cheap at scale, bounded error)
 
 
-def approx_dealers_per_branch_year(sales: DataFrame, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
-    """Estimated distinct dealers per (branch, year), within 5 % of the exact count.
+def approx_dealers_per_branch_year(sales: DataFrame, precision: int = 14) -> DataFrame:
+    """Estimated distinct dealers per (branch, year), from one sketch of ``2 ** precision`` places each.
 
-    Each group gets a HyperLogLog++ sketch (relative error ``rsd``), merged
-    across tasks.  For a small group one hash collision already exceeds 5 %,
-    so groups estimated below ``exact_below`` are counted exactly from their
-    distinct (branch, year, dealer) triples; those groups are small by
-    construction, and their keys (counted) are broadcast to pick their rows.
+    The sketch lists its values while they are few, so small groups are exact; the relative
+    error of large ones is below 1 %.
     """
-    keyed = sales.where(_not_null("branch_id", "year"))
-    estimates = materialize(
-        keyed.groupBy("branch_id", "year").agg(F.approx_count_distinct("dealer_id", rsd).alias("estimate")),
-        "dealer-estimates",
-    )
-    small = bounded_broadcast(estimates.where(F.col("estimate") < exact_below).select("branch_id", "year"))
-    exact = (
-        keyed.where(F.col("dealer_id").isNotNull())
-        .join(small, ["branch_id", "year"], "left_semi")
-        .select("branch_id", "year", "dealer_id")
-        .distinct()
-        .groupBy("branch_id", "year")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return estimates.join(exact, ["branch_id", "year"], "left").select(
-        "branch_id",
-        "year",
-        F.when(F.col("estimate") < exact_below, F.coalesce("exact", F.lit(0)))
-        .otherwise(F.col("estimate"))
-        .cast("double")
-        .alias("approx_dealers"),
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("dealer_id", F.lit(precision)))
+    return sales.where(_not_null("branch_id", "year")).groupBy("branch_id", "year").agg(
+        F.coalesce(estimate, F.lit(0)).cast("double").alias("approx_dealers")
     )
 
 
@@ -358,8 +347,8 @@ def revenue_per_unit_outliers(sales: DataFrame, threshold: float = 3.0) -> DataF
     """Lines whose revenue per unit lies more than ``threshold`` deviations from their model's mean.
 
     Per-model mean and population deviation are aggregated (map-side
-    combined, so a hot model is no hot partition) and broadcast back to the
-    lines.
+    combined, so a hot model is no hot partition) and joined back to the lines;
+    adaptive execution splits a model that holds a large share of them.
     """
     lines = (
         sales.withColumn("revenue_per_unit", revenue_per_unit("revenue", "units_sold"))
@@ -369,10 +358,8 @@ def revenue_per_unit_outliers(sales: DataFrame, threshold: float = 3.0) -> DataF
         F.avg("revenue_per_unit").alias("_mean"), F.stddev_pop("revenue_per_unit").alias("_sd")
     )
     z = (F.col("revenue_per_unit") - F.col("_mean")) / F.col("_sd")
-    # One row per model: counted, then broadcast, so a model holding a large
-    # share of the lines never meets its statistics in one shuffle partition.
     return (
-        lines.join(bounded_broadcast(stats), "model_id")
+        lines.join(stats, "model_id")
         .where((F.col("_sd") > 0) & (F.abs(F.col("revenue_per_unit") - F.col("_mean")) > threshold * F.col("_sd")))
         .select("model_id", "dealer_id", "date_id", "revenue", "units_sold", "revenue_per_unit", z.alias("z"))
     )
