@@ -1,8 +1,9 @@
 """Command line for the scheduled jobs.
 
-    python -m starload run --source PATH --lake PATH [--stop-after STAGE]
+    python -m starload run --source PATH --lake PATH [--schema NAME] [--stop-after STAGE]
         One scheduled incremental run of the source table into the lake:
         bronze, silver, dimensions, fact, reconciliation, then one commit.
+        With --schema the fact and dimensions are tables of that catalog schema.
     python -m starload ingest --landing PATH --lake PATH
         Restart-safe load of delivered CSV files into the lake's source table.
     python -m starload report --source PATH [--output PATH] [--limit N]
@@ -41,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="one scheduled incremental run")
     run.add_argument("--source", required=True, help="Parquet folder of the typed source table")
     run.add_argument("--lake", required=True, help="folder of the star's layers and run manifest")
+    run.add_argument("--schema", help="catalog schema in which to register the fact and dimensions")
     run.add_argument("--stop-after", choices=runs.STAGES, help="stop after a stage (restart drills)")
     ingest = sub.add_parser("ingest", help="restart-safe load of delivered CSV files")
     ingest.add_argument("--landing", required=True, help="folder of delivered CSV files")
@@ -53,7 +55,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = _session()
     if args.command == "run":
-        state = runs.run_incremental(Lake(spark, args.lake), spark.read.parquet(args.source), args.stop_after)
+        state = runs.run_incremental(Lake(spark, args.lake, args.schema), spark.read.parquet(args.source), args.stop_after)
         print(json.dumps({"run": state.run, "watermark": state.watermark}))
     elif args.command == "ingest":
         table = landing.ingest_landing_idempotent(Lake(spark, args.lake), landing.read_landing_lines(spark, args.landing))

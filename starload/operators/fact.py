@@ -6,24 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.dimension import Dimension
-from starload.session import run_concurrently
-
-# Largest side that ``bounded_broadcast`` sends to every task after counting it.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven small."""
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
 
 def star_key_join(
     rows: DataFrame,
     dims: list[tuple[Dimension, DataFrame]],
     measures: list[str],
-    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Left-join ``rows`` to each dimension on its natural key (``=``) and keep measures and keys.
 
@@ -34,8 +22,7 @@ def star_key_join(
     Dimensions are read from Parquet, so Spark's planner knows their size
     and broadcasts one only below ``spark.sql.autoBroadcastJoinThreshold``,
     joining a larger one by shuffle (where adaptive execution splits skewed
-    keys).  With ``max_broadcast_rows`` each dimension is instead counted
-    and broadcast when it has at most that many rows.
+    keys).
     """
     carried = list(dict.fromkeys([*measures, *[spec.natural_key for spec, _ in dims]]))
     out = rows.select(*carried)
@@ -45,8 +32,6 @@ def star_key_join(
         )
         for spec, dim in dims
     ]
-    if max_broadcast_rows is not None:
-        sides = run_concurrently([lambda s=s: bounded_broadcast(s, max_broadcast_rows) for s in sides])
     for (spec, _), side in zip(dims, sides):
         out = out.join(side, out[spec.natural_key] == side[f"_nk_{spec.table}"], "left").drop(
             f"_nk_{spec.table}"

@@ -19,35 +19,12 @@ class AmbiguousMergeError(ValueError):
     """Several source rows match one target row."""
 
 
-def ambiguous_source_keys(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
-    """Source key values held by two or more source rows that also match a target row.
-
-    Under SQL MERGE rules such a match is an error.  The source is
-    aggregated map-side before the shuffle, and only its repeated keys meet
-    the target.
-    """
-    not_null = F.lit(True)
-    for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
-    repeated = (
-        source.where(not_null)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("source_rows"))
-        .where(F.col("source_rows") > 1)
-    )
-    return repeated.join(target.select(*keys), keys, "left_semi")
-
-
-# Repeated source keys broadcast to the target scan when at most this many.
-REPEATED_KEYS_BROADCAST_LIMIT = 1_000_000
-
-
 def check_unambiguous(target: DataFrame, source: DataFrame, keys: list[str]) -> None:
     """Raise :class:`AmbiguousMergeError` when two source rows match one target row.
 
     Only source keys held by several source rows can be ambiguous.  When
     there are none, the target is not read at all; otherwise the repeated
-    keys (counted, broadcast when small) meet one scan of the target keys.
+    keys meet one scan of the target keys.
     """
     not_null = F.lit(True)
     for k in keys:
@@ -58,11 +35,8 @@ def check_unambiguous(target: DataFrame, source: DataFrame, keys: list[str]) ->
         .agg(F.count(F.lit(1)).alias("source_rows"))
         .where(F.col("source_rows") > 1)
     )
-    n = repeated.count()
-    if n == 0:
+    if repeated.isEmpty():
         return
-    if n <= REPEATED_KEYS_BROADCAST_LIMIT:
-        repeated = F.broadcast(repeated)
     bad = repeated.join(target.select(*keys), keys, "left_semi").limit(1).collect()
     if bad:
         raise AmbiguousMergeError(f"several source rows match one target row on {keys}: {bad[0]}")

@@ -31,7 +31,7 @@ from starload.plans.sales import (
 )
 from starload.session import run_concurrently, scratch_dir
 from starload.sources.files import parquet_batch_write, parquet_overwrite, parquet_scan, read_table
-from starload.sources.store import WATERMARK, Lake, LakeState
+from starload.sources.store import NULL_PARTITION, WATERMARK, Lake, LakeState
 
 
 # ---------------------------------------------------------------------------
@@ -127,8 +127,6 @@ def stage_fact_rows(lake: Lake, run: int, silver: DataFrame, dim_paths: dict[str
 # The fact is stored in ranges of this many consecutive date keys.
 FACT_PARTITION = "date_bucket"
 FACT_PARTITION_WIDTH = 32
-# Spark's folder name for a null partition value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def fact_partition() -> F.Column:

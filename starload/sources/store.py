@@ -32,6 +32,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 WATERMARK = "watermark"
+# Spark's folder name for a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass
@@ -84,7 +86,9 @@ class Lake:
             return self._known
         try:
             runs = self.spark.read.parquet(self.runs_path)
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             self._known = LakeState()
             return self._known
         # Only the partition column is read to find the last run, and only
@@ -120,6 +124,9 @@ class Lake:
         for key, value in rows:
             if key.startswith("gold/"):
                 self.publish_table(key.split("/", 1)[1], value)
+        for name in sorted({key.split("/")[1] for key in entries if key.startswith("parts/")}):
+            changed = {key.split("/", 2)[2] for key in entries if key.startswith(f"parts/{name}/")}
+            self.publish_partitions(name, changed)
         return self._known
 
     def adopt(self, tables: dict[str, str], watermark: str | None) -> LakeState:
@@ -141,6 +148,39 @@ class Lake:
         else:
             self.spark.catalog.createTable(qualified, path=path, source="parquet")
 
+    def publish_partitions(self, name: str, changed: set[str]) -> None:
+        """Register a partitioned table, or add and re-point its ``changed`` partitions.
+
+        The catalog names each partition's own folder, as the manifest does, so
+        partitions that a run leaves alone keep their folders.
+        """
+        parts = self.partitions(name)
+        if not self.catalog_schema or not parts:
+            return
+        qualified = f"{self.catalog_schema}.{name}"
+        base, folder = next(iter(parts.values())).rsplit("/", 1)
+        column = folder.split("=", 1)[0]
+
+        def clause(value: str) -> str:
+            return f"PARTITION ({column} = {'null' if value == NULL_PARTITION else repr(value)})"
+
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.catalog_schema}")
+        known: set[str] = set()
+        if self.spark.catalog.tableExists(qualified):
+            known = {row[0].split("=", 1)[1] for row in self.spark.sql(f"SHOW PARTITIONS {qualified}").collect()}
+        else:
+            fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.spark.read.parquet(base).schema)
+            self.spark.sql(
+                f"CREATE TABLE {qualified} ({fields}) USING parquet PARTITIONED BY ({column}) "
+                f"LOCATION '{self.root}/gold/{name}'"
+            )
+        added = [f"{clause(value)} LOCATION '{path}'" for value, path in parts.items() if value not in known]
+        if added:
+            self.spark.sql(f"ALTER TABLE {qualified} ADD {' '.join(added)}")
+        for value in sorted(changed & known & parts.keys()):
+            self.spark.sql(f"ALTER TABLE {qualified} {clause(value)} SET LOCATION '{parts[value]}'")
+        self.spark.sql(f"REFRESH TABLE {qualified}")
+
     def table(self, name: str, state: LakeState | None = None) -> DataFrame | None:
         """The published snapshot of ``name``, or None before its first load."""
         state = state or self.state()

@@ -48,13 +48,17 @@ def test_first_load_table_helpers(spark, tmp_path):
 def test_partitioned_table_rewrites_only_touched_partitions(spark, tmp_path):
     from pyspark.sql import functions as F
 
-    lake = Lake(spark, str(tmp_path / "lake"))
-    rows = spark.createDataFrame([(1, "a"), (2, "b"), (40, "c")], "k bigint, v string")
+    lake = Lake(spark, str(tmp_path / "lake"), catalog_schema="gold_parts_test")
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (40, "c"), (None, "n")], "k bigint, v string")
     bucket = (F.col("k") / 32).cast("long")
-    lake.commit(1, lake.write_partitions("t", 1, rows.withColumn("p", bucket), "p", ["0", "1"]))
+    lake.commit(1, lake.write_partitions("t", 1, rows.withColumn("p", bucket), "p", ["0", "1", store.NULL_PARTITION]))
     first = lake.partitions("t")
-    more = spark.createDataFrame([(3, "d")], "k bigint, v string")
-    lake.commit(2, lake.write_partitions("t", 2, more.withColumn("p", bucket), "p", ["0"]))
+    named = spark.table("gold_parts_test.t")
+    assert sorted(r["v"] for r in named.collect()) == ["a", "b", "c", "n"]
+    more = spark.createDataFrame([(3, "d"), (70, "e")], "k bigint, v string")
+    lake.commit(2, lake.write_partitions("t", 2, more.withColumn("p", bucket), "p", ["0", "2"]))
     parts = lake.partitions("t")
     assert parts["1"] == first["1"] and parts["0"] != first["0"]
-    assert sorted(r["k"] for r in lake.table("t").collect()) == [3, 40]
+    assert sorted(r["v"] for r in lake.table("t").collect()) == ["c", "d", "e", "n"]
+    assert sorted(r["v"] for r in spark.table("gold_parts_test.t").collect()) == ["c", "d", "e", "n"]
+    assert [r["v"] for r in spark.table("gold_parts_test.t").where("p is null").collect()] == ["n"]
