@@ -1,9 +1,10 @@
 """Personal data in texts: fixed patterns, and words that give a protected value away.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by pattern.  Each
-distinct value found is a protected entity.  How much a nearby word reveals of an entity is
-estimated from the whole corpus: the pointwise mutual information of word and entity, as a
-share of the entity's own information.  Words above a threshold are generalised with it.
+distinct value found is a protected entity.  How much a word reveals of an entity is
+estimated from the whole corpus: the pointwise mutual information of word and entity over
+documents, as a share of the entity's own information.  Words above a threshold are
+generalised wherever they stand, also in documents without the value.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ _DIGIT = re.compile(r"[0-9]")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")  # possessive: no digit is tried twice
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_REACH, _NEAR_WORDS = 160, 6
+_WORD = re.compile(r"[^\x09-\x0D\x20-/:-@\[-`{-~]+")  # blanks and ASCII punctuation part words
+_PARTING = bytes(32 if b < 128 and not _WORD.match(chr(b)) else b for b in range(256))
 _FILTER_BITS = 1 << 22
 
 
@@ -66,32 +67,32 @@ def personal_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _hash(words: list[str]) -> list[int]:
-    return word_hashes(" ".join(words).encode("utf-8", "replace")).view(np.int64).tolist()
+def _without(text: str, spans: list[tuple[int, int, int]]) -> str:
+    """The text with blanks in place of the protected values."""
+    out, done = [], 0
+    for start, _, end in spans:
+        if end > done:
+            start = max(start, done)
+            out += [text[done:start], " " * (end - start)]
+            done = end
+    return "".join([*out, text[done:]])
+
 
+def _terms(text: str) -> np.ndarray:
+    """One hash per match of _WORD, in order."""
+    return word_hashes(text.encode("utf-8", "surrogatepass").translate(_PARTING)).view(np.int64)
 
-def _nearby(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """Words close to each protected value, apart from the values themselves."""
-    out = []
-    for start, kind, end in spans:
-        before = [m.span() for m in _WORD.finditer(text, max(0, start - _REACH), start)][-_NEAR_WORDS:]
-        after = [m.span() for m in _WORD.finditer(text, end, end + _REACH)][:_NEAR_WORDS]
-        words = [(a, b) for a, b in before + after if not any(a < e and s < b for s, _, e in spans)]
-        if not words:
-            continue
-        entity = _hash([f"{kind}:{text[start:end]}".replace(" ", "")])[0]
-        terms = _hash([text[a:b] for a, b in words])
-        context = _hash(["".join(map(str, sorted(terms)))])[0]
-        out += [{"entity": entity, "term": t, "context": context, "start": a, "end": b} for t, (a, b) in zip(terms, words, strict=True)]
-    return out
+
+def _entities(text: str, spans: list[tuple[int, int, int]]) -> np.ndarray:
+    values = {f"{kind}:{text[start:end]}".replace(" ", "") for start, kind, end in spans}
+    return np.unique(word_hashes(" ".join(values).encode("utf-8", "replace"))).view(np.int64)
 
 
 _SPAN = "array<struct<start:int,kind:int,end:int>>"
-_NEAR = "array<struct<entity:long,term:long,context:long,start:int,end:int>>"
 
 
 def _scan(docs: DataFrame) -> DataFrame:
-    """Base spans of each row and the words near them."""
+    """Base spans of each row; its distinct entities, and its other words if it has any entity."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -101,30 +102,33 @@ def _scan(docs: DataFrame) -> DataFrame:
                 "doc_id": batch["doc_id"].astype("Int64"),
                 "text_key": batch["text_key"],
                 "base": [[{"start": a, "kind": k, "end": b} for a, k, b in s] for s in spans],
-                "near": [_nearby(t, s) if s else [] for t, s in zip(texts, spans, strict=True)],
+                "entities": [_entities(t, s) if s else [] for t, s in zip(texts, spans, strict=True)],
+                "words": [np.unique(_terms(_without(t, s))) if s else [] for t, s in zip(texts, spans, strict=True)],
             })
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInPandas(
-        run, f"doc_id long, text_key long, base {_SPAN}, near {_NEAR}"
+        run, f"doc_id long, text_key long, base {_SPAN}, entities array<long>, words array<long>"
     )
 
 
-def _document_frequency(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """term and the number of documents of the whole corpus that hold it, for the given terms.
-
-    A bit field of fixed size keeps most other words out of the shuffle; the join leaves the exact terms.
-    """
+def _filter_of(terms: DataFrame) -> np.ndarray:
+    """A bit field of fixed size that is true at the places of the given terms, and keeps most others out of a shuffle."""
     place = F.pmod("term", F.lit(_FILTER_BITS))
     rows = terms.groupBy((place / 64).cast("int").alias("at")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))).alias("bits"))
     field = np.zeros(_FILTER_BITS // 64, dtype=np.int64)
     for row in rows.collect():  # _FILTER_BITS / 64 rows at most
         field[row["at"]] = row["bits"]
-    wanted = np.unpackbits(field.view(np.uint8), bitorder="little").astype(bool)
+    return np.unpackbits(field.view(np.uint8), bitorder="little").astype(bool)
+
+
+def _document_frequency(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """term and the number of documents of the whole corpus that hold it, for the given terms."""
+    wanted = _filter_of(terms)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.unique(word_hashes((t or "").encode("utf-8", "replace"))) for t in batch["text"]]
-            every = np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)
+            found = [np.unique(_terms(_without(t, personal_spans(t)))) for t in batch["text"] if t]
+            every = np.concatenate([np.zeros(0, np.int64), *found])
             every, counts = np.unique(every[wanted[every % _FILTER_BITS]], return_counts=True)
             yield pd.DataFrame({"term": every, "docs": counts})
 
@@ -133,40 +137,54 @@ def _document_frequency(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def revealing_terms(docs: DataFrame, found: DataFrame, threshold: float = 0.8, support: int = 3) -> DataFrame:
-    """entity and term where the term discloses at least ``threshold`` of the entity's information.
+    """The terms that disclose at least ``threshold`` of some entity's information.
 
     Disclosure is PMI(term; entity) / IC(entity), from document counts.  A pair counts with
-    ``support`` different contexts or more that make up half of its occurrences: copies of one
-    passage are no evidence.
+    ``support`` documents of different texts or more.
     """
-    near = found.select("doc_id", F.inline("near"))
+    holding = found.where(F.size("entities") > 0).dropDuplicates(["text_key"]).select("words", F.explode("entities").alias("entity"))
+    entities = holding.groupBy("entity").agg(F.count(F.lit(1)).alias("entity_docs")).where(F.col("entity_docs") >= support)
     pairs = (
-        near.groupBy("entity", "term", "context").agg(F.count(F.lit(1)).alias("rows"))
-        .groupBy("entity", "term").agg(F.sum("rows").alias("both"), F.count(F.lit(1)).alias("contexts"))
-        .where((F.col("contexts") >= support) & (2 * F.col("contexts") >= F.col("both")))
+        holding.join(entities, "entity").select("entity", "entity_docs", F.explode("words").alias("term"))
+        .groupBy("entity", "entity_docs", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= support)
     )
     pairs = materialize(pairs, "term-pairs")
     if pairs.isEmpty():
-        return pairs.select("entity", "term")
-    entities = near.groupBy("entity", "context", "doc_id").agg(F.count(F.lit(1))).groupBy("entity").agg(F.count(F.lit(1)).alias("entity_docs"))
+        return pairs.select("term")
     total = F.lit(float(found.count()))
-    known = pairs.join(_document_frequency(docs, pairs.select("term").distinct()), "term").join(entities, "entity")
+    known = pairs.join(_document_frequency(docs, pairs.select("term").distinct()), "term")
     information = F.log(total / F.col("entity_docs"))
-    mutual = F.log(F.least(F.col("both"), F.col("term_docs"), F.col("entity_docs")) * total / (F.col("term_docs") * F.col("entity_docs")))
-    return known.where((information > 0) & (mutual >= threshold * information)).select("entity", "term")
+    mutual = F.log(F.col("both") * total / (F.col("term_docs") * F.col("entity_docs")))
+    return known.where((information > 0) & (mutual >= threshold * information - 1e-9)).select("term").distinct()
 
 
-def _with_terms(docs: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame | None]:
-    """Scanned rows with a row number, and the term spans by row number, if there are any."""
-    found = materialize(_scan(docs).withColumn("row", F.monotonically_increasing_id()), "personal-data")
-    pairs = materialize(revealing_terms(docs, found, threshold), "revealing-terms")
-    if pairs.isEmpty():
-        return found, None
-    near = found.select("row", F.inline("near"))
-    spans = near.join(pairs, ["entity", "term"]).groupBy("row").agg(
-        F.collect_set(F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")).alias("terms")
+def _occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """id, key and the spans of every occurrence of the given terms, for each document that has any."""
+    wanted = _filter_of(terms)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc_id, key, text in zip(batch["id"].astype("Int64"), batch["key"], batch["text"], strict=True):
+                plain = _without(text, personal_spans(text)) if text else ""
+                each = _terms(plain)
+                hits = wanted[each % _FILTER_BITS]
+                if hits.any():
+                    rows += [(doc_id, key, t, *m.span()) for t, hit, m in zip(each.tolist(), hits, _WORD.finditer(plain), strict=True) if hit]
+            yield pd.DataFrame(rows, columns=["id", "key", "term", "start", "end"]).astype({"id": "Int64"})
+
+    words = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"), "text").mapInPandas(
+        run, "id long, key long, term long, start int, end int"
     )
-    return found, spans
+    span = F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")
+    return words.join(terms, "term", "left_semi").groupBy("id", "key").agg(F.collect_set(span).alias("terms"))
+
+
+def _with_terms(docs: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame | None]:
+    """Scanned rows, and the spans of revealing terms by doc_id and text, if there are any."""
+    found = materialize(_scan(docs), "personal-data")
+    terms = materialize(revealing_terms(docs, found, threshold), "revealing-terms")
+    return found, None if terms.isEmpty() else materialize(_occurrences(docs, terms), "term-spans")
 
 
 def find_personal_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -178,7 +196,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     found, terms = _with_terms(docs, threshold)
     if terms is None:
         return found.select("doc_id", "base", F.col("base").alias("spans"))
-    return found.join(terms, "row", "left").select(
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
+    return found.join(terms, same, "left").select(
         "doc_id", "base", F.array_sort(F.concat("base", F.coalesce("terms", F.array().cast(_SPAN)))).alias("spans")
     )
 
@@ -197,7 +216,7 @@ def remove_personal_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Other columns stay, except that n_chars follows the text.  A null text stays null.
     """
-    found, terms = _with_terms(docs, threshold)
+    _, terms = _with_terms(docs, threshold)
 
     @F.pandas_udf("string")
     def redact(texts: pd.Series, extra: pd.Series) -> pd.Series:
@@ -211,11 +230,9 @@ def remove_personal_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     if terms is None:
         carried = carried.withColumn("terms", F.lit(None).cast("array<array<int>>"))
     else:
-        listed = found.join(terms, "row").select(
-            F.col("doc_id").alias("id"), F.col("text_key").alias("key"), F.transform("terms", lambda s: F.array(s["start"], s["end"])).alias("terms")
-        ).dropDuplicates(["id", "key"])
+        listed = terms.withColumn("terms", F.transform("terms", lambda s: F.array(s["start"], s["end"])))
         same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("key"))
-        carried = carried.join(materialize(listed, "term-spans"), same, "left")
+        carried = carried.join(listed, same, "left")
     changed = carried.select("whole", redact("text", "terms").alias("redacted"))
     new = {"text": F.col("redacted")}
     if "n_chars" in docs.columns:

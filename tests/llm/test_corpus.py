@@ -126,6 +126,18 @@ def test_words_that_only_occur_with_a_value_reveal_it(spark):
     assert spans[10] == []
 
 
+def test_revealing_words_are_replaced_wherever_they_stand(spark):
+    # Made-up sentences around an invented name and address.
+    far = lambda i: " ".join(f"w{i}x{k}" for k in range(30))
+    rows = [(i, f"Zanzibar, {far(i)} x@y.example.com {far(50 + i)}") for i in range(6)]
+    rows += [(10 + i, f"plain words number {i}") for i in range(200)] + [(300, "Here is (zanzibar) alone."), (None, "ZANZIBAR")]
+    clean = privacy.remove_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = {r["doc_id"]: r["text"] for r in clean.collect()}
+    assert got[0] == f"[TERM], {far(0)} [EMAIL] {far(50)}"
+    assert got[300] == "Here is ([TERM]) alone." and got[None] == "[TERM]"
+    assert got[10] == "plain words number 0"
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     rows = [(i, rng.normal(0, 1, 8).astype(float).tolist()) for i in range(300)]
