@@ -3,8 +3,9 @@
 E-mail addresses, IP addresses, payment cards and phone numbers are found by pattern.  Each
 distinct value found is a protected entity.  How much a word reveals of an entity is
 estimated from the whole corpus: the pointwise mutual information of word and entity over
-documents, as a share of the entity's own information.  Words above a threshold are
-generalised wherever they stand, also in documents without the value.
+documents, as a share of the entity's own information.  Copies and near copies count as one
+document.  Words above a threshold are generalised wherever they stand, also in documents
+without the value.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm.text import word_hashes
+from starload.llm.near_dedup import shingles, sketch
+from starload.llm.text import mix, word_hashes
 from starload.sources.files import materialize, read_table
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -30,6 +32,7 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _WORD = re.compile(r"[^\x09-\x0D\x20-/:-@\[-`{-~]+")  # blanks and ASCII punctuation part words
 _PARTING = bytes(32 if b < 128 and not _WORD.match(chr(b)) else b for b in range(256))
 _FILTER_BITS = 1 << 22
+_BANDS, _ROWS = 16, 2  # texts that share half of their shingles share a band with a chance of 99 %
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -88,11 +91,21 @@ def _entities(text: str, spans: list[tuple[int, int, int]]) -> np.ndarray:
     return np.unique(word_hashes(" ".join(values).encode("utf-8", "replace"))).view(np.int64)
 
 
+def _bands(text: str) -> np.ndarray:
+    items = shingles(text)
+    if not len(items):
+        return items.view(np.int64)
+    grid, band = sketch(items, _BANDS * _ROWS).reshape(_BANDS, _ROWS), np.arange(_BANDS, dtype=np.uint64)
+    for k in range(_ROWS):
+        band = mix(band * np.uint64(0x9E3779B97F4A7C15) + grid[:, k])
+    return band.view(np.int64)
+
+
 _SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
 def _scan(docs: DataFrame) -> DataFrame:
-    """Base spans of each row; its distinct entities, and its other words if it has any entity."""
+    """Base spans and sketch bands of each row; its distinct entities, and its other words if it has any entity."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -102,12 +115,13 @@ def _scan(docs: DataFrame) -> DataFrame:
                 "doc_id": batch["doc_id"].astype("Int64"),
                 "text_key": batch["text_key"],
                 "base": [[{"start": a, "kind": k, "end": b} for a, k, b in s] for s in spans],
+                "bands": [_bands(t) for t in texts],
                 "entities": [_entities(t, s) if s else [] for t, s in zip(texts, spans, strict=True)],
                 "words": [np.unique(_terms(_without(t, s))) if s else [] for t, s in zip(texts, spans, strict=True)],
             })
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInPandas(
-        run, f"doc_id long, text_key long, base {_SPAN}, entities array<long>, words array<long>"
+        run, f"doc_id long, text_key long, base {_SPAN}, bands array<long>, entities array<long>, words array<long>"
     )
 
 
@@ -136,26 +150,58 @@ def _document_frequency(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return counted.join(terms, "term", "left_semi")
 
 
+def _independent(texts: DataFrame, *by: str) -> DataFrame:
+    """text_key of the texts that share no band with one of smaller key, within each group of ``by``."""
+    first = texts.select(*by, "text_key", F.explode("bands").alias("band")).groupBy(*by, "band").agg(F.min("text_key").alias("text_key"))
+    return first.groupBy(*by, "text_key").agg(F.count(F.lit(1)).alias("bands")).where(F.col("bands") == _BANDS).drop("bands")
+
+
+def _independent_frequency(docs: DataFrame, terms: DataFrame, independent: DataFrame) -> DataFrame:
+    """term and the number of independent texts that hold it, for the given terms."""
+    wanted = _filter_of(terms)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [np.unique(_terms(_without(t, personal_spans(t)))) if t else np.zeros(0, np.int64) for t in batch["text"]]
+            found = [each[wanted[each % _FILTER_BITS]] for each in found]
+            keys = np.repeat(batch["text_key"].to_numpy(), [len(each) for each in found])
+            yield pd.DataFrame({"text_key": keys, "term": np.concatenate([np.zeros(0, np.int64), *found])})
+
+    held = docs.select(F.xxhash64("text").alias("text_key"), "text").mapInPandas(run, "text_key long, term long")
+    return held.join(terms, "term", "left_semi").distinct().join(independent, "text_key").groupBy("term").agg(F.count(F.lit(1)).alias("independent_docs"))
+
+
 def revealing_terms(docs: DataFrame, found: DataFrame, threshold: float = 0.8, support: int = 3) -> DataFrame:
     """The terms that disclose at least ``threshold`` of some entity's information.
 
-    Disclosure is PMI(term; entity) / IC(entity), from document counts.  A pair counts with
-    ``support`` documents of different texts or more.
+    Disclosure is PMI(term; entity) / IC(entity), from counts of independent documents: of
+    texts that are largely equal, one counts.  A pair counts with ``support`` of them or more.
     """
-    holding = found.where(F.size("entities") > 0).dropDuplicates(["text_key"]).select("words", F.explode("entities").alias("entity"))
-    entities = holding.groupBy("entity").agg(F.count(F.lit(1)).alias("entity_docs")).where(F.col("entity_docs") >= support)
+    holding = found.where(F.size("entities") > 0).select("text_key", "bands", F.explode("entities").alias("entity"))
+    shared = holding.groupBy("entity").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= support)
+    evidence = materialize(_independent(holding.join(shared, "entity", "left_semi"), "entity"), "entity-texts")
+    entities = evidence.groupBy("entity").agg(F.count(F.lit(1)).alias("entity_docs")).where(F.col("entity_docs") >= support)
+    words = found.where(F.size("entities") > 0).select("text_key", "words").dropDuplicates(["text_key"])
     pairs = (
-        holding.join(entities, "entity").select("entity", "entity_docs", F.explode("words").alias("term"))
+        evidence.join(entities, "entity").join(words, "text_key").select("entity", "entity_docs", F.explode("words").alias("term"))
         .groupBy("entity", "entity_docs", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= support)
     )
     pairs = materialize(pairs, "term-pairs")
     if pairs.isEmpty():
         return pairs.select("term")
-    total = F.lit(float(found.count()))
-    known = pairs.join(_document_frequency(docs, pairs.select("term").distinct()), "term")
-    information = F.log(total / F.col("entity_docs"))
-    mutual = F.log(F.col("both") * total / (F.col("term_docs") * F.col("entity_docs")))
-    return known.where((information > 0) & (mutual >= threshold * information - 1e-9)).select("term").distinct()
+    independent = materialize(_independent(found), "independent-texts")
+    total = independent.count()
+    copies = found.where(F.size("bands") > 0).count() - total
+    # The disclosure reaches the threshold if the term is in this many documents at most.
+    most = F.col("both") * F.pow(F.lit(float(total)) / F.col("entity_docs"), F.lit(1 - threshold)) * (1 + 1e-9)
+    known = pairs.where(F.col("entity_docs") < total).groupBy("term").agg(F.max(most).alias("most"))
+    # Counts with copies decide most terms; the others are counted again without them.
+    known = materialize(known.join(_document_frequency(docs, known.select("term")), "term").where(F.col("term_docs") - copies <= F.col("most")), "rare-terms")
+    clear, unclear = known.where("term_docs <= most").select("term"), known.where("term_docs > most")
+    if unclear.isEmpty():
+        return clear
+    counted = unclear.join(_independent_frequency(docs, unclear.select("term"), independent), "term", "left")
+    return clear.union(counted.where(F.coalesce("independent_docs", F.lit(0)) <= F.col("most")).select("term"))
 
 
 def _occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:

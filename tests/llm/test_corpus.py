@@ -138,6 +138,22 @@ def test_revealing_words_are_replaced_wherever_they_stand(spark):
     assert got[10] == "plain words number 0"
 
 
+def test_copies_neither_hide_nor_make_revealing_words(spark):
+    # Made-up sentences around invented names and addresses.
+    text = lambda i, name, address: " ".join([*(f"a{i}x{k}" for k in range(20)), name, address, *(f"b{i}x{k}" for k in range(20))])
+    rows = [(i, text(i, "zanzibar", "x@y.example.com")) for i in range(4)]
+    rows += [(100 + i, rows[3][1]) for i in range(60)]  # copies with the value
+    rows += [(200 + i, "only zanzibar is named in this note") for i in range(60)]  # and without it
+    near = text(9, "timbuktu", "z@y.example.com")
+    rows += [(300 + i, near.replace(f"a9x{i} ", f"other{i} ")) for i in range(20)]
+    rows += [(1000 + i, f"plain{i} words{i} number {i}") for i in range(3000)]
+    found = privacy.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = dict(rows)
+    terms = {r["doc_id"]: [texts[r["doc_id"]][s["start"] : s["end"]] for s in r["spans"] if s["kind"] == 4] for r in found.collect()}
+    assert terms[0] == terms[3] == terms[130] == terms[230] == ["zanzibar"]
+    assert terms[300] == terms[319] == []
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     rows = [(i, rng.normal(0, 1, 8).astype(float).tolist()) for i in range(300)]
