@@ -9,12 +9,12 @@ scores are the softmax of its windows' mean logits.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm.sampling import held_out, learnable, sampled
@@ -167,10 +167,24 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFram
     )
 
 
+def _has_letter() -> Callable[[str], Column]:
+    @F.pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([bool(t and _LETTER.search(t)) for t in texts], index=texts.index, dtype=bool)
+
+    return found
+
+
 def keep_identified(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
-    """The documents whose language could be determined, columns unchanged; texts without a letter go."""
+    """The documents whose language could be determined, columns unchanged; texts without a letter go.
+
+    Where no row has a language to learn from, every text with a letter stays.
+    """
     names = [c for c in docs.columns]
-    found = identify_languages(docs.select(F.struct(*names).alias("row"), "text"), train_language_model(labelled or docs))
+    network = train_language_model(labelled or docs)
+    if network is None:
+        return docs.where(_has_letter()("text"))
+    found = identify_languages(docs.select(F.struct(*names).alias("row"), "text"), network)
     return found.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
 
 

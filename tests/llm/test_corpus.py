@@ -197,6 +197,12 @@ def test_models_learn_what_they_did_not_see(spark):
     assert 0 <= scores[900] <= 1
 
 
+def test_texts_stay_where_no_language_is_known(spark):
+    rows = [(1, "some words", None), (2, "123 !", None), (3, None, None), (4, "слово", None), (None, "word", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert _rows(langid.keep_identified(docs)) == sorted([rows[0], rows[3], rows[4]], key=repr)
+
+
 @pytest.mark.parametrize("operator", [
     exact_dedup.exact_duplicates, near_dedup.near_duplicates, repeats.remove_repeats, privacy.find_personal_data,
     lambda d: packing.pack_documents(d, packing.default_tokenizer()), langid.keep_identified,
