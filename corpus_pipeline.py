@@ -18,7 +18,7 @@ from starload.sources.files import materialize, read_table
 
 
 def language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language; those without a letter go."""
+    """Documents in a language, null ones filled in; those without a letter go."""
     return keep_identified(docs)
 
 

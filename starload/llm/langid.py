@@ -176,8 +176,9 @@ def _has_letter() -> Callable[[str], Column]:
 
 
 def keep_identified(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
-    """The documents whose language could be determined, columns unchanged; texts without a letter go.
+    """The documents whose language could be determined; texts without a letter go.
 
+    A null ``lang`` is filled with the language found; all else stays unchanged.
     Where no row has a language to learn from, every text with a letter stays.
     """
     names = [c for c in docs.columns]
@@ -185,7 +186,8 @@ def keep_identified(docs: DataFrame, labelled: DataFrame | None = None) -> DataF
     if network is None:
         return docs.where(_has_letter()("text"))
     found = identify_languages(docs.select(F.struct(*names).alias("row"), "text"), network)
-    return found.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
+    filled = {"lang": F.coalesce("row.lang", "lang_pred")}
+    return found.where(F.col("lang_pred") != UNDETERMINED).select(*[filled.get(c, F.col("row")[c]).alias(c) for c in names])
 
 
 def language_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -191,6 +191,9 @@ def test_models_learn_what_they_did_not_see(spark):
     found = {r["doc_id"]: r for r in langid.identify_languages(docs, network).collect()}
     assert np.mean([found[i]["lang_pred"] == lang for i, _, lang, _ in rows]) > 0.97
     assert found[900]["lang_pred"] == found[901]["lang_pred"] == "und"
+    unnamed = docs.withColumn("lang", F.expr("if(doc_id < 20, null, lang)"))
+    kept = {r["doc_id"]: r["lang"] for r in langid.keep_identified(unnamed).collect()}
+    assert kept == {i: lang for i, _, lang, _ in rows}
     machine = quality.train_quality_model(docs, docs.select("doc_id", "quality"))
     scores = {r["doc_id"]: r["score"] for r in quality.score_quality(docs, machine).collect()}
     assert np.mean([(scores[i] >= 0.5) == bool(good) for i, _, _, good in rows]) > 0.97
