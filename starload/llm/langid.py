@@ -24,7 +24,7 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 UNDETERMINED = "und"
-MOST_LANGUAGES = 200
+MOST_ROWS = 160_000
 _LETTER = re.compile(r"[^\W\d_]")
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32  # A-Z
@@ -125,17 +125,18 @@ def fit_network(windows: np.ndarray, languages: np.ndarray, epochs: int = 10, se
 
 
 def train_language_model(docs: DataFrame, rows_per_language: int = 800, windows_per_row: int = 3) -> ByteNetwork | None:
-    """Learn from text and non-null lang of about ``rows_per_language`` rows each of the most
-    frequent languages (MOST_LANGUAGES at most), never from held-out rows; None without labels.
+    """Learn from text and non-null lang of about ``rows_per_language`` rows of every language,
+    fewer where that makes more than MOST_ROWS, never from held-out rows; None without labels.
 
     Up to ``windows_per_row`` windows spread over a text are learned from, so what reaches the
     driver is bounded by these parameters.
     """
     labelled = docs.where(learnable() & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    counts = labelled.groupBy("lang").count().collect()
     if not counts:
         return None
-    shares = F.create_map(*[F.lit(v) for r in counts for v in (r["lang"], min(1.0, rows_per_language / r["count"]))])
+    most = min(rows_per_language, MOST_ROWS / len(counts))
+    shares = docs.sparkSession.createDataFrame([(r["lang"], min(1.0, most / r["count"])) for r in counts], "lang string, share double")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -146,7 +147,7 @@ def train_language_model(docs: DataFrame, rows_per_language: int = 800, windows_
                     rows += [(lang, own[i].tobytes()) for i in sorted({*np.linspace(0, len(own) - 1, windows_per_row, dtype=int)})]
             yield pd.DataFrame(rows, columns=["lang", "bytes"])
 
-    chosen = labelled.where(sampled(F.coalesce(shares[F.col("lang")], F.lit(0.0))))
+    chosen = labelled.join(F.broadcast(shares), "lang").where(sampled(F.col("share"))).select("text", "lang")
     taken = chosen.mapInPandas(cut, "lang string, bytes binary").toPandas().sort_values(["lang", "bytes"])
     if taken.empty:
         return None
@@ -162,7 +163,8 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFram
         names, scores = network.predict(list(texts)) if network else ([UNDETERMINED] * len(texts), 0.0)
         return pd.DataFrame({"lang_pred": names, "score": scores}, index=texts.index)
 
-    return docs.withColumn("__language", predict("text")).select(
+    once = predict.asNondeterministic()  # else a filter on the result computes it a second time
+    return docs.withColumn("__language", once("text")).select(
         *[docs[c] for c in docs.columns if c not in ("lang_pred", "score")], "__language.lang_pred", "__language.score"
     )
 

@@ -200,6 +200,12 @@ def test_models_learn_what_they_did_not_see(spark):
     assert 0 <= scores[900] <= 1
 
 
+def test_every_language_is_learned(spark):
+    rows = [(12 * i + k, f"word{i}", f"language{i}") for i in range(210) for k in range(12)]
+    network = langid.train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert len(network.languages) == 210
+
+
 def test_texts_stay_where_no_language_is_known(spark):
     rows = [(1, "some words", None), (2, "123 !", None), (3, None, None), (4, "слово", None), (None, "word", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
