@@ -111,7 +111,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def archive_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive the whole ``pages`` table and read every record back."""
+    """Archive the whole ``pages`` table and read every record back; ``record_sha256`` is that of the rebuilt record."""
     path = scratch_dir(spark, "archive")
     write_archive(read_table(spark, folder, "pages"), path)
-    return read_archive(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return read_archive(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", F.sha2("record", 256).alias("record_sha256")
+    )

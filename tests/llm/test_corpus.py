@@ -179,6 +179,15 @@ def test_archive_gives_the_records_back(spark, tmp_path):
     assert int(re.search(rb"\nContent-Length: (\d+)", head)[1]) == len(body) - 4 and body.endswith("é\r\n\r\n".encode())
 
 
+def test_archive_job_rebuilds_every_record(spark, tmp_path):
+    rows = [(1, "http://a.example/", "<p>x</p>"), (2, "http://b.example/", "<p>x</p>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    warc.write_archive(pages, str(tmp_path / "archive"))
+    want = {r["page_id"]: hashlib.sha256(r["record"]).hexdigest() for r in warc.read_archive(spark, str(tmp_path / "archive")).collect()}
+    assert {r["page_id"]: r["record_sha256"] for r in warc.archive_job(spark, str(tmp_path)).collect()} == want
+
+
 def test_models_learn_what_they_did_not_see(spark):
     # Made-up words: two alphabets as languages, shouting as low quality.
     rng, rows = np.random.default_rng(3), []
