@@ -32,7 +32,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _hash_slice(data: np.ndarray) -> np.ndarray:
+def _hash_slice(data: np.ndarray, fold: bool) -> np.ndarray:
     n = len(data)
     if n > _SLICE:  # one word longer than a slice
         forward, inverse = powers(_BASE, n), powers(pow(_BASE, -1, 2**64), n)
@@ -41,12 +41,12 @@ def _hash_slice(data: np.ndarray) -> np.ndarray:
     edges = np.diff(np.concatenate(([1], _SPACE[data].view(np.int8), [1])))
     starts, ends = np.flatnonzero(edges < 0), np.flatnonzero(edges > 0)
     sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * forward, out=sums[1:])
+    np.cumsum(((_LOWER[data] if fold else data).astype(np.uint64) + np.uint64(1)) * forward, out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
-def word_hashes(data: bytes) -> np.ndarray:
-    """One 64-bit hash per word of ``data``, in order, equal for words that differ only in A-Z case."""
+def word_hashes(data: bytes, fold: bool = True) -> np.ndarray:
+    """One 64-bit hash per word of ``data``, in order; with ``fold``, equal for words that differ only in A-Z case."""
     array, out, at = np.frombuffer(data, dtype=np.uint8), [], 0
     while at < len(array):
         end = min(at + _SLICE, len(array))
@@ -57,6 +57,22 @@ def word_hashes(data: bytes) -> np.ndarray:
             else:
                 while end < len(array) and not _SPACE[array[end]]:
                     end += 1
-        out.append(_hash_slice(array[at:end]))
+        out.append(_hash_slice(array[at:end], fold))
         at = end
     return np.concatenate(out) if out else np.zeros(0, dtype=np.uint64)
+
+
+def run_hashes(words: np.ndarray, length: int, base: int = _BASE) -> np.ndarray:
+    """Rabin-Karp hashes (modulo 2**64) of all runs of ``length`` words, given the words' hashes."""
+    count = len(words) - length + 1
+    if count < 1:
+        return np.zeros(0, dtype=np.uint64)
+    total, taken, part, width = np.zeros(count, dtype=np.uint64), 0, words, 1
+    while width <= length:  # ``part`` holds the hashes of runs of 1, 2, 4, ... words
+        power = np.uint64(pow(base, width, 2**64))
+        if length & width:
+            total = total * power + part[taken : taken + count]
+            taken += width
+        part = part[:-width] * power + part[width:]
+        width *= 2
+    return total
