@@ -24,8 +24,9 @@ from starload.llm.text import mix, run_hashes, word_hashes
 from starload.sources.files import read_table
 
 WORDS = 50
-_COMBINED = 1 << 21  # windows that a task combines at once
+_COMBINED = 1 << 20  # windows that a task combines at once
 _RANGE_BYTES = 24 << 20  # text behind the windows of one range
+_FEWEST_RANGES = 64
 _NO_ID = 2**63 - 1
 _SECOND_BASE = 0xD6E8FEB86659FD93
 
@@ -121,7 +122,7 @@ def windows_to_remove(texts: DataFrame, length: int = WORDS) -> DataFrame:
             yield _beaten(*(np.concatenate(x) for x in zip(*held, strict=True)))
 
     size = texts.agg(F.sum(F.octet_length("data"))).first()[0] or 0
-    ranges = max(2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // _RANGE_BYTES)
+    ranges = max(_FEWEST_RANGES, size // _RANGE_BYTES)
     sent = _windows(texts, ranges, length).repartition("range").sortWithinPartitions("range")
     return sent.mapInArrow(run, "doc long, gone array<long>")
 
