@@ -49,18 +49,30 @@ def distinct_members(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*columns).distinct()
 
 
+# Beside each attribute, dimensions keep the order value (the sale date) of the rows it came from.
+AS_OF = "as_of"
+
+
 def latest_members(rows: DataFrame, dim: Dimension, order_by: str) -> DataFrame:
+    """One member per natural key with its latest attribute; see :func:`dated_members`."""
+    return dated_members(rows, dim, order_by).drop(AS_OF)
+
+
+def dated_members(rows: DataFrame, dim: Dimension, order_by: str) -> DataFrame:
     """One member per natural key (null forms one member).
 
     The attribute is the greatest non-null value among the member's rows
-    with the greatest ``order_by`` value, null if all are null there.  It is
-    one ``max`` over a struct (order value first; a null attribute sorts
-    below any value), so a hot key is combined map-side before the shuffle.
+    with the greatest ``order_by`` value, null if all are null there; that
+    value is kept as ``as_of``.  It is one ``max`` over a struct (order value
+    first; a null attribute sorts below any value), so a hot key is combined
+    map-side before the shuffle.
     """
     if dim.attribute is None:
         return rows.select(dim.natural_key).distinct()
-    latest = F.max(F.struct(F.col(order_by).alias("o"), F.col(dim.attribute).alias("a")))
-    return rows.groupBy(dim.natural_key).agg(latest.getField("a").alias(dim.attribute))
+    latest = F.max(F.struct(F.col(order_by).cast("string").alias(AS_OF), F.col(dim.attribute).alias("value")))
+    return rows.groupBy(dim.natural_key).agg(latest.alias("_latest")).select(
+        dim.natural_key, F.col("_latest.value").alias(dim.attribute), F.col(f"_latest.{AS_OF}").alias(AS_OF)
+    )
 
 
 def dim_key_lookup(members: DataFrame, dim: DataFrame, spec: Dimension) -> DataFrame:
@@ -198,9 +210,11 @@ def scd1_update(
 
     Every existing row is kept.  An existing row whose natural key matches a
     batch member takes the member's attribute, even a null; when a natural
-    key sits on several existing rows, each of them does.  Members with no
-    existing row are added with keys from ``next_key`` (by default the
-    largest existing key plus 1), in natural-key order.  Keys never change.
+    key sits on several existing rows, each of them does.  Only where ``dim``
+    says that its attribute comes from later rows (``as_of``) does the
+    attribute stay, so late rows never bring back an older name.  Members
+    with no existing row are added with keys from ``next_key`` (by default
+    the largest existing key plus 1), in natural-key order.  Keys never change.
 
     One full outer join of the dimension with the batch members (null keys
     match null keys) yields both the updated existing rows and the new
@@ -210,8 +224,10 @@ def scd1_update(
     the stored rows counts the new members (and finds the largest key when
     ``next_key`` is unknown).
     """
-    dim = dim.select(*spec.columns)
-    members = latest_members(rows, spec, order_by).withColumn("_member", F.lit(True))
+    dated = [AS_OF] if spec.attribute else []
+    known = F.col(AS_OF) if AS_OF in dim.columns else F.lit(None).cast("string")
+    dim = dim.select(*spec.columns, *[known.alias(c) for c in dated])
+    members = dated_members(rows, spec, order_by).withColumn("_member", F.lit(True))
     d, m = dim.alias("d"), members.alias("m")
     cond = F.col(f"d.{spec.natural_key}").eqNullSafe(F.col(f"m.{spec.natural_key}"))
     existing = F.col(f"d.{spec.surrogate_key}").isNotNull()
@@ -221,11 +237,10 @@ def scd1_update(
         )
     ]
     if spec.attribute:
-        cols.append(
-            F.when(F.col("m._member").isNotNull(), F.col(f"m.{spec.attribute}"))
-            .otherwise(F.col(f"d.{spec.attribute}"))
-            .alias(spec.attribute)
-        )
+        held, brought = (F.struct(F.col(f"{side}.{AS_OF}"), F.col(f"{side}.{spec.attribute}")) for side in "dm")
+        undated = F.col(f"d.{AS_OF}").isNull() | F.col(f"m.{AS_OF}").isNull()
+        wins = F.col("m._member").isNotNull() & (undated | (brought > held))
+        cols += [F.when(wins, F.col(f"m.{c}")).otherwise(F.col(f"d.{c}")).alias(c) for c in (spec.attribute, AS_OF)]
     cols.append(F.col(f"d.{spec.surrogate_key}").alias(spec.surrogate_key))
     merged = materialize(d.join(m, cond, "full").select(*cols), f"merge-{spec.table}")
     is_new = F.col(spec.surrogate_key).isNull()
@@ -241,10 +256,10 @@ def scd1_update(
         single_task_limit=single_task_limit,
         total=int(new_count),
     )
-    table = merged.where(~is_new).unionByName(keyed.rows.select(*spec.columns))
+    table = merged.where(~is_new).unionByName(keyed.rows.select(*spec.columns, *dated))
     return Scd1Result(table, keyed.next_key)
 
 
 def scd1(rows: DataFrame, dim: DataFrame, spec: Dimension, order_by: str = "date_id") -> DataFrame:
     """Type-1 update of ``dim`` from a batch of ``rows``; returns the whole new dimension."""
-    return scd1_update(rows, dim, spec, order_by).table
+    return scd1_update(rows, dim, spec, order_by).table.select(*spec.columns)

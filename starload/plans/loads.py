@@ -8,6 +8,7 @@ table behind.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,7 +91,9 @@ def update_dimension(
     The next free key is carried in the manifest, so only a dimension the
     lake did not build itself is scanned for its largest key.
     """
-    current = lake.table_or_empty(spec.table, spec.schema, state)
+    current = lake.table(spec.table, state)
+    if current is None:
+        current = lake.spark.createDataFrame([], spec.schema)
     known = state.entries.get(f"next_key/{spec.table}")
     result = scd1_update(silver, current, spec, CURSOR, next_key=int(known) if known else None)
     return DimensionUpdate(spec.table, lake.write_snapshot(spec.table, run, result.table), result.next_key)
@@ -134,15 +137,20 @@ def fact_partition() -> F.Column:
     return F.floor(F.col("dim_date_key") / F.lit(FACT_PARTITION_WIDTH)).cast("long")
 
 
-def merge_fact(lake: Lake, run: int, rows: DataFrame, state: LakeState) -> dict[str, str | None]:
-    """Insert resolved rows into the fact, merging on the four keys; returns manifest entries.
+def merge_fact(
+    lake: Lake, run: int, rows: DataFrame, state: LakeState, merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+) -> dict[str, str | None]:
+    """Bring resolved rows into the fact; returns manifest entries.
 
-    The first load creates the fact.  Later loads upsert: a matched row
-    takes the new measures, and two source rows matching one fact row is an
-    error.  Because the date key is one of the merge keys, a row can only
-    match rows of its own date-key range, so only the partitions the batch
-    touches are read, merged and rewritten (to new folders, never over the
-    fact being read); every other partition stays where it is.
+    The first load creates the fact.  Later loads upsert on the four keys: a
+    matched row takes the new measures, and two source rows matching one fact
+    row is an error.  ``merge`` (of stored and new rows) can be another way,
+    such as :func:`add_measures` or ``DataFrame.union``; it also makes the first load.
+
+    Because the date key is one of the merge keys, a row can only match rows
+    of its own date-key range, so only the partitions the batch touches are
+    read, merged and rewritten (to new folders, never over the fact being
+    read); every other partition stays where it is.
     """
     rows = rows.select(*FACT_COLUMNS)
     touched = [
@@ -154,7 +162,9 @@ def merge_fact(lake: Lake, run: int, rows: DataFrame, state: LakeState) -> dict[
     merged = rows
     if target_paths:
         target = lake.spark.read.parquet(*target_paths).select(*FACT_COLUMNS)
-        merged = upsert(target, rows, FACT_KEYS)
+        merged = merge(target, rows) if merge else upsert(target, rows, FACT_KEYS)
+    elif merge:
+        merged = merge(rows.limit(0), rows)
     return lake.write_partitions(
         FACT_TABLE,
         run,
@@ -165,6 +175,13 @@ def merge_fact(lake: Lake, run: int, rows: DataFrame, state: LakeState) -> dict[
     )
 
 
+def add_measures(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """One fact row per combination of keys (null equals null), its measures summed over both sides."""
+    both = stored.select("revenue", "units_sold", *FACT_KEYS).unionByName(new.select("revenue", "units_sold", *FACT_KEYS))
+    summed = both.groupBy(*FACT_KEYS).agg(F.sum("revenue").alias("revenue"), F.sum("units_sold").alias("units_sold"))
+    return with_measures(summed).select(*FACT_COLUMNS)
+
+
 def publish_fact(lake: Lake, rows: DataFrame) -> LakeState:
     """Create or merge the fact from already resolved rows in a run of its own."""
     state = lake.state()
@@ -238,7 +255,7 @@ def initial_dimension_job(spark: SparkSession, data_dir: str, table: str) -> Dat
     """First load of one dimension from every source row with a non-null cursor."""
     lake = Lake(spark, scratch_dir(spark, f"initial-{table}"), GOLD_SCHEMA)
     state = publish_dimensions(lake, first_load_rows(spark, data_dir), [table])
-    return lake.table(table, state)
+    return lake.table(table, state).select(*DIMENSIONS_BY_NAME[table].columns)
 
 
 def incremental_dimension_job(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -249,7 +266,7 @@ def incremental_dimension_job(spark: SparkSession, data_dir: str, table: str) ->
     if bronze is not None:
         silver = refine_to_silver(lake, bronze)
         state = publish_dimensions(lake, silver, [table])
-    return lake.table(table, state)
+    return lake.table(table, state).select(*DIMENSIONS_BY_NAME[table].columns)
 
 
 def initial_dim_branch_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from starload.functions.columns import date_of_date_id
 from starload.operators.incremental import is_new, watermark_advance
 from starload.plans.landing import LANDING_TEXT_COLUMNS, convert_landing, quarantined
-from starload.plans.loads import dimension_entries, merge_fact, stage_fact_rows, update_dimensions
+from starload.plans.loads import add_measures, dimension_entries, merge_fact, stage_fact_rows, update_dimensions
 from starload.plans.sales import (
     CURSOR,
     DIMENSIONS,
@@ -31,7 +31,7 @@ from starload.plans.sales import (
     SOURCE_COLUMNS,
     build_silver,
 )
-from starload.sources.files import parquet_scan, parse_csv_lines, scan_lines
+from starload.sources.files import parquet_overwrite, parquet_scan, parse_csv_lines, scan_lines
 from starload.sources.store import WATERMARK, Lake
 from starload.streaming.sinks import PartSink, UpsertSink, already_committed, commit_batch
 
@@ -233,48 +233,29 @@ def landing_to_source(stream: DataFrame, lake: Lake, checkpoint: str) -> PartSin
     return sink
 
 
-def totals_of_changed_keys(landed: DataFrame, batch: DataFrame) -> DataFrame:
-    """Measures summed over all ``landed`` rows for each (dealer, model, branch, date) of ``batch``.
-
-    Rows with a missing natural key never match a fact row: those of the batch pass as they are.
-    """
-    keys = [d.natural_key for d in DIMENSIONS]
-    complete = F.forall(F.array(*keys), lambda k: k.isNotNull())
-    units, revenue = F.sum("units_sold"), F.sum("revenue")
-    summed = (
-        landed.where(complete).join(batch.where(complete).select(*keys).distinct(), keys, "left_semi")
-        .groupBy(*keys).agg(revenue.alias("revenue"), units.alias("units_sold"))
-    )
-    return summed.unionByName(batch.where(~complete).select(*keys, "revenue", "units_sold"))
-
-
 def star_upsert(stream: DataFrame, lake: Lake, checkpoint: str) -> None:
     """Run the dimension and fact upserts on every micro-batch of the source stream.
 
-    Each batch becomes silver rows.  The members and key combinations that it holds are worked out
-    again from all silver rows landed so far, then the four type-1 dimensions and the fact are
-    merged and committed with the batch id.  No sale is lost, and neither the order of arrival nor
-    the size of the batches changes the star.
+    A batch becomes silver rows in a folder of its own.  Its measures are added to the fact rows of
+    their keys, and a member takes the batch's name only if no later sale has named it.  So a batch
+    reads none of the earlier ones, no sale is lost, and neither the order of arrival nor the size
+    of the batches changes the star.  Tables and batch id are committed together: a repeated batch
+    adds nothing.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         state = lake.state()
         if already_committed(state, "star", batch_id):
             return
-        root = f"{lake.root}/silver"
-        build_silver(batch.where(F.col(CURSOR).isNotNull())).write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
-        silver = parquet_scan(lake.spark, f"{root}/batch={batch_id}")
-        landed = lake.spark.read.parquet(root).where(F.col("batch") <= batch_id).drop("batch")
-        run = state.run + 1
-        updates = {}
-        for spec in DIMENSIONS:
-            here = silver.select(F.col(spec.natural_key).alias("_id")).distinct()
-            rows = landed.join(here, F.col(spec.natural_key).eqNullSafe(F.col("_id")), "left_semi")
-            updates.update(update_dimensions(lake, run, [spec], rows, state))
-        dim_paths = {t: u.path for t, u in updates.items()}
-        rows = stage_fact_rows(lake, run, totals_of_changed_keys(landed, silver), dim_paths)
+        path = f"{lake.root}/silver/batch={batch_id}"
+        parquet_overwrite(build_silver(batch.where(F.col(CURSOR).isNotNull())), path)
+        silver, run = parquet_scan(lake.spark, path), state.run + 1
+        updates = update_dimensions(lake, run, DIMENSIONS, silver, state)
+        ids = [d.natural_key for d in DIMENSIONS]
+        totals = silver.groupBy(*ids).agg(F.sum("revenue").alias("revenue"), F.sum("units_sold").alias("units_sold"))
+        rows = stage_fact_rows(lake, run, totals, {t: u.path for t, u in updates.items()})
         entries = dimension_entries(updates)
-        entries.update(merge_fact(lake, run, rows, state))
+        entries.update(merge_fact(lake, run, rows, state, add_measures))
         commit_batch(lake, state, "star", batch_id, entries)
 
     run_to_end(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle))

@@ -62,14 +62,14 @@ def test_two_runs_match_the_worked_example(spark, tmp_path):
     ]
     state = run_incremental(lake, source)
     assert state.watermark == "DT003"
-    assert _rows(lake.table("dim_branch"), ["dim_branch_key"]) == [("B1", "North", 1), ("B2", "South", 2)]
-    assert _rows(lake.table("dim_dealer"), ["dim_dealer_key"]) == [("D1", "Ames, Inc", 1), ("D2", None, 2)]
-    assert _rows(lake.table("dim_model"), ["dim_model_key"]) == [
+    assert _rows(lake.table("dim_branch").drop("as_of"), ["dim_branch_key"]) == [("B1", "North", 1), ("B2", "South", 2)]
+    assert _rows(lake.table("dim_dealer").drop("as_of"), ["dim_dealer_key"]) == [("D1", "Ames, Inc", 1), ("D2", None, 2)]
+    assert _rows(lake.table("dim_model").drop("as_of"), ["dim_model_key"]) == [
         ("Ash-M1", "Ash", 1),
         ("Ash-M3", "Ash", 2),
         ("Birch-M2", "Birch", 3),
     ]
-    assert _rows(lake.table("dim_date"), ["dim_date_key"]) == [("DT001", 1), ("DT002", 2), ("DT003", 3)]
+    assert _rows(lake.table("dim_date").drop("as_of"), ["dim_date_key"]) == [("DT001", 1), ("DT002", 2), ("DT003", 3)]
     assert _rows(lake.table("fact_sales").select(*FACT_COLUMNS), ["dim_date_key"]) == [
         (300, 3, 100.0, 1, 1, 1, 1),
         (500, 2, 250.0, 1, 3, 2, 2),
@@ -80,18 +80,18 @@ def test_two_runs_match_the_worked_example(spark, tmp_path):
     assert source.count() == 6
     state = run_incremental(lake, source)
     assert state.watermark == "DT005"
-    assert _rows(lake.table("dim_branch"), ["dim_branch_key"]) == [
+    assert _rows(lake.table("dim_branch").drop("as_of"), ["dim_branch_key"]) == [
         ("B1", "North II", 1),
         ("B2", "South", 2),
         ("B0", "East", 3),
     ]
-    assert _rows(lake.table("dim_dealer"), ["dim_dealer_key"]) == [
+    assert _rows(lake.table("dim_dealer").drop("as_of"), ["dim_dealer_key"]) == [
         ("D1", "Ames, Inc", 1),
         ("D2", "Bell", 2),
         ("D3", "Cole", 3),
     ]
-    assert _rows(lake.table("dim_model"), ["dim_model_key"])[-1] == ("Cedar", "Cedar", 4)
-    assert _rows(lake.table("dim_date"), ["dim_date_key"])[-2:] == [("DT004", 4), ("DT005", 5)]
+    assert _rows(lake.table("dim_model").drop("as_of"), ["dim_model_key"])[-1] == ("Cedar", "Cedar", 4)
+    assert _rows(lake.table("dim_date").drop("as_of"), ["dim_date_key"])[-2:] == [("DT004", 4), ("DT005", 5)]
     assert _rows(lake.table("fact_sales").select(*FACT_COLUMNS), ["dim_date_key"]) == [
         (300, 3, 100.0, 1, 1, 1, 1),
         (500, 2, 250.0, 1, 3, 2, 2),

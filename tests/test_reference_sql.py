@@ -6,7 +6,7 @@ import pytest
 
 import oracle
 from folders import tables
-from starload.plans import landing, loads, quality, reports, runs
+from starload.plans import landing, loads, quality, repairs, reports, runs
 
 CASES = {
     "monthly_branch_revenue": (reports.monthly_branch_revenue_job, reports.MONTHLY_BRANCH_REVENUE_SQL),
@@ -49,6 +49,9 @@ CASES = {
     "ingest_landing_idempotent": (landing.ingest_landing_idempotent_job, landing.INGEST_LANDING_IDEMPOTENT_SQL),
     "landing_bad_values": (landing.landing_bad_values_job, landing.LANDING_BAD_VALUES_SQL),
     "landing_redelivered_files": (landing.landing_redelivered_files_job, landing.LANDING_REDELIVERED_FILES_SQL),
+    "landing_to_star": (landing.landing_to_star_job, landing.LANDING_TO_STAR_SQL),
+    "late_rows_catch_up": (repairs.late_rows_catch_up_job, repairs.LATE_ROWS_CATCH_UP_SQL),
+    "repair_duplicate_members": (repairs.repair_duplicate_members_job, repairs.REPAIR_DUPLICATE_MEMBERS_SQL),
     "jdbc_source_roundtrip": (landing.jdbc_source_roundtrip_job, landing.JDBC_SOURCE_ROUNDTRIP_SQL),
 }
 
