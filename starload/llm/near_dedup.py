@@ -5,18 +5,18 @@ shingle is hashed to a random coordinate and a value, and a coordinate keeps the
 value of the first round that reached it; the later rounds visit one coordinate each, so
 none stays empty.  Two sets agree in a coordinate with the probability of their Jaccard
 similarity.  Sets that agree in a whole band of coordinates form families, and the sets of
-a family are compared exactly.  Families too large for one task are compared block by
-block.  Copies count as one set, and links are never dropped.
+a family are compared exactly, in blocks of fixed size.  In a large family only sets that
+share a band are compared.  Copies count as one set, and links are never dropped.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm.components import connected_components
@@ -28,6 +28,7 @@ ROWS = 8  # coordinates that must agree in a band
 MISSED = 1e-5  # chance that a pair at the threshold shares no band
 _PLACES = 2.0**32
 _BLOCK = 1 << 17  # about 128 average documents
+_FEW_BLOCKS = 8  # families of more blocks are compared band by band
 _MATRIX = 1 << 22
 
 
@@ -146,30 +147,70 @@ def similar_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> Iter
                 yield max(ids[i], ids[j]), min(ids[i], ids[j])
 
 
-def _verified_links(docs: DataFrame, families: DataFrame, percent: int, words: int) -> DataFrame:
-    """Links between representatives of one family; ``families``: node, family, set_key, blocks."""
+def _verified_links(docs: DataFrame, dealt: DataFrame, percent: int, words: int) -> DataFrame:
+    """Links (high, low) between sets that meet in a task; ``dealt``: node, set_key, and the tasks (array<long>) that get its set."""
 
     def resolve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingles(t, words) for t in batch["text"]]
             right = np.array([bool(len(s)) and _set_key(s) == k for s, k in zip(sets, batch["set_key"], strict=True)], dtype=bool)
-            out = batch[["node", "family", "blocks"]].assign(items=[s.tobytes() for s in sets])
+            out = batch[["node", "tasks"]].assign(items=[s.tobytes() for s in sets])
             yield out[right]  # an id can stand for several texts
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in _runs(batches, "pair"):
+        for rows in _runs(batches, "task"):
             rows = rows.drop_duplicates(["node", "items"])
             found = similar_links(rows["node"].to_numpy(), [np.frombuffer(b, dtype=np.uint64) for b in rows["items"]], percent)
             yield pd.DataFrame(list(found), columns=["high", "low"], dtype="int64")
 
-    members = docs.select("doc_id", "text").join(families.hint("merge"), F.col("doc_id") == F.col("node"))
-    sets = members.select("node", "family", "set_key", "blocks", "text").mapInPandas(
-        resolve, "node long, family long, blocks int, items binary"
+    members = docs.select("doc_id", "text").join(dealt.hint("merge"), F.col("doc_id") == F.col("node"))
+    sets = members.select("node", "set_key", "tasks", "text").mapInPandas(resolve, "node long, tasks array<long>, items binary")
+    sent = sets.select("node", "items", F.explode("tasks").alias("task"))
+    return sent.repartition("task").sortWithinPartitions("task").mapInPandas(compare, "high long, low long").distinct()
+
+
+def _own(blocks: str) -> Column:
+    """The block of a node, by its hash."""
+    return F.pmod(F.xxhash64("node"), F.col(blocks))
+
+
+def _each(blocks: str, task: Callable[[Column], Column]) -> Column:
+    return F.transform(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1), task)
+
+
+def _by_node(dealt: DataFrame, sets: DataFrame) -> DataFrame:
+    """One row per node with all of its tasks, from (node, tasks)."""
+    tasks = F.array_distinct(F.flatten(F.collect_list("tasks"))).alias("tasks")
+    return dealt.groupBy("node").agg(tasks).join(sets.select("node", "set_key"), "node")
+
+
+def _links_in_large_families(docs: DataFrame, large: DataFrame, near: DataFrame, buckets: DataFrame, percent: int, words: int) -> DataFrame:
+    """Links among sets that share a band, in tasks of fixed size; ``large``: node, set_key, weight (in blocks).
+
+    Every set first meets the smallest one of each of its bands, which joins most true copies.  Then
+    only bands that still hold several groups are compared: the sets outside the smallest one's group
+    meet all others of the band.
+    """
+    weight = large.select("node", "weight")
+    pairs = near.withColumnRenamed("high", "node").join(weight, "node")
+    heads = pairs.groupBy("low").agg(F.ceil(F.sum("weight")).alias("blocks"))
+    members = pairs.join(heads, "low").select("node", F.array(F.xxhash64("low", _own("blocks"))).alias("tasks"))
+    firsts = heads.select(F.col("low").alias("node"), _each("blocks", lambda b: F.xxhash64("low", b)).alias("tasks"))
+    met = materialize(_verified_links(docs, _by_node(members.unionByName(firsts), large), percent, words), "met-first")
+
+    groups = connected_components(met)
+    banded = buckets.join(weight, "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = (
+        banded.groupBy("band").agg(F.min_by("component", "node").alias("main"), (F.min("component") != F.max("component")).alias("mixed"))
+        .where("mixed").select("band", "main")
     )
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.xxhash64("family", F.least(b, own), F.greatest(b, own)))
-    dealt = sets.select("node", "items", F.explode(pairs).alias("pair"))
-    return dealt.repartition("pair").sortWithinPartitions("pair").mapInPandas(compare, "high long, low long").distinct()
+    rows = materialize(banded.join(mixed, "band").select("band", "node", "weight", (F.col("component") != F.col("main")).alias("outside")), "mixed-bands")
+    sizes = rows.groupBy("band").agg(F.ceil(F.sum("weight")).alias("all"), F.ceil(F.sum(F.when(F.col("outside"), F.col("weight")))).alias("out"))
+    task = lambda out, of_all: F.xxhash64("band", out, of_all)
+    with_out = _each("out", lambda o: task(o, _own("all")))
+    with_all = F.when(F.col("outside"), _each("all", lambda a: task(_own("out"), a))).otherwise(F.array().cast("array<long>"))
+    crossed = rows.join(sizes, "band").select("node", F.concat(with_out, with_all).alias("tasks"))
+    return met.unionByName(_verified_links(docs, _by_node(crossed, large), percent, words))
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = WORDS) -> DataFrame:
@@ -190,14 +231,19 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = WORDS)
     )
     buckets = materialize(banded, "bands")
     heads = buckets.groupBy("band").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last")
-    near = buckets.join(heads, "band").where("node != head").select(F.col("node").alias("high"), F.col("head").alias("low")).distinct()
-    grouped = connected_components(near).withColumnRenamed("component", "family").join(sets, "node")
-    weights = grouped.groupBy("family").agg((F.sum(F.col("n_shingles") + 512) / _BLOCK).alias("weight"))
-    blocks = F.greatest(F.lit(1), F.ceil(F.least("weight", 8 * F.sqrt("weight")))).cast("int")
-    families = materialize(
-        grouped.join(weights.select("family", blocks.alias("blocks")), "family").select("node", "family", "set_key", "blocks"), "families"
+    near = materialize(
+        buckets.join(heads, "band").where("node != head").select(F.col("node").alias("high"), F.col("head").alias("low")).distinct(), "near"
     )
-    components = connected_components(_verified_links(docs, families, percent, words))
+    grouped = connected_components(near).withColumnRenamed("component", "family").join(sets, "node")
+    grouped = grouped.withColumn("weight", (F.col("n_shingles") + 512) / _BLOCK)
+    blocks = grouped.groupBy("family").agg(F.ceil(F.sum("weight")).alias("blocks"))
+    families = materialize(grouped.join(blocks, "family").select("node", "family", "set_key", "weight", "blocks"), "families")
+    pairs = _each("blocks", lambda b: F.xxhash64("family", F.least(b, _own("blocks")), F.greatest(b, _own("blocks"))))
+    links = _verified_links(docs, families.where(F.col("blocks") <= _FEW_BLOCKS).select("node", "set_key", pairs.alias("tasks")), percent, words)
+    large = families.where(F.col("blocks") > _FEW_BLOCKS)
+    if not large.isEmpty():
+        links = links.unionByName(_links_in_large_families(docs, large, near, buckets, percent, words))
+    components = connected_components(links.distinct())
     resolved = sets.join(components, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
     return rows.join(resolved, "set_key", "left").select(
         "doc_id",
