@@ -12,6 +12,7 @@ padding.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -25,16 +26,22 @@ from pyspark.sql import functions as F
 from starload.sources.files import read_table
 
 CAPACITY = 4096
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_BYTES = 96 << 20  # of words and their ids, in each worker
+_ENTRY_BYTES = 200  # that a word takes besides its letters and ids
+_LONGEST_REMEMBERED = 64
+# The steps of a tokenizer file that make a text's ids those of its lower-cased words.
+_WORD_NORMALIZERS = ["NFC", "Replace", "Lowercase"]
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # A word of Latin letters whose lower case is one letter each, then ASCII marks.
 _LATIN_WORD = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([!-/:-@\[-`{-~]*)")
 
 
 class WordTokenizer:
-    """Token ids of whole texts from a ``tokenizers`` file whose tokens never span a blank.
+    """Token ids of whole texts from a ``tokenizers`` file, as little-endian 32-bit numbers.
 
-    A text's ids are those of its words, as little-endian 32-bit numbers.  Words met lately
-    are remembered: when the newer half of the memory is full, the older half is dropped.
+    Where the file lower-cases texts and cuts them into words, a text's ids are those of its
+    words, and short words met lately are remembered: when the newer half of the memory is full,
+    the older half is dropped.  With any other file the library encodes the whole text.
     """
 
     def __init__(self, path: str):
@@ -42,6 +49,11 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        steps = json.loads(self._tokenizer.to_str())
+        normalizers = [n["type"] for n in (steps["normalizer"] or {}).get("normalizers", [])]
+        patterns = [p.get("pattern", {}).get("Regex") for p in (steps["pre_tokenizer"] or {}).get("pretokenizers", [])]
+        self.by_word = normalizers == _WORD_NORMALIZERS and patterns == [_WORD_PATTERN, None]
+        self._held = 0  # bytes in the newer half
         self._newer: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
@@ -50,8 +62,11 @@ class WordTokenizer:
         ids = self._older.get(word)
         if ids is None:
             ids = self._encode(word)
-        if len(self._newer) >= _REMEMBERED_WORDS // 2:
-            self._newer, self._older = {}, self._newer
+        if len(word) > _LONGEST_REMEMBERED:
+            return ids
+        if self._held >= _REMEMBERED_BYTES // 2:
+            self._newer, self._older, self._held = {}, self._newer, 0
+        self._held += 4 * len(word) + len(ids) + _ENTRY_BYTES
         self._newer[word] = ids
         return ids
 
@@ -70,6 +85,8 @@ class WordTokenizer:
         return self._newer.get(marks) or self._ids(marks)
 
     def encode(self, text: str) -> np.ndarray:
+        if not self.by_word:
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
         words, known = text.replace("\n", " ").split(" "), self._newer.get
         parts = [known(w) for w in words]
         if None in parts:
