@@ -24,13 +24,18 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 UNDETERMINED = "und"
-MOST_ROWS = 160_000
+MOST_ROWS = 30_000
 _LETTER = re.compile(r"[^\W\d_]")
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32  # A-Z
 _FOLD[9:14] = 32
 
 
+def has_letter(text: str | None) -> bool:
+    """Signs such as fractions and circled digits are word characters, but no letters."""
+    return any(m[0].isalpha() for m in _LETTER.finditer(text or ""))
+
+
 def windows_of(text: str) -> np.ndarray:
     """The whole text as rows of WINDOW bytes, the last one padded with zeros."""
     data = np.frombuffer(text.encode("utf-8", "replace"), dtype=np.uint8)
@@ -86,7 +91,7 @@ class ByteNetwork:
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and probability per text; ``und`` with 0 where there is no letter."""
         names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        known = [i for i, t in enumerate(texts) if t and _LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if has_letter(t)]
         at = 0
         while at < len(known):  # texts are gathered up to a few thousand windows at a time
             group, size = [], 0
@@ -124,12 +129,11 @@ def fit_network(windows: np.ndarray, languages: np.ndarray, epochs: int = 10, se
     return net
 
 
-def train_language_model(docs: DataFrame, rows_per_language: int = 800, windows_per_row: int = 3) -> ByteNetwork | None:
+def train_language_model(docs: DataFrame, rows_per_language: int = 250) -> ByteNetwork | None:
     """Learn from text and non-null lang of about ``rows_per_language`` rows of every language,
     fewer where that makes more than MOST_ROWS, never from held-out rows; None without labels.
 
-    Up to ``windows_per_row`` windows spread over a text are learned from, so what reaches the
-    driver is bounded by these parameters.
+    The whole texts of these rows are learned from and reach the driver.
     """
     labelled = docs.where(learnable() & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
     counts = labelled.groupBy("lang").count().collect()
@@ -142,9 +146,8 @@ def train_language_model(docs: DataFrame, rows_per_language: int = 800, windows_
         for batch in batches:
             rows = []
             for text, lang in zip(batch["text"], batch["lang"], strict=True):
-                if text and _LETTER.search(text):
-                    own = windows_of(text)
-                    rows += [(lang, own[i].tobytes()) for i in sorted({*np.linspace(0, len(own) - 1, windows_per_row, dtype=int)})]
+                if has_letter(text):
+                    rows += [(lang, window.tobytes()) for window in windows_of(text)]
             yield pd.DataFrame(rows, columns=["lang", "bytes"])
 
     chosen = labelled.join(F.broadcast(shares), "lang").where(sampled(F.col("share"))).select("text", "lang")
@@ -172,7 +175,7 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFram
 def _has_letter() -> Callable[[str], Column]:
     @F.pandas_udf("boolean")
     def found(texts: pd.Series) -> pd.Series:
-        return pd.Series([bool(t and _LETTER.search(t)) for t in texts], index=texts.index, dtype=bool)
+        return pd.Series([has_letter(t) for t in texts], index=texts.index, dtype=bool)
 
     return found
 
@@ -180,14 +183,17 @@ def _has_letter() -> Callable[[str], Column]:
 def keep_identified(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """The documents whose language could be determined; texts without a letter go.
 
-    A null ``lang`` is filled with the language found; all else stays unchanged.
+    A null ``lang`` is filled with the language found; all else stays unchanged, and a table without
+    that column stays without it.
     Where no row has a language to learn from, every text with a letter stays.
     """
-    names = [c for c in docs.columns]
+    names = docs.columns
+    if "lang" not in names:
+        docs = docs.withColumn("lang", F.lit(None).cast("string"))
     network = train_language_model(labelled or docs)
     if network is None:
-        return docs.where(_has_letter()("text"))
-    found = identify_languages(docs.select(F.struct(*names).alias("row"), "text"), network)
+        return docs.where(_has_letter()("text")).select(*names)
+    found = identify_languages(docs.select(F.struct("*").alias("row"), "text"), network)
     filled = {"lang": F.coalesce("row.lang", "lang_pred")}
     return found.where(F.col("lang_pred") != UNDETERMINED).select(*[filled.get(c, F.col("row")[c]).alias(c) for c in names])
 
