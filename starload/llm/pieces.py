@@ -91,19 +91,20 @@ class Normalizer:
     def align(self, text: str) -> np.ndarray:
         """For each byte of the normalised text, and its end, the byte of ``text`` it came from."""
         plain, source = self._plain(text.encode("utf-8", "replace"))
-        keep = np.ones(len(plain), dtype=bool)
+        keep, end = np.ones(len(plain), dtype=bool), source[-1:]
         if self.trim and len(plain):  # runs of spaces become one, none at either end
             blank = plain == 32
             keep[1:] = ~(blank[1:] & blank[:-1])
             inner = np.flatnonzero(~blank)
             keep[: inner[0] if len(inner) else len(plain)] = False
-            keep[inner[-1] + 1 if len(inner) else 0 :] = False
+            last = inner[-1] + 1 if len(inner) else 0
+            keep[last:], end = False, source[last : last + 1]
         plain, places = plain[keep], source[:-1][keep]
         if not len(plain):
-            return source[-1:]
+            return end
         widths = np.where(plain == 32, len(_SPACE) if self.escape else 1, 1)
         width = (len(_SPACE) if self.escape else 1) * self.prefix
-        return np.concatenate((np.repeat(places[:1], width), np.repeat(places, widths), source[-1:]))
+        return np.concatenate((np.repeat(places[:1], width), np.repeat(places, widths), end))
 
 
 class PieceEncoder:
@@ -168,7 +169,7 @@ def decode_pieces(model: str, ids: str = "ids") -> Column:
 
 
 def pieces_job(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
-    """Encode and decode every document of the ``documents`` table; ids and texts are given by their digests.
+    """Encode and decode every document of the ``documents`` table; ids, texts and spans are given by their digests.
 
     ``model`` defaults to the SentencePiece model in the folder that TOKENIZER_DIR names.
     """
@@ -179,4 +180,5 @@ def pieces_job(spark: SparkSession, folder: str, model: str | None = None) -> Da
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(decode_pieces(model), 256).alias("decoded_sha256"),
+        F.xxhash64("starts", "ends").alias("spans_hash"),
     )
