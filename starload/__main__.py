@@ -1,8 +1,10 @@
 """Command line for the scheduled jobs.
 
-    python -m starload run --source PATH --lake PATH [--schema NAME] [--stop-after STAGE]
+    python -m starload run --lake PATH [--source PATH | --database URL] [--schema NAME] [--stop-after STAGE]
         One scheduled incremental run of the source table into the lake:
         bronze, silver, dimensions, fact, reconciliation, then one commit.
+        The source is a Parquet folder, or a table in a database that also stores the cursor
+        (--table, --cursor-table, --text-type), or else the table that ``ingest`` fills in the lake.
         With --schema the fact and dimensions are tables of that catalog schema.
     python -m starload ingest --landing PATH --lake PATH
         Restart-safe load of delivered CSV files into the lake's source table.
@@ -23,9 +25,10 @@ import json
 from pyspark.sql import SparkSession
 
 from starload.plans import landing, reports, runs
-from starload.plans.sales import build_silver
+from starload.plans.sales import CURSOR, build_silver
 from starload.session import RECOMMENDED_CONF
 from starload.sources.files import csv_write
+from starload.sources.jdbc import DatabaseTable
 from starload.sources.store import Lake
 
 
@@ -40,7 +43,12 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="starload", description=__doc__.split("\n\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("run", help="one scheduled incremental run")
-    run.add_argument("--source", required=True, help="Parquet folder of the typed source table")
+    source = run.add_mutually_exclusive_group()
+    source.add_argument("--source", help="Parquet folder of the typed source table")
+    source.add_argument("--database", metavar="URL", help="JDBC URL of the database with the source table")
+    run.add_argument("--table", default="car_sales", help="source table in the database")
+    run.add_argument("--cursor-table", default="load_watermark", help="table in the database that stores the cursor")
+    run.add_argument("--text-type", help="comparable text type, where the database holds strings as large objects")
     run.add_argument("--lake", required=True, help="folder of the star's layers and run manifest")
     run.add_argument("--schema", help="catalog schema in which to register the fact and dimensions")
     run.add_argument("--stop-after", choices=runs.STAGES, help="stop after a stage (restart drills)")
@@ -55,7 +63,12 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = _session()
     if args.command == "run":
-        state = runs.run_incremental(Lake(spark, args.lake, args.schema), spark.read.parquet(args.source), args.stop_after)
+        lake = Lake(spark, args.lake, args.schema)
+        if args.database:
+            rows = DatabaseTable(spark, args.database, args.table, CURSOR, args.cursor_table, text_type=args.text_type)
+        else:
+            rows = spark.read.parquet(args.source) if args.source else landing.source_table(lake)
+        state = runs.run_incremental(lake, rows, args.stop_after)
         print(json.dumps({"run": state.run, "watermark": state.watermark}))
     elif args.command == "ingest":
         table = landing.ingest_landing_idempotent(Lake(spark, args.lake), landing.read_landing_lines(spark, args.landing))

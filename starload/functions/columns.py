@@ -73,7 +73,7 @@ def date_of_date_id(date_id: ColumnOrName) -> Column:
     """The calendar date of a ``DTyyyymmdd`` id; null when it is not a real date."""
     c = _col(date_id)
     return F.when(
-        c.rlike(r"^DT[0-9]{8}$"), F.try_to_date(F.substring(c, 3, 8), "yyyyMMdd")
+        c.rlike(r"^DT[0-9]{8}\z"), F.try_to_date(F.substring(c, 3, 8), "yyyyMMdd")
     )
 
 

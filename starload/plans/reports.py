@@ -302,9 +302,9 @@ def approx_dealers_per_branch_year(sales: DataFrame, precision: int = 14) -> Dat
     """Estimated distinct dealers per (branch, year), from one sketch of ``2 ** precision`` places each.
 
     The sketch lists its values while they are few, so small groups are exact; the relative
-    error of large ones is below 1 %.
+    error of large ones is below 1 %.  Sketches pass over empty texts, so each id gets a letter before it.
     """
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("dealer_id", F.lit(precision)))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("d"), "dealer_id"), F.lit(precision)))
     return sales.where(_not_null("branch_id", "year")).groupBy("branch_id", "year").agg(
         F.coalesce(estimate, F.lit(0)).cast("double").alias("approx_dealers")
     )

@@ -142,10 +142,12 @@ def year_branch_totals(stream: DataFrame) -> DataFrame:
 def hourly_inserts(stream: DataFrame) -> DataFrame:
     """Rows and revenue per whole hour of insertion.
 
-    No row is too late: the state is one row per hour, under nine thousand a year.
+    No row is too late: the state is one row per hour, under nine thousand a year.  Hours are
+    those of the insert times as written, whatever the session's time zone.
     """
+    past_the_hour = F.make_dt_interval(mins=F.minute(INSERTED_AT), secs=F.expr(f"extract(SECOND FROM {INSERTED_AT})"))
     return (
-        stream.groupBy(F.date_trunc("hour", F.col(INSERTED_AT)).cast("timestamp_ntz").alias("window_start"))
+        stream.groupBy((F.col(INSERTED_AT) - past_the_hour).alias("window_start"))
         .agg(F.count(F.lit(1)).alias("rows"), F.sum("revenue").alias("revenue"))
         .where(F.col("window_start").isNotNull())
         .select(
