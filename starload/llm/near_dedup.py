@@ -28,7 +28,7 @@ ROWS = 8  # coordinates that must agree in a band
 MISSED = 1e-5  # chance that a pair at the threshold shares no band
 _PLACES = 2.0**32
 _BLOCK = 1 << 17  # about 128 average documents
-_FEW_BLOCKS = 8  # families of more blocks are compared band by band
+_FEW_BLOCKS = 8  # larger families are compared head by head
 _MATRIX = 1 << 22
 
 
@@ -184,12 +184,12 @@ def _by_node(dealt: DataFrame, sets: DataFrame) -> DataFrame:
     return dealt.groupBy("node").agg(tasks).join(sets.select("node", "set_key"), "node")
 
 
-def _links_in_large_families(docs: DataFrame, large: DataFrame, near: DataFrame, buckets: DataFrame, percent: int, words: int) -> DataFrame:
+def _links_in_large_families(docs: DataFrame, large: DataFrame, near: DataFrame, percent: int, words: int) -> DataFrame:
     """Links among sets that share a band, in tasks of fixed size; ``large``: node, set_key, weight (in blocks).
 
-    Every set first meets the smallest one of each of its bands, which joins most true copies.  Then
-    only bands that still hold several groups are compared: the sets outside the smallest one's group
-    meet all others of the band.
+    Sets that share a band share its smallest set, their head.  Every set first meets its heads, which
+    joins most true copies.  Then only heads whose sets still form several groups are looked at: the
+    sets outside the head's own group meet all others of that head.
     """
     weight = large.select("node", "weight")
     pairs = near.withColumnRenamed("high", "node").join(weight, "node")
@@ -199,17 +199,18 @@ def _links_in_large_families(docs: DataFrame, large: DataFrame, near: DataFrame,
     met = materialize(_verified_links(docs, _by_node(members.unionByName(firsts), large), percent, words), "met-first")
 
     groups = connected_components(met)
-    banded = buckets.join(weight, "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = (
-        banded.groupBy("band").agg(F.min_by("component", "node").alias("main"), (F.min("component") != F.max("component")).alias("mixed"))
-        .where("mixed").select("band", "main")
+    main = heads.select("low").join(groups, F.col("low") == F.col("node"), "left").select("low", F.coalesce("component", "low").alias("main"))
+    everyone = pairs.select("low", "node", "weight").unionByName(heads.select("low").join(weight, F.col("low") == F.col("node")))
+    placed = everyone.join(groups, "node", "left").join(main, "low")
+    rows = materialize(placed.select("low", "node", "weight", (F.coalesce("component", "node") != F.col("main")).alias("outside")), "heads")
+    sizes = (
+        rows.groupBy("low").agg(F.ceil(F.sum("weight")).alias("all"), F.ceil(F.sum(F.when(F.col("outside"), F.col("weight")))).alias("out"))
+        .where("out is not null")
     )
-    rows = materialize(banded.join(mixed, "band").select("band", "node", "weight", (F.col("component") != F.col("main")).alias("outside")), "mixed-bands")
-    sizes = rows.groupBy("band").agg(F.ceil(F.sum("weight")).alias("all"), F.ceil(F.sum(F.when(F.col("outside"), F.col("weight")))).alias("out"))
-    task = lambda out, of_all: F.xxhash64("band", out, of_all)
+    task = lambda out, of_all: F.xxhash64("low", out, of_all)
     with_out = _each("out", lambda o: task(o, _own("all")))
     with_all = F.when(F.col("outside"), _each("all", lambda a: task(_own("out"), a))).otherwise(F.array().cast("array<long>"))
-    crossed = rows.join(sizes, "band").select("node", F.concat(with_out, with_all).alias("tasks"))
+    crossed = rows.join(sizes, "low").select("node", F.concat(with_out, with_all).alias("tasks"))
     return met.unionByName(_verified_links(docs, _by_node(crossed, large), percent, words))
 
 
@@ -242,7 +243,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = WORDS)
     links = _verified_links(docs, families.where(F.col("blocks") <= _FEW_BLOCKS).select("node", "set_key", pairs.alias("tasks")), percent, words)
     large = families.where(F.col("blocks") > _FEW_BLOCKS)
     if not large.isEmpty():
-        links = links.unionByName(_links_in_large_families(docs, large, near, buckets, percent, words))
+        links = links.unionByName(_links_in_large_families(docs, large, near, percent, words))
     components = connected_components(links.distinct())
     resolved = sets.join(components, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
     return rows.join(resolved, "set_key", "left").select(
