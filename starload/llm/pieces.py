@@ -120,14 +120,13 @@ class PieceEncoder:
             0 if self.library.is_control(i) else 1 if self.library.is_byte(i) else len(self.library.id_to_piece(i).encode()) for i in every
         ])
 
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids with the end id, and where each begins and ends in the UTF-8 bytes of ``text``."""
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids with the end id, and where each begins in the UTF-8 bytes of ``text``; the last place is the end."""
         ids = np.array(self.library.encode(text, add_eos=True), dtype=np.int32)
         edges, source = np.concatenate(([0], np.cumsum(self._bytes[ids]))), self.normalizer.align(text)
         if edges[-1] != len(source) - 1:
             raise ValueError("the pieces do not cover the normalised text; the model needs byte pieces for unknown characters")
-        at = source[edges].astype(np.int32)
-        return ids, at[:-1], at[1:]
+        return ids, source[edges].astype(np.int32)
 
 
 _encoders: dict[str, PieceEncoder] = {}
@@ -141,9 +140,10 @@ def piece_encoder(path: str) -> PieceEncoder:
 
 
 def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
-    """doc_id, ids, starts and ends of every document; a null text is an empty one, which is just the end id.
+    """doc_id, ids, edges, starts and ends of every document; a null text is an empty one, which is just the end id.
 
-    ``starts`` and ``ends`` are byte positions in the original text.  The end id spans no bytes.
+    ``starts`` and ``ends`` are byte positions in the original text, and ``edges`` has both in one:
+    each piece ends where the next begins.  The end id spans no bytes.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -151,10 +151,11 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
         for batch in batches:
             for first in range(0, len(batch), 500):
                 part = batch.iloc[first : first + 500]
-                ids, starts, ends = zip(*(encoder.encode(t or "") for t in part["text"]), strict=True)
-                yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64").array, "ids": ids, "starts": starts, "ends": ends})
+                ids, edges = zip(*(encoder.encode(t or "") for t in part["text"]), strict=True)
+                yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64").array, "ids": ids, "edges": edges})
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, ids array<int>, starts array<int>, ends array<int>")
+    found = docs.select("doc_id", "text").mapInPandas(run, "doc_id long, ids array<int>, edges array<int>")
+    return found.select("*", F.slice("edges", 1, F.size("ids")).alias("starts"), F.slice("edges", 2, F.size("ids")).alias("ends"))
 
 
 def decode_pieces(model: str, ids: str = "ids") -> Column:
@@ -180,5 +181,5 @@ def pieces_job(spark: SparkSession, folder: str, model: str | None = None) -> Da
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(decode_pieces(model), 256).alias("decoded_sha256"),
-        F.xxhash64("starts", "ends").alias("spans_hash"),
+        F.xxhash64("edges").alias("spans_hash"),
     )
