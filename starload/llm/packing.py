@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from starload.sources.files import read_table
 
 CAPACITY = 4096
-_REMEMBERED_BYTES = 96 << 20  # of words and their ids, in each worker
+_REMEMBERED_BYTES = 192 << 20  # of words and their ids, in each worker
 _ENTRY_BYTES = 200  # that a word takes besides its letters and ids
 _LONGEST_REMEMBERED = 64
 # The steps of a tokenizer file that make a text's ids those of its lower-cased words.
