@@ -23,7 +23,14 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from starload.functions.columns import date_of_date_id
 from starload.operators.incremental import is_new, watermark_advance
 from starload.plans.landing import LANDING_TEXT_COLUMNS, convert_landing, quarantined
-from starload.plans.loads import add_measures, dimension_entries, merge_fact, stage_fact_rows, update_dimensions
+from starload.plans.loads import (
+    add_measures,
+    dimension_entries,
+    extract_to_bronze,
+    merge_fact,
+    stage_fact_rows,
+    update_dimensions,
+)
 from starload.plans.sales import (
     CURSOR,
     DIMENSIONS,
@@ -119,7 +126,8 @@ def dedup_to_bronze(stream: DataFrame, bronze_path: str, checkpoint: str) -> Dat
             days = [r[0] for r in batch.select(day).distinct().collect()]
             landed = stored(batch.sparkSession).where((F.col("batch") < batch_id) & F.col("insert_day").isin(days))
             fresh = batch.subtract(landed.select(*batch.columns))
-        by_day = fresh.withColumn("insert_day", day).repartition("insert_day")
+        # By day, and within a large day by the hash of the row: a live stream brings one day at a time.
+        by_day = fresh.withColumn("insert_day", day).repartitionByRange("insert_day", F.xxhash64(*batch.columns))
         by_day.write.mode("overwrite").partitionBy("insert_day").parquet(f"{bronze_path}/batch={batch_id}")
 
     run_to_end(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle))
@@ -219,6 +227,39 @@ def cursor_extract(stream: DataFrame, lake: Lake, checkpoint: str) -> list[str]:
     return lake.state().bronze_batches()
 
 
+INSERT_YEAR = "insert_year"
+
+
+def cursor_extract_by_year(stream: DataFrame, lake: Lake, arrivals: str, checkpoint: str, ended: bool = False) -> list[str]:
+    """Apply the date cursor once per calendar year of insertion, however the rows fall into micro-batches.
+
+    Arriving rows are first stored by insert year in ``arrivals``.  Then each complete year, in order, lands
+    its rows above the cursor as one bronze batch; batch, cursor and year are committed together, so a
+    restart repeats nothing.  A year is complete once a later one has arrived, or, with ``ended``,
+    when the source delivers no more.  Rows of a year that was taken before wait for the next one.
+    Returns the bronze batch folders committed so far.
+    """
+    stored_as = StructType([*stream.schema, StructField("batch", LongType()), StructField(INSERT_YEAR, LongType())])
+    taken = int(lake.state().entries.get(INSERT_YEAR, 0))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        year = F.greatest(F.year(INSERTED_AT), F.lit(taken + 1))
+        batch.withColumn(INSERT_YEAR, year).write.mode("overwrite").partitionBy(INSERT_YEAR).parquet(f"{arrivals}/batch={batch_id}")
+
+    lake.spark.createDataFrame([], stored_as).drop("batch", INSERT_YEAR).write.mode("overwrite").parquet(f"{arrivals}/batch=-1/{INSERT_YEAR}=0")
+    run_to_end(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store))
+    arrived = lake.spark.read.schema(stored_as).parquet(arrivals)
+    latest = arrived.where(F.col(INSERT_YEAR) > taken).groupBy(INSERT_YEAR).agg(F.max(CURSOR)).orderBy(INSERT_YEAR).collect()
+    for year, hi in latest if ended else latest[:-1]:
+        state = lake.state()
+        run, entries = state.run + 1, {INSERT_YEAR: str(year)}
+        if is_new(state.watermark, hi):
+            extract_to_bronze(lake, arrived.where(F.col(INSERT_YEAR) == year).select(*stream.columns), run, state.watermark, hi)
+            entries |= {f"bronze/{run:06d}": lake.bronze_path(run), WATERMARK: hi}
+        lake.commit(run, entries)
+    return lake.state().bronze_batches()
+
+
 def landing_to_source(stream: DataFrame, lake: Lake, checkpoint: str) -> PartSink:
     """Convert arriving landing files; good rows go to the source, bad rows to quarantine."""
 
