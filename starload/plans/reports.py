@@ -10,7 +10,7 @@ group limit ahead of the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions.columns import date_of_date_id, model_category, revenue_per_unit
@@ -447,6 +447,56 @@ def units_sold_as_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return units_sold_as_text(sales_table(spark, data_dir))
 
 
+def revenue_bridge(sales: DataFrame) -> DataFrame:
+    """Each branch's change in revenue against the year before, split by cause.
+
+    Models sold in both years give the volume effect (more or fewer units at last year's revenue per unit)
+    and the price effect (the rest); all other models count as new or dropped.  Every model's
+    year also counts as the next one's year before, so sums are compared without a join.  Both effects are
+    sums of doubles: one that lies halfway between two cents can be rounded either way.
+    """
+    sold = (
+        sales.where("branch_id is not null and year is not null")
+        .groupBy("branch_id", F.col("year").cast("long").alias("year"), "model_id")
+        .agg(F.coalesce(F.sum("units_sold"), F.lit(0)).alias("u"), F.coalesce(F.sum("revenue"), F.lit(0)).alias("r"))
+    )
+    years = F.explode(F.array(F.struct("year", F.lit(True).alias("now")), F.struct((F.col("year") + 1).alias("year"), F.lit(False).alias("now"))))
+    sides = sold.select("branch_id", "model_id", "u", "r", years.alias("at")).select("branch_id", "model_id", "u", "r", "at.*")
+
+    def side(column: str, now: bool) -> Column:
+        return F.sum(F.when(F.col("now") == now, F.col(column)).otherwise(0))
+
+    models = sides.groupBy("branch_id", "year", "model_id").agg(
+        side("u", True).alias("u1"), side("r", True).alias("r1"), side("u", False).alias("u0"), side("r", False).alias("r0"),
+        F.bool_or("now").alias("sold_now"), F.bool_or(~F.col("now")).alias("sold_before"),
+    )
+    stays = (F.col("u0") > 0) & (F.col("u1") > 0)
+    per_unit = F.col("r0").cast("double") / F.when(stays, F.col("u0"))
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0))
+
+    return (
+        models.groupBy("branch_id", "year")
+        .agg(
+            total(F.col("r1") - F.col("r0")).alias("revenue_change"),
+            F.round(total((F.col("u1") - F.col("u0")) * per_unit), 2).alias("volume_effect"),
+            F.round(total(F.col("r1") - F.col("u1") * per_unit), 2).alias("price_effect"),
+            total(F.when(~stays, F.col("r1"))).alias("new_models"),
+            total(F.when(~stays, -F.col("r0"))).alias("dropped_models"),
+            F.bool_or("sold_now").alias("sold_now"),
+            F.bool_or("sold_before").alias("sold_before"),
+        )
+        .where("sold_now and sold_before")
+        .select("branch_id", F.col("year").cast("int").alias("year"), "revenue_change", "volume_effect", "price_effect", "new_models", "dropped_models")
+    )
+
+
+def revenue_bridge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each branch's yearly change in revenue by volume, price, new and dropped models, over the whole source."""
+    return revenue_bridge(read_table(spark, data_dir, "car_sales"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
 # Each states what the report of the same name returns; tests compare the two.
@@ -605,3 +655,24 @@ SELECT l.model_id, l.dealer_id, l.date_id, l.revenue, l.units_sold, l.revenue_pe
 FROM l JOIN s ON s.model_id = l.model_id
 WHERE l.revenue_per_unit IS NOT NULL AND s.sd > 0 AND abs(l.revenue_per_unit - s.mean) > 3 * s.sd
 """
+
+REVENUE_BRIDGE_SQL = """
+WITH s AS (
+  SELECT branch_id, year, model_id, coalesce(sum(units_sold), 0) AS u, coalesce(sum(revenue), 0) AS r
+  FROM car_sales WHERE branch_id IS NOT NULL AND year IS NOT NULL GROUP BY 1, 2, 3),
+branch_years AS (
+  SELECT DISTINCT a.branch_id, a.year FROM s a JOIN s b ON b.branch_id = a.branch_id AND b.year = a.year - 1),
+models AS (SELECT DISTINCT y.branch_id, y.year, s.model_id
+           FROM branch_years y JOIN s ON s.branch_id = y.branch_id AND s.year IN (y.year, y.year - 1)),
+m AS (
+  SELECT k.branch_id, k.year, coalesce(a.u, 0) AS u1, coalesce(a.r, 0) AS r1, coalesce(b.u, 0) AS u0, coalesce(b.r, 0) AS r0
+  FROM models k
+  LEFT JOIN s a ON a.branch_id = k.branch_id AND a.year = k.year AND a.model_id IS NOT DISTINCT FROM k.model_id
+  LEFT JOIN s b ON b.branch_id = k.branch_id AND b.year = k.year - 1 AND b.model_id IS NOT DISTINCT FROM k.model_id)
+SELECT branch_id, year, CAST(sum(r1 - r0) AS BIGINT) AS revenue_change,
+       round(coalesce(sum(CAST(u1 - u0 AS DOUBLE) * r0 / u0) FILTER (WHERE u0 > 0 AND u1 > 0), 0), 2) AS volume_effect,
+       round(coalesce(sum(r1 - CAST(u1 AS DOUBLE) * r0 / u0) FILTER (WHERE u0 > 0 AND u1 > 0), 0), 2) AS price_effect,
+       CAST(coalesce(sum(r1) FILTER (WHERE NOT (u0 > 0 AND u1 > 0)), 0) AS BIGINT) AS new_models,
+       CAST(coalesce(sum(-r0) FILTER (WHERE NOT (u0 > 0 AND u1 > 0)), 0) AS BIGINT) AS dropped_models
+FROM m GROUP BY 1, 2
+"""

@@ -6,7 +6,7 @@ import pytest
 
 import oracle
 from folders import tables
-from starload.plans import landing, loads, quality, repairs, reports, runs
+from starload.plans import landing, loads, previews, quality, repairs, reports, runs
 
 CASES = {
     "monthly_branch_revenue": (reports.monthly_branch_revenue_job, reports.MONTHLY_BRANCH_REVENUE_SQL),
@@ -23,6 +23,7 @@ CASES = {
     "dealer_name_history": (reports.dealer_name_history_job, reports.DEALER_NAME_HISTORY_SQL),
     "dealer_branch_spread": (reports.dealer_branch_spread_job, reports.DEALER_BRANCH_SPREAD_SQL),
     "year_branch_report": (reports.year_branch_report_job, reports.YEAR_BRANCH_REPORT_SQL),
+    "dimension_snapshot_diff": (previews.dimension_snapshot_diff_job, previews.DIMENSION_SNAPSHOT_DIFF_SQL),
     "units_sold_as_text": (reports.units_sold_as_text_job, reports.UNITS_SOLD_AS_TEXT_SQL),
     "revenue_per_unit_outliers": (reports.revenue_per_unit_outliers_job, reports.REVENUE_PER_UNIT_OUTLIERS_SQL),
     "source_column_profile": (quality.source_column_profile_job, quality.SOURCE_COLUMN_PROFILE_SQL),
@@ -66,3 +67,15 @@ def test_query_equals_reference_sql(spark, name, scale):
     folder = tables(scale)
     problem = oracle.diff(job(spark, folder), folder, sql)
     assert problem is None, problem
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_revenue_bridge_equals_reference_sql_to_the_cent(spark, scale):
+    names, rows = oracle.reference_rows(tables(scale), reports.REVENUE_BRIDGE_SQL)
+    bridge = reports.revenue_bridge_job(spark, tables(scale))
+    assert bridge.columns == names
+    got = {tuple(r[:2]): tuple(r[2:]) for r in bridge.collect()}
+    assert got.keys() == {r[:2] for r in rows}
+    for branch, year, *parts in rows:
+        assert got[branch, year] == pytest.approx(parts, rel=1e-12, abs=0.0101)
+        assert sum(got[branch, year][1:]) == pytest.approx(parts[0], abs=0.02)

@@ -132,3 +132,38 @@ def test_late_files_lose_no_rows(spark, tmp_path):
          (None, "D3", "DT20240601", 20)],
         key=repr,
     )
+
+
+def test_the_cursor_moves_once_per_insert_year_however_files_fall(spark, tmp_path):
+    old, new, newest = dt.datetime(2023, 5, 1), dt.datetime(2024, 5, 1), dt.datetime(2025, 5, 1)
+    a, b = _row("B1", "D1", 1, 1, "DT20230401", old), _row("B1", "D1", 2, 1, "DT20230301", old)
+    c, d = _row("B1", "D1", 3, 1, "DT20240401", new), _row("B1", "D1", 4, 1, "DT20230401", new)  # d comes too late
+    late = _row("B1", "D1", 5, 1, "DT20240801", old)  # its year is taken when it arrives
+    e, f = _row("B1", "D1", 6, 1, "DT20240801", newest), _row("B1", "D1", 7, 1, "DT20250301", newest)
+    src, lake = str(tmp_path / "in"), Lake(spark, str(tmp_path / "lake"))
+    lake.adopt({}, "DT20230101")
+
+    def run(ended=False):
+        paths = streams.cursor_extract_by_year(_stream(spark, src), lake, str(tmp_path / "years"), str(tmp_path / "ckpt"), ended)
+        return sorted(r["revenue"] for r in spark.read.parquet(*paths).collect()), lake.state().watermark
+
+    for n, rows in enumerate([[a, d], [c, b]]):
+        _arrive(spark, src, n, rows)
+    assert run() == ([1, 2], "DT20230401")  # 2024 may go on
+    _arrive(spark, src, 2, [late, e])
+    assert run() == ([1, 2, 3, 5], "DT20240801")
+    _arrive(spark, src, 3, [f])
+    assert run(ended=True) == run(ended=True) == ([1, 2, 3, 5, 7], "DT20250301")
+
+
+def test_one_day_of_a_deduplicated_stream_is_written_by_several_tasks(spark, tmp_path):
+    rows = [_row("B1", f"D{i}", i, 1, "DT20240630", T0) for i in range(4000)]
+    _arrive(spark, str(tmp_path / "in"), 1, rows + rows[:50])
+    coalesce = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so few rows would end up in one task
+    try:
+        landed = streams.dedup_to_bronze(_stream(spark, str(tmp_path / "in")), str(tmp_path / "bronze"), str(tmp_path / "ckpt"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    assert landed.count() == 4000
+    assert len(list((tmp_path / "bronze" / "batch=0" / "insert_day=2024-07-01").glob("*.parquet"))) > 1
