@@ -44,6 +44,7 @@ CASES = {
     "star_year_branch_report": (loads.star_year_branch_report_job, loads.STAR_YEAR_BRANCH_REPORT_SQL),
     "run_incremental_end_to_end": (runs.run_incremental_end_to_end_job, runs.TWO_RUNS_STAR_SQL),
     "rerun_without_new_rows": (runs.rerun_without_new_rows_job, runs.TWO_RUNS_STAR_SQL),
+    "report_change_between_runs": (runs.report_change_between_runs_job, runs.REPORT_CHANGE_BETWEEN_RUNS_SQL),
     "daily_backfill_runs": (runs.daily_backfill_runs_job, runs.DAILY_BACKFILL_RUNS_SQL),
     "ingest_landing_file": (landing.ingest_landing_file_job, landing.INGEST_LANDING_FILE_SQL),
     "ingest_landing_quarantine": (landing.ingest_landing_quarantine_job, landing.INGEST_LANDING_QUARANTINE_SQL),
