@@ -177,3 +177,19 @@ def test_range_predicates_cover_the_range_once():
         "c >= 'DT202408' AND c < 'DT202409'",
         "c >= 'DT202409' AND c <= 'DT20240902'",
     ]
+
+
+def test_a_line_is_parsed_once_whatever_its_number_of_columns(spark, tmp_path):
+    from test_plans import plan
+
+    # Made-up deliveries with headers of different width; the last line of each is deliberately too long or too short.
+    (tmp_path / "wide.csv").write_text('Revenue,Day,Month,Branch_ID\n5,1,2,"B,1"\n6,1,2\n', encoding="utf-8")
+    (tmp_path / "narrow.csv").write_text('Branch_ID,Revenue\n"B ""2""",7\nB3,8,9\n', encoding="utf-8")
+    rows = landing.read_landing_lines(spark, str(tmp_path))
+    got = sorted((r["source_file"], r["line_no"], r["branch_id"], r["revenue"], r["day"], r["broken_line"]) for r in rows.collect())
+    assert [r[:2] + r[3:] for r in got] == [
+        ("narrow.csv", 2, "7", None, None), ("narrow.csv", 3, "8", None, "number of fields"),
+        ("wide.csv", 2, "5", "1", None), ("wide.csv", 3, "6", "1", "number of fields"),
+    ]
+    assert [r[2] for r in got[1:]] == ["B3", "B,1", None]
+    assert plan(rows).count("from_csv(") <= 4  # header and line, each shown as argument and as result at most
