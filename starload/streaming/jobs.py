@@ -46,6 +46,16 @@ from starload.streaming.sinks import PartSink, UpsertSink, already_committed, co
 # ---------------------------------------------------------------------------
 # Sources
 
+def files_per_batch(spark: SparkSession, path: str, batches: int = 12, least: int = 1) -> int:
+    """Files per micro-batch that take what lies under ``path`` in ``batches`` micro-batches or fewer.
+
+    Every micro-batch has a fixed cost, and some rewrite parts of their result table.  With a fixed number of
+    files, catching up with a backlog would need ever more of them; so they grow with the backlog instead.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("length").count()
+    return max(least, -(-files // batches))
+
+
 def source_stream(
     spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:

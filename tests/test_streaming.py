@@ -167,3 +167,14 @@ def test_one_day_of_a_deduplicated_stream_is_written_by_several_tasks(spark, tmp
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
     assert landed.count() == 4000
     assert len(list((tmp_path / "bronze" / "batch=0" / "insert_day=2024-07-01").glob("*.parquet"))) > 1
+
+
+def test_a_larger_backlog_needs_no_more_micro_batches(spark, tmp_path):
+    src = str(tmp_path / "in")
+    spark.createDataFrame(FIRST * 30, SCHEMA).repartition(30).write.parquet(f"{src}/arrival=0")
+    files = streams.files_per_batch(spark, src, batches=3)
+    assert (files, streams.files_per_batch(spark, src, batches=3, least=40)) == (10, 40)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    query = streams.land_to_bronze(streams.source_stream(spark, src, schema, files), str(tmp_path / "b"), str(tmp_path / "c"))
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 3
+    assert spark.read.parquet(str(tmp_path / "b")).count() == 90
