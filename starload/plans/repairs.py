@@ -40,7 +40,8 @@ def late_rows(source: DataFrame, state: LakeState) -> DataFrame:
 
     Every run notes its cursor bounds and the last insert time that it saw.  Bounds never overlap, so a sale
     date belongs to one run; the notes (a row per run) are matched with the distinct sale dates, and
-    those with the source.
+    those with the source.  The dates are stored in between, so that the planner knows how few they are
+    and doesn't shuffle the source for them.
     """
     spark, until = source.sparkSession, state.entries.get(CAUGHT_UP)
     notes = [json.loads(v) for k, v in state.entries.items() if k.startswith(TAKEN)]
@@ -50,6 +51,7 @@ def late_rows(source: DataFrame, state: LakeState) -> DataFrame:
     passed = source.select(CURSOR).distinct().join(F.broadcast(taken), covered).select(
         F.col(CURSOR).alias("_date"), F.col("seen").cast("timestamp_ntz").alias("_seen")
     )
+    passed = materialize(passed, "passed-dates")
     joined = source.join(passed, (F.col(CURSOR) == F.col("_date")) & (F.col(INSERTED_AT) > F.col("_seen")))
     return joined.select(*source.columns)
 

@@ -77,3 +77,22 @@ def test_a_fact_that_does_not_fit_the_copies_is_left_alone(spark, doubled):
     with pytest.raises(PySparkException, match="don't match"):
         repair_duplicate_members(doubled)
     assert doubled.state(refresh=True) == state
+
+
+def test_late_rows_are_found_without_a_shuffle_of_the_source(spark, tmp_path):
+    import json
+
+    from starload.plans.repairs import late_rows
+    from starload.sources.store import LakeState
+    from test_plans import plan
+
+    # Made-up sales of three dates, one in a thousand inserted late.
+    rows = spark.range(100_000).selectExpr(
+        "concat('DT2024010', id % 3 + 1) AS date_id", "md5(string(id)) AS dealer_id",
+        "CAST(if(id % 1000 = 0, '2024-03-01', '2024-01-05') AS timestamp_ntz) AS inserted_at",
+    )
+    rows.write.parquet(str(tmp_path / "source"))
+    taken = json.dumps({"lo": None, "hi": "DT20240102", "seen": "2024-02-01 00:00:00"})
+    late = late_rows(spark.read.parquet(str(tmp_path / "source")), LakeState(1, {"taken/000001": taken}))
+    assert "hashpartitioning" not in plan(late)
+    assert late.count() == rows.where("inserted_at > '2024-02-01' AND date_id <= 'DT20240102'").count() > 0
