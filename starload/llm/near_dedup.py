@@ -184,6 +184,16 @@ def _by_node(dealt: DataFrame, sets: DataFrame) -> DataFrame:
     return dealt.groupBy("node").agg(tasks).join(sets.select("node", "set_key"), "node")
 
 
+def family_links(near: DataFrame) -> DataFrame:
+    """Links (high, low) that hold families together, from one row per node with its ``heads``.
+
+    A node is linked with its smallest head only, and its other heads with that one.  Members of a
+    large family share most of their heads, so there are hardly more links than nodes.
+    """
+    least = F.array_min("heads").alias("low")
+    return near.select(F.explode(F.concat(F.array("node"), "heads")).alias("high"), least).where("high > low").distinct()
+
+
 def _links_in_large_families(docs: DataFrame, large: DataFrame, near: DataFrame, percent: int, words: int) -> DataFrame:
     """Links among sets that share a band, in tasks of fixed size; ``large``: node, set_key, weight (in blocks).
 
@@ -191,25 +201,25 @@ def _links_in_large_families(docs: DataFrame, large: DataFrame, near: DataFrame,
     joins most true copies.  Then only heads whose sets still form several groups are looked at: the
     sets outside the head's own group meet all others of that head.
     """
-    weight = large.select("node", "weight")
-    pairs = near.withColumnRenamed("high", "node").join(weight, "node")
+    none = F.array().cast("array<long>")
+    nodes = large.join(near, "node", "left").select("node", "weight", F.coalesce("heads", none).alias("heads"))
+    pairs = nodes.select("node", "weight", F.explode("heads").alias("low"))
     heads = pairs.groupBy("low").agg(F.ceil(F.sum("weight")).alias("blocks"))
     members = pairs.join(heads, "low").select("node", F.array(F.xxhash64("low", _own("blocks"))).alias("tasks"))
     firsts = heads.select(F.col("low").alias("node"), _each("blocks", lambda b: F.xxhash64("low", b)).alias("tasks"))
     met = materialize(_verified_links(docs, _by_node(members.unionByName(firsts), large), percent, words), "met-first")
 
-    groups = connected_components(met)
-    main = heads.select("low").join(groups, F.col("low") == F.col("node"), "left").select("low", F.coalesce("component", "low").alias("main"))
-    everyone = pairs.select("low", "node", "weight").unionByName(heads.select("low").join(weight, F.col("low") == F.col("node")))
-    placed = everyone.join(groups, "node", "left").join(main, "low")
-    rows = materialize(placed.select("low", "node", "weight", (F.coalesce("component", "node") != F.col("main")).alias("outside")), "heads")
+    groups = nodes.join(connected_components(met), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    main = groups.select(F.col("node").alias("low"), F.col("component").alias("main"))
+    placed = groups.select("node", "weight", "component", F.explode(F.concat(F.array("node"), "heads")).alias("low")).join(main, "low")
+    rows = materialize(placed.select("low", "node", "weight", (F.col("component") != F.col("main")).alias("outside")), "heads")
     sizes = (
         rows.groupBy("low").agg(F.ceil(F.sum("weight")).alias("all"), F.ceil(F.sum(F.when(F.col("outside"), F.col("weight")))).alias("out"))
         .where("out is not null")
     )
     task = lambda out, of_all: F.xxhash64("low", out, of_all)
     with_out = _each("out", lambda o: task(o, _own("all")))
-    with_all = F.when(F.col("outside"), _each("all", lambda a: task(_own("out"), a))).otherwise(F.array().cast("array<long>"))
+    with_all = F.when(F.col("outside"), _each("all", lambda a: task(_own("out"), a))).otherwise(none)
     crossed = rows.join(sizes, "low").select("node", F.concat(with_out, with_all).alias("tasks"))
     return met.unionByName(_verified_links(docs, _by_node(crossed, large), percent, words))
 
@@ -232,10 +242,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = WORDS)
     )
     buckets = materialize(banded, "bands")
     heads = buckets.groupBy("band").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last")
-    near = materialize(
-        buckets.join(heads, "band").where("node != head").select(F.col("node").alias("high"), F.col("head").alias("low")).distinct(), "near"
-    )
-    grouped = connected_components(near).withColumnRenamed("component", "family").join(sets, "node")
+    sharing = buckets.join(heads, "band").where("node != head")
+    near = materialize(sharing.groupBy("node").agg(F.collect_set("head").alias("heads")), "near")
+    grouped = connected_components(family_links(near)).withColumnRenamed("component", "family").join(sets, "node")
     grouped = grouped.withColumn("weight", (F.col("n_shingles") + 512) / _BLOCK)
     blocks = grouped.groupBy("family").agg(F.ceil(F.sum("weight")).alias("blocks"))
     families = materialize(grouped.join(blocks, "family").select("node", "family", "set_key", "weight", "blocks"), "families")

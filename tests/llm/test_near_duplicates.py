@@ -54,3 +54,10 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, block):
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in near_dedup.near_duplicates(docs, 0.85).collect()}
     assert got == _expected(rows, 85)
     assert len({c for _, c, _ in got.values()}) < len(got) - 60
+
+
+def test_a_large_family_needs_hardly_more_links_than_members(spark):
+    heads = list(range(20))
+    near = spark.createDataFrame([(n, heads) for n in range(100, 400)] + [(1000, [999])], "node long, heads array<long>")
+    links = {tuple(r) for r in near_dedup.family_links(near).collect()}
+    assert links == {(n, 0) for n in [*range(1, 20), *range(100, 400)]} | {(1000, 999)}
