@@ -123,23 +123,30 @@ def dedup_to_bronze(stream: DataFrame, bronze_path: str, checkpoint: str) -> Dat
     micro-batch is compared only with the stored rows of its own days.  Every batch writes its own
     folder, over itself if it is repeated, and ignores what later batches left.  However late a
     row arrives and however the files fall into batches, each distinct row lands once.
+    New and stored rows are shuffled together, once, and stay where they are for the write.
     """
     day = F.coalesce(F.col(INSERTED_AT).cast("date").cast("string"), F.lit("none"))
     stored_as = StructType([*stream.schema, StructField("batch", LongType()), StructField("insert_day", StringType())])
 
-    def stored(spark: SparkSession) -> DataFrame:
-        return spark.read.schema(stored_as).parquet(bronze_path)
+    def stored(spark: SparkSession, days: str = "*") -> DataFrame:  # only the folders of these days are listed
+        return spark.read.schema(stored_as).option("basePath", bronze_path).parquet(f"{bronze_path}/batch=*/insert_day={days}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.distinct()
+        rows = batch.withColumn("landed", F.lit(False))
         if batch_id > 0:
             days = [r[0] for r in batch.select(day).distinct().collect()]
-            landed = stored(batch.sparkSession).where((F.col("batch") < batch_id) & F.col("insert_day").isin(days))
-            fresh = batch.subtract(landed.select(*batch.columns))
+            landed = stored(batch.sparkSession, f"{{{','.join(['none', *days])}}}").where(F.col("batch") < batch_id)
+            rows = rows.union(landed.select(*batch.columns, F.lit(True)))
         # By day, and within a large day by the hash of the row: a live stream brings one day at a time.
-        by_day = fresh.withColumn("insert_day", day).repartitionByRange("insert_day", F.xxhash64(*batch.columns))
-        by_day.write.mode("overwrite").partitionBy("insert_day").parquet(f"{bronze_path}/batch={batch_id}")
-
+        place = {"insert_day": day, "row_hash": F.xxhash64(*batch.columns)}
+        dealt = rows.withColumns(place).repartitionByRange(*place)
+        fresh = dealt.groupBy(*batch.columns, *place).agg(F.max("landed").alias("landed")).where("not landed")
+        by_day = fresh.drop("row_hash", "landed").write.mode("overwrite").partitionBy("insert_day")
+        by_day.parquet(f"{bronze_path}/batch={batch_id}")
+
+    # An empty first folder, so that there is always one to read.
+    nothing = stream.sparkSession.createDataFrame([], stream.schema)
+    nothing.write.mode("overwrite").parquet(f"{bronze_path}/batch=-1/insert_day=none")
     run_to_end(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle))
     return stored(stream.sparkSession).select(*stream.columns)
 

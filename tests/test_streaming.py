@@ -178,3 +178,9 @@ def test_a_larger_backlog_needs_no_more_micro_batches(spark, tmp_path):
     query = streams.land_to_bronze(streams.source_stream(spark, src, schema, files), str(tmp_path / "b"), str(tmp_path / "c"))
     assert len([p for p in query.recentProgress if p["numInputRows"]]) == 3
     assert spark.read.parquet(str(tmp_path / "b")).count() == 90
+
+
+def test_a_deduplicated_stream_without_arrivals_is_empty(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    landed = streams.dedup_to_bronze(_stream(spark, str(tmp_path / "in")), str(tmp_path / "bronze"), str(tmp_path / "ckpt"))
+    assert landed.count() == 0 and len(landed.columns) == 13
