@@ -199,14 +199,25 @@ def daily_revenue_late_cutoff(stream: DataFrame, days: int = 30) -> DataFrame:
 
 
 def run_into_table(aggregated: DataFrame, lake: Lake, table: str, keys: list[str], checkpoint: str) -> DataFrame:
-    """Keep a result table up to date from an aggregation (update mode); returns the table."""
+    """Keep a result table up to date from an aggregation (update mode); returns the table.
+
+    The running state is a summary, and every micro-batch opens and stores each of its partitions.
+    So a new stream gets one for each core at most, however many the session's large shuffles need.
+    """
+    spark = aggregated.sparkSession
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    few = min(int(partitions), spark.sparkContext.defaultParallelism)
     sink = UpsertSink(lake, table, keys)
     writer = (
         aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(sink)
     )
-    run_to_end(writer)
+    spark.conf.set("spark.sql.shuffle.partitions", str(few))
+    try:
+        run_to_end(writer)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     result = sink.result()
     if result is None:
         return aggregated.sparkSession.createDataFrame([], aggregated.schema)

@@ -184,3 +184,14 @@ def test_a_deduplicated_stream_without_arrivals_is_empty(spark, tmp_path):
     (tmp_path / "in").mkdir()
     landed = streams.dedup_to_bronze(_stream(spark, str(tmp_path / "in")), str(tmp_path / "bronze"), str(tmp_path / "ckpt"))
     assert landed.count() == 0 and len(landed.columns) == 13
+
+
+def test_running_totals_keep_their_state_in_one_partition_a_core(spark, tmp_path):
+    src, partitions = str(tmp_path / "in"), spark.conf.get("spark.sql.shuffle.partitions")
+    _arrive(spark, src, 1, FIRST)
+    streams.run_into_table(
+        streams.hourly_inserts(_stream(spark, src)), Lake(spark, str(tmp_path / "lake")), "hourly", ["window_start"], str(tmp_path / "c")
+    )
+    state = [p for p in (tmp_path / "c" / "state" / "0").iterdir() if p.name.isdigit()]
+    assert len(state) == spark.sparkContext.defaultParallelism < int(partitions)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
