@@ -23,6 +23,7 @@ from starload.plans.sales import (
     CURSOR,
     DIMENSIONS,
     DIMENSIONS_BY_NAME,
+    DIM_DATE,
     FACT_COLUMNS,
     FACT_KEYS,
     FACT_TABLE,
@@ -138,14 +139,20 @@ def fact_partition() -> F.Column:
 
 
 def merge_fact(
-    lake: Lake, run: int, rows: DataFrame, state: LakeState, merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    lake: Lake,
+    run: int,
+    rows: DataFrame,
+    state: LakeState,
+    merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    dealt: bool = False,
 ) -> dict[str, str | None]:
     """Bring resolved rows into the fact; returns manifest entries.
 
     The first load creates the fact.  Later loads upsert on the four keys: a
     matched row takes the new measures, and two source rows matching one fact
     row is an error.  ``merge`` (of stored and new rows) can be another way,
-    such as :func:`add_measures` or ``DataFrame.union``; it also makes the first load.
+    such as :func:`add_measures` or ``DataFrame.union``; it also makes the first load.  With ``dealt``
+    its rows already lie in ranges of the date key and are written from where they are.
 
     Because the date key is one of the merge keys, a row can only match rows
     of its own date-key range, so only the partitions the batch touches are
@@ -172,12 +179,18 @@ def merge_fact(
         FACT_PARTITION,
         touched,
         cluster_by=["dim_date_key"],
+        dealt=dealt,
     )
 
 
 def add_measures(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """One fact row per combination of keys (null equals null), its measures summed over both sides."""
+    """One fact row per combination of keys (null equals null), its measures summed over both sides.
+
+    Both sides are shuffled once, by ranges of the keys with the date key first, which also suits the
+    fact's partitions.  A day with many sales is spread over several ranges.
+    """
     both = stored.select("revenue", "units_sold", *FACT_KEYS).unionByName(new.select("revenue", "units_sold", *FACT_KEYS))
+    both = both.repartitionByRange(*sorted(FACT_KEYS, key=lambda k: k != DIM_DATE.surrogate_key))
     summed = both.groupBy(*FACT_KEYS).agg(F.sum("revenue").alias("revenue"), F.sum("units_sold").alias("units_sold"))
     return with_measures(summed).select(*FACT_COLUMNS)
 

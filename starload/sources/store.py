@@ -197,18 +197,26 @@ class Lake:
         return {k[len(prefix):]: v for k, v in state.entries.items() if k.startswith(prefix)}
 
     def write_partitions(
-        self, name: str, run: int, df: DataFrame, column: str, values: list[str], cluster_by: list[str] | None = None
+        self,
+        name: str,
+        run: int,
+        df: DataFrame,
+        column: str,
+        values: list[str],
+        cluster_by: list[str] | None = None,
+        dealt: bool = False,
     ) -> dict[str, str]:
         """Write ``df`` partitioned by ``column`` as run ``run``'s folders of the given partition values.
 
         The rows are first range-partitioned on ``column`` (then
         ``cluster_by``), so each task writes a few neighbouring partitions
         and a large partition is split over several tasks: about one file
-        per task, instead of one per task and partition.  Returns the
+        per task, instead of one per task and partition.  Rows that are
+        ``dealt`` in such a way already stay where they are.  Returns the
         manifest entries that publish them.
         """
         base = self.snapshot_path(name, run)
-        clustered = df.repartitionByRange(column, *(cluster_by or []))
+        clustered = df if dealt else df.repartitionByRange(column, *(cluster_by or []))
         clustered.write.mode("overwrite").option("compression", "snappy").partitionBy(column).parquet(base)
         return {f"parts/{name}/{v}": f"{base}/{column}={v}" for v in values}
 

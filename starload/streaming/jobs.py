@@ -322,11 +322,9 @@ def star_upsert(stream: DataFrame, lake: Lake, checkpoint: str) -> None:
         parquet_overwrite(build_silver(batch.where(F.col(CURSOR).isNotNull())), path)
         silver, run = parquet_scan(lake.spark, path), state.run + 1
         updates = update_dimensions(lake, run, DIMENSIONS, silver, state)
-        ids = [d.natural_key for d in DIMENSIONS]
-        totals = silver.groupBy(*ids).agg(F.sum("revenue").alias("revenue"), F.sum("units_sold").alias("units_sold"))
-        rows = stage_fact_rows(lake, run, totals, {t: u.path for t, u in updates.items()})
+        rows = stage_fact_rows(lake, run, silver, {t: u.path for t, u in updates.items()})
         entries = dimension_entries(updates)
-        entries.update(merge_fact(lake, run, rows, state, add_measures))
+        entries.update(merge_fact(lake, run, rows, state, add_measures, dealt=True))
         commit_batch(lake, state, "star", batch_id, entries)
 
     run_to_end(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle))

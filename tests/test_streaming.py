@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from starload.plans.runs import star_rows
+from starload.plans.sales import FACT_TABLE
 from starload.sources.store import Lake
 from starload.streaming import jobs as streams
 
@@ -195,3 +196,19 @@ def test_running_totals_keep_their_state_in_one_partition_a_core(spark, tmp_path
     state = [p for p in (tmp_path / "c" / "state" / "0").iterdir() if p.name.isdigit()]
     assert len(state) == spark.sparkContext.defaultParallelism < int(partitions)
     assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
+def test_one_day_of_a_streamed_star_is_summed_by_several_tasks(spark, tmp_path):
+    rows = [_row("B1", f"D{i}", i, 1, "DT20240630", T0) for i in range(2000)]
+    _arrive(spark, str(tmp_path / "in"), 1, rows + rows[:50])
+    _arrive(spark, str(tmp_path / "in"), 2, rows[:100])
+    lake, coalesce = Lake(spark, str(tmp_path / "lake")), spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so few rows would end up in one task
+    try:
+        streams.star_upsert(_stream(spark, str(tmp_path / "in")), lake, str(tmp_path / "ckpt"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    times = [3] * 50 + [2] * 50 + [1] * 1900
+    assert {(r["dealer_id"], r["revenue"]) for r in star_rows(lake).collect()} == {(f"D{i}", i * n) for i, n in enumerate(times)}
+    assert star_rows(lake).count() == 2000
+    assert len(lake.table(FACT_TABLE).inputFiles()) > 1
